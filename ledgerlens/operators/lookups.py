@@ -133,12 +133,12 @@ def category_changes_between(
 ) -> DataFrame:
     """Parties whose category differs between two dates (null-safe)."""
     dated = parties.select(id_col).distinct().withColumn(
-        "__as_of", F.explode(F.array(F.lit(before), F.lit(after)))
+        "__date", F.explode(F.array(F.lit(before), F.lit(after)))
     )
-    cat = category_as_of(dated, categories, id_col, "__as_of", object_type, group_id, out="__c")
+    cat = category_as_of(dated, categories, id_col, "__date", object_type, group_id, out="__c")
     out = cat.groupBy(id_col).agg(
-        F.max_by("__c", F.col("__as_of") == F.lit(before)).alias("before"),
-        F.max_by("__c", F.col("__as_of") == F.lit(after)).alias("after"),
+        F.max_by("__c", F.col("__date") == F.lit(before)).alias("before"),
+        F.max_by("__c", F.col("__date") == F.lit(after)).alias("after"),
     )
     return out.where(~F.col("before").eqNullSafe(F.col("after")))
 

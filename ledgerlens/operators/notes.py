@@ -61,7 +61,7 @@ def apply_winners(notes: DataFrame, winners: DataFrame) -> DataFrame:
 
     A winning set becomes one row (note_id = seq, payload = UTF-8 bytes of the
     value); a winning delete leaves nothing; other keys keep their rows."""
-    kept = notes.select(*NOTE_COLUMNS).join(winners.select(*NOTE_KEY), NOTE_KEY, "left_anti")
+    kept = notes.join(winners.select(*NOTE_KEY), NOTE_KEY, "left_anti").select(*NOTE_COLUMNS)
     added = winners.where(F.col("last_op") == SET).select(
         F.col("last_seq").alias("note_id"),
         *NOTE_KEY,
@@ -87,7 +87,7 @@ def delete_notes(notes: DataFrame, keys: DataFrame) -> DataFrame:
     k = keys.select(*NOTE_KEY).where(
         F.col("object_type").isNotNull() & F.col("object_key").isNotNull() & F.col("note_kind").isNotNull()
     )
-    return notes.join(k.distinct(), NOTE_KEY, "left_anti")
+    return notes.join(k.distinct(), NOTE_KEY, "left_anti").select(*NOTE_COLUMNS)
 
 
 def note_command_state(commands: DataFrame) -> DataFrame:
