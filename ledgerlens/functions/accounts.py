@@ -42,11 +42,12 @@ def is_account_number(acc, width: int = 20) -> Column:
 
 
 def class_in(acc, classes) -> Column:
-    """Characters 1-3 are one of ``classes``.  Written as prefix tests so the
-    predicate can be pushed into the Parquet scan."""
+    """Characters 1-3 are one of ``classes`` (null for a null account, which
+    a filter treats as false).  Written as a disjunction of prefix tests so
+    the predicate is pushed into the Parquet scan."""
     c = _col(acc)
     cond = None
     for cls in classes:
         term = c.startswith(str(cls))
         cond = term if cond is None else (cond | term)
-    return F.coalesce(cond, F.lit(False))
+    return cond

@@ -281,20 +281,27 @@ def duplicate_postings(postings: DataFrame) -> DataFrame:
     )
 
 
-def heavy_accounts(postings: DataFrame, share: float = 0.01, margin: float = 0.95) -> DataFrame:
+def heavy_accounts(
+    postings: DataFrame, share: float = 0.01, margin: float = 0.95, sketch_rsd: float = 0.01
+) -> DataFrame:
     """Accounts holding at least ``share`` of all distinct postings.
 
     Heavy-hitter search without de-duplicating the whole table:
 
     1. ``count(*)`` per account (partial aggregate; copies only inflate it);
-    2. an approximate distinct count of all posting ids (one sketch);
+    2. an approximate distinct count of all posting ids (one HyperLogLog++
+       sketch with relative error ``sketch_rsd``);
     3. accounts whose row count reaches ``margin * share`` of that total are
        candidates -- at most about ``rows / (margin * share * total)`` of
        them, a few hundred, so the candidate list is broadcast;
-    4. only the candidates' postings are de-duplicated and counted exactly.
-    """
+    4. only the candidates' postings are de-duplicated and counted exactly,
+       and kept when the exact count reaches ``margin * share`` of the total.
+
+    With the defaults an account at or above 1% is always kept and one below
+    0.9% always dropped unless the sketch errs by more than 5% (five standard
+    errors); the counts returned are exact."""
     rows = postings.groupBy("account_no").agg(F.count(F.lit(1)).alias("rows"))
-    total = postings.agg(F.approx_count_distinct("posting_id", 0.002).alias("n")).scalar()
+    total = postings.agg(F.approx_count_distinct("posting_id", sketch_rsd).alias("n")).scalar()
     candidates = rows.where(F.col("rows") >= total * F.lit(share * margin)).select("account_no")
     exact = postings_per_account(postings.join(F.broadcast(candidates), "account_no", "left_semi"))
     return exact.where(F.col("posting_count") >= total * F.lit(share * margin)).select(

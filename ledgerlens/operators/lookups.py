@@ -61,18 +61,23 @@ def resolve_categories(probes: DataFrame, categories: DataFrame) -> DataFrame:
     rows tie.  Probes are de-duplicated first, so repeated input rows cannot
     look like ties.
     """
-    p = probes.select(*PROBE_KEY).where(
-        F.col("object_key").isNotNull() & F.col("as_of").isNotNull()
-    ).distinct()
-    c = category_candidates(categories)
+    p = (
+        probes.select(*PROBE_KEY)
+        .where(F.col("object_key").isNotNull() & F.col("as_of").isNotNull())
+        .distinct()
+        .alias("p")
+    )
+    c = category_candidates(categories).alias("c")
     cond = [
-        p.object_type == c.object_type,
-        p.object_key == c.object_key,
-        p.group_id == c.group_id,
-        c.valid_from <= p.as_of,
-        p.as_of <= c.valid_to,
+        F.col("p.object_type") == F.col("c.object_type"),
+        F.col("p.object_key") == F.col("c.object_key"),
+        F.col("p.group_id") == F.col("c.group_id"),
+        F.col("c.valid_from") <= F.col("p.as_of"),
+        F.col("p.as_of") <= F.col("c.valid_to"),
     ]
-    matched = p.join(c, cond, "inner").select(*[p[k] for k in PROBE_KEY], c.moment, c.attr_id)
+    matched = p.join(c, cond, "inner").select(
+        *[F.col(f"p.{k}").alias(k) for k in PROBE_KEY], F.col("c.moment"), F.col("c.attr_id")
+    )
     per_moment = matched.groupBy(*PROBE_KEY, "moment").agg(
         F.count(F.lit(1)).alias("n"), F.max("attr_id").alias("attr_id")
     )
