@@ -49,7 +49,13 @@ def category_candidates(categories: DataFrame) -> DataFrame:
     )
 
 
-def resolve_categories(probes: DataFrame, categories: DataFrame) -> DataFrame:
+OBJECT_KEY = ["object_type", "object_key", "group_id"]
+DEFAULT_ROWS_PER_SALT = 4096
+
+
+def resolve_categories(
+    probes: DataFrame, categories: DataFrame, rows_per_salt: int = DEFAULT_ROWS_PER_SALT
+) -> DataFrame:
     """Category of each distinct probe (object_type, object_key, group_id, as_of).
 
     Returns the probes with ``winners`` (rows at the latest recording moment;
@@ -60,34 +66,57 @@ def resolve_categories(probes: DataFrame, categories: DataFrame) -> DataFrame:
     valid_to``.  Ties are counted on raw rows, so identical repeated history
     rows tie.  Probes are de-duplicated first, so repeated input rows cannot
     look like ties.
+
+    Hot objects are salted: an object with h history rows is split into
+    ceil(h / rows_per_salt) buckets and only its probes are replicated to
+    each bucket, so no join task compares more than ``rows_per_salt``
+    history rows per probe.  The partial counts per (probe, moment) are
+    summed across buckets by the aggregate that follows.
     """
     p = (
         probes.select(*PROBE_KEY)
         .where(F.col("object_key").isNotNull() & F.col("as_of").isNotNull())
         .distinct()
+    )
+    c = category_candidates(categories)
+    salts = c.groupBy(*OBJECT_KEY).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_salt))).cast("int").alias("__salts")
+    )
+    salted_c = (
+        c.join(salts, OBJECT_KEY)
+        .withColumn("__salt", F.pmod(F.xxhash64(*c.columns), F.col("__salts")).cast("int"))
+        .drop("__salts")
+        .alias("c")
+    )
+    salted_p = (
+        p.join(salts, OBJECT_KEY)
+        .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)))
+        .drop("__salts")
         .alias("p")
     )
-    c = category_candidates(categories).alias("c")
     cond = [
         F.col("p.object_type") == F.col("c.object_type"),
         F.col("p.object_key") == F.col("c.object_key"),
         F.col("p.group_id") == F.col("c.group_id"),
+        F.col("p.__salt") == F.col("c.__salt"),
         F.col("c.valid_from") <= F.col("p.as_of"),
         F.col("p.as_of") <= F.col("c.valid_to"),
     ]
-    matched = p.join(c, cond, "inner").select(
+    matched = salted_p.join(salted_c, cond, "inner").select(
         *[F.col(f"p.{k}").alias(k) for k in PROBE_KEY], F.col("c.moment"), F.col("c.attr_id")
     )
     per_moment = matched.groupBy(*PROBE_KEY, "moment").agg(
         F.count(F.lit(1)).alias("n"), F.max("attr_id").alias("attr_id")
     )
+    # moments are unique per probe here, so the two max_by pick the same row;
+    # primitive values keep the aggregate hash-based.
     best = per_moment.groupBy(*PROBE_KEY).agg(
-        F.max_by(F.struct("n", "attr_id"), F.col("moment")).alias("w")
+        F.max_by("n", "moment").alias("n"), F.max_by("attr_id", "moment").alias("attr_id")
     )
     return best.select(
         *PROBE_KEY,
-        F.col("w.n").alias("winners"),
-        F.when(F.col("w.n") == 1, F.col("w.attr_id")).otherwise(F.lit(0)).cast("int").alias("category"),
+        F.col("n").alias("winners"),
+        F.when(F.col("n") == 1, F.col("attr_id")).otherwise(F.lit(0)).cast("int").alias("category"),
     )
 
 

@@ -417,3 +417,17 @@ def test_argument_types(spark):
     assert got == ["INTEGER", "STRING", "MONEY", "BOOL", "UNDEF", "UNKNOWN", "OBJECT", "MONEY", "STRING", "MONEY"]
     profile = audit.argument_type_profile(audit.argument_types(log)).where(F.col("position") == 0).collect()
     assert [tuple(r) for r in profile] == [(0, "INTEGER", 1)]
+
+
+def test_category_salting_does_not_change_result(spark):
+    history = [_cat(5, time=(8, 0, 0)), _cat(5, time=(8, 0, 0)), _cat(6, time=(7, 0, 0)),
+               _cat(7, valid_to=D(2020, 6, 29), time=(9, 0, 0)), _cat(8, time=(6, 0, 0))]
+    probes = spark.createDataFrame(
+        [(3, "0000000007", 1, PROBE_DATE), (3, "0000000007", 1, D(2020, 6, 1))],
+        "object_type int, object_key string, group_id int, as_of date",
+    )
+    cats = frame(spark, schemas.OBJECT_CATEGORIES, history)
+    one = sorted(tuple(r) for r in lookups.resolve_categories(probes, cats).collect())
+    many = sorted(tuple(r) for r in lookups.resolve_categories(probes, cats, rows_per_salt=1).collect())
+    assert one == many
+    assert [r[-2:] for r in one] == [(1, 7), (2, 0)]
