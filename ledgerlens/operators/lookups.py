@@ -120,6 +120,10 @@ def resolve_categories(
     )
 
 
+def _as_column(value) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
 def _category_value(winners: Column, category: Column) -> Column:
     return F.when(winners.isNull(), F.lit(0)).otherwise(category).cast("int")
 
@@ -129,31 +133,37 @@ def category_as_of(
     categories: DataFrame,
     id_col: str,
     date_col: str,
-    object_type: int = PARTY_OBJECT_TYPE,
-    group_id: int = 1,
+    object_type: int | Column = PARTY_OBJECT_TYPE,
+    group_id: int | Column = 1,
     key_width: int = OBJECT_KEY_WIDTH,
     out: str = "category",
     with_winners: bool = False,
 ) -> DataFrame:
     """Add ``out``: the category of object (``object_type``, ``id_col``) in
     ``group_id`` on ``date_col``.  Row count is unchanged; a null id or date
-    gives 0.  ``date_col`` may also be a date literal given as a Column."""
+    gives 0.  Type and group are literals or Columns; ``date_col`` is a
+    column name or a Column (for example a date literal).  With
+    ``with_winners`` the number of rows at the latest recording moment is
+    kept as ``winners`` (null when there was no candidate)."""
     date = F.col(date_col) if isinstance(date_col, str) else date_col
-    keyed = df.withColumn("__key", padded_key(id_col, key_width)).withColumn("__as_of", date)
-    probes = keyed.select(
-        F.lit(object_type).alias("object_type"),
-        F.col("__key").alias("object_key"),
-        F.lit(group_id).alias("group_id"),
-        F.col("__as_of").alias("as_of"),
+    keyed = df.withColumns(
+        {
+            "__type": _as_column(object_type),
+            "__key": padded_key(id_col, key_width),
+            "__group": _as_column(group_id),
+            "__as_of": date,
+        }
     )
+    links = ["__type", "__key", "__group", "__as_of"]
+    probes = keyed.select(*[F.col(a).alias(b) for a, b in zip(links, PROBE_KEY)])
     resolved = resolve_categories(probes, categories).select(
-        F.col("object_key").alias("__key"), F.col("as_of").alias("__as_of"), "winners", F.col("category").alias("__cat")
+        *[F.col(b).alias(a) for a, b in zip(links, PROBE_KEY)], "winners", F.col("category").alias("__cat")
     )
-    joined = keyed.join(resolved, ["__key", "__as_of"], "left")
+    joined = keyed.join(resolved, links, "left")
     joined = joined.withColumn(out, _category_value(F.col("winners"), F.col("__cat")))
     if not with_winners:
         joined = joined.drop("winners")
-    return joined.drop("__key", "__as_of", "__cat")
+    return joined.drop(*links, "__cat")
 
 
 def category_changes_between(
@@ -206,10 +216,34 @@ def category_intervals(categories: DataFrame) -> DataFrame:
     ).drop("__island")
 
 
-def decode_note(payload: Column) -> Column:
-    """UTF-8 text of a note payload; invalid byte sequences become U+FFFD
-    (maximal-subpart practice); NUL bytes, line breaks and spaces are kept."""
-    return F.make_valid_utf8(payload.cast("string"))
+def _single_byte_table(charset: str) -> tuple[str, str] | None:
+    """(latin-1 upper half, the same bytes in ``charset``) for a single-byte
+    code page, derived from Python's codec; None for other charsets."""
+    upper = bytes(range(128, 256))
+    try:
+        target = upper.decode(charset, errors="replace")
+    except LookupError as exc:
+        raise ValueError(f"unknown charset {charset!r}") from exc
+    if len(target) != 128:
+        return None
+    return upper.decode("latin-1"), target
+
+
+def decode_note(payload: Column, charset: str = "UTF-8") -> Column:
+    """Text of a note payload in ``charset``; nothing is trimmed.
+
+    UTF-8: invalid byte sequences become U+FFFD (maximal-subpart practice);
+    NUL bytes, line breaks and spaces are kept.  A single-byte code page such
+    as windows-1251: bytes are read as ISO-8859-1 and the upper 128
+    characters are translated to the code page's characters (bytes it leaves
+    undefined become U+FFFD), all in built-in expressions."""
+    if charset.replace("-", "").replace("_", "").lower() == "utf8":
+        return F.make_valid_utf8(payload.cast("string"))
+    table = _single_byte_table(charset)
+    if table is None:
+        raise ValueError(f"charset {charset!r} is neither UTF-8 nor a single-byte code page")
+    source, target = table
+    return F.translate(F.decode(payload, "ISO-8859-1"), source, target)
 
 
 def chosen_notes(
@@ -231,10 +265,11 @@ def swift_note(
     kinds=SWIFT_NOTE_KINDS,
     key_width: int = OBJECT_KEY_WIDTH,
     out: str = "note_text",
+    charset: str = "UTF-8",
 ) -> DataFrame:
     """Add ``out``: one decoded note per row of ``df``, null when none.  At
     most one note per key survives, so the row count never changes."""
     chosen = chosen_notes(notes, object_type, kinds).select(
-        F.col("object_key").alias("__key"), decode_note(F.col("payload")).alias(out)
+        F.col("object_key").alias("__key"), decode_note(F.col("payload"), charset).alias(out)
     )
     return df.withColumn("__key", padded_key(id_col, key_width)).join(chosen, "__key", "left").drop("__key")

@@ -431,3 +431,22 @@ def test_category_salting_does_not_change_result(spark):
     many = sorted(tuple(r) for r in lookups.resolve_categories(probes, cats, rows_per_salt=1).collect())
     assert one == many
     assert [r[-2:] for r in one] == [(1, 7), (2, 0)]
+
+
+def test_swift_note_single_byte_charset(spark):
+    # made-up note text for the test, stored in a single-byte code page
+    text = "Оплата услуг №5\r\n"
+    notes_df = frame(spark, schemas.NOTES, [dict(note_id=1, object_type=501, object_key="0000000042", note_kind=150,
+                                                 payload=bytearray(text.encode("cp1251")))])
+    pays = spark.createDataFrame([(42,)], "payment_id long")
+    got = lookups.swift_note(pays, notes_df, "payment_id", charset="windows-1251").collect()
+    assert got[0].note_text == text
+    utf8 = lookups.swift_note(pays, notes_df, "payment_id").collect()
+    assert utf8[0].note_text == text.encode("cp1251").decode("utf-8", "replace")
+
+
+def test_category_type_and_group_as_columns(spark):
+    cats = frame(spark, schemas.OBJECT_CATEGORIES, [_cat(5), {**_cat(9), "group_id": 2}])
+    df = spark.createDataFrame([(7, 1, PROBE_DATE), (7, 2, PROBE_DATE), (7, 3, PROBE_DATE)], "party long, g int, d date")
+    out = lookups.category_as_of(df, cats, "party", "d", group_id=F.col("g"))
+    assert sorted((r.g, r.category) for r in out.collect()) == [(1, 5), (2, 9), (3, 0)]
