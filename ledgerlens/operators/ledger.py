@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.accounts import account_class, currency_of, symbol_code_of
@@ -267,8 +267,6 @@ def top_accounts_by_postings(postings: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _top_order():
-    from pyspark.sql import Window
-
     return Window.orderBy(F.desc("posting_count"), F.asc("account_no"))
 
 
@@ -364,3 +362,69 @@ def split_postings(postings: DataFrame, accounts: DataFrame) -> tuple[DataFrame,
     clean = checked.where(F.col("reason").isNull()).drop("reason")
     quarantine = checked.where(F.col("reason").isNotNull()).select("posting_id", "reason")
     return clean, quarantine
+
+
+# ---------------------------------------------------------------- statements
+
+
+def late_posting_profile(postings: DataFrame) -> DataFrame:
+    """Per posting month: postings, those recorded after the month closed,
+    their signed sum and the largest delay in days (recording date minus
+    posting date).  Sizes the restatements a month-end report will see."""
+    p = unique_postings(postings, "posting_date", "amount", "recorded_at")
+    month = F.trunc("posting_date", "month")
+    late = F.to_date("recorded_at") > F.last_day("posting_date")
+    return p.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count(F.when(late, F.lit(1))).alias("late_postings"),
+        F.coalesce(F.sum(F.when(late, F.col("amount"))), zero()).cast(BALANCE).alias("late_amount"),
+        F.max(F.when(late, F.datediff(F.to_date("recorded_at"), F.col("posting_date")))).cast("int").alias(
+            "max_days_late"
+        ),
+    )
+
+
+def account_turnover_by_month(
+    accounts: DataFrame, postings: DataFrame, first_month: dt.date, last_month: dt.date
+) -> DataFrame:
+    """Monthly statement of every account: opening balance, money in, money
+    out and closing balance for each month from ``first_month`` to
+    ``last_month``.
+
+    Postings are summed once per (account, chapter, month) with a partial
+    aggregate; each account then has exactly one row per month, so the
+    running window that carries balances forward is bounded by the number
+    of months, however busy the account."""
+    first = dt.date(first_month.year, first_month.month, 1)
+    ends = month_ends(first, last_month)
+    amt = F.col("amount")
+    p = unique_postings(
+        postings.where(F.col("chapter").isNotNull() & (F.col("posting_date") <= F.lit(ends[-1]))),
+        "account_no", "chapter", "posting_date", "amount",
+    )
+    is_open = F.col("posting_date") < F.lit(first)
+    monthly = p.groupBy(
+        *ACCOUNT_KEY, F.when(is_open, F.lit(None)).otherwise(F.trunc("posting_date", "month")).alias("month")
+    ).agg(
+        F.sum(F.when(amt > 0, amt)).alias("inflow"),
+        F.sum(F.when(amt < 0, -amt)).alias("outflow"),
+        F.sum(amt).alias("net"),
+    )
+    opening = monthly.where(F.col("month").isNull()).select(*ACCOUNT_KEY, F.col("net").alias("__before"))
+    months = F.array(*[F.lit(dt.date(d.year, d.month, 1)) for d in ends])
+    grid = accounts.select("account_id", *ACCOUNT_KEY).withColumn("month", F.explode(months))
+    joined = grid.join(monthly.where(F.col("month").isNotNull()), [*ACCOUNT_KEY, "month"], "left").join(
+        opening, ACCOUNT_KEY, "left"
+    )
+    upto = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    net = F.coalesce(F.col("net"), zero())
+    closing = F.coalesce(F.col("__before"), zero()) + F.sum(net).over(upto)
+    out = joined.withColumn("closing_balance", closing.cast(BALANCE))
+    return out.select(
+        "account_id",
+        "month",
+        (F.col("closing_balance") - net).cast(BALANCE).alias("opening_balance"),
+        F.coalesce(F.col("inflow"), zero()).cast(BALANCE).alias("inflow"),
+        F.coalesce(F.col("outflow"), zero()).cast(BALANCE).alias("outflow"),
+        "closing_balance",
+    )

@@ -88,3 +88,20 @@ def pack_summary_by_session(packed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(has_pack, F.col("n"))), F.lit(0)).cast("long").alias("packed_requests"),
         F.coalesce(F.sum(F.when(~has_pack, F.col("n"))), F.lit(0)).cast("long").alias("open_requests"),
     )
+
+
+def pack_latency(packed: DataFrame) -> DataFrame:
+    """Per closed pack: its session, request count, first request time, the
+    closing request's time and the wait between them in seconds.  Finds slow
+    or stuck workflow sessions; a partial aggregate, so huge packs are
+    combined map-side."""
+    closed = packed.where(F.col("pack_id").isNotNull())
+    out = closed.groupBy("pack_id").agg(
+        F.first("session_id").alias("session_id"),
+        F.count(F.lit(1)).alias("requests"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max_by("requested_at", "seq").alias("closed_at"),
+    )
+    return out.withColumn(
+        "wait_seconds", F.timestamp_diff("SECOND", F.col("first_requested_at"), F.col("closed_at")).cast("long")
+    )

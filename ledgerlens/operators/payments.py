@@ -247,3 +247,27 @@ def split_payments(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = checked.where(F.col("reason").isNull()).drop("reason")
     quarantine = checked.where(F.col("reason").isNotNull()).select("payment_id", "reason")
     return clean, quarantine
+
+
+def screened_party_exposure(screened: DataFrame) -> DataFrame:
+    """Per known party of the screened payments and currency: amount paid,
+    amount received and the number of payments, to rank clients for review.
+    One explode over both sides, then a partial aggregate."""
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("payer_id").alias("party_id"), F.lit(True).alias("paid")),
+            F.struct(F.col("receiver_id").alias("party_id"), F.lit(False).alias("paid")),
+        )
+    )
+    rows = screened.select("payment_id", "amount", "currency", sides.alias("s")).select(
+        "payment_id", "amount", "currency", "s.party_id", "s.paid"
+    )
+    rows = rows.where(F.col("party_id").isNotNull() & (F.col("party_id") != UNKNOWN_PARTY))
+    zero = F.lit(0).cast("decimal(38,4)")
+    return rows.groupBy("party_id", "currency").agg(
+        F.coalesce(F.sum(F.when(F.col("paid"), F.col("amount"))), zero).cast("decimal(38,4)").alias("paid_amount"),
+        F.coalesce(F.sum(F.when(~F.col("paid"), F.col("amount"))), zero).cast("decimal(38,4)").alias(
+            "received_amount"
+        ),
+        F.countDistinct("payment_id").alias("payments"),
+    )

@@ -210,6 +210,20 @@ def postings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.split_postings(postings, accounts)[1]
 
 
+def late_posting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting month: postings recorded after the month closed."""
+    return ledger.late_posting_profile(read_table(spark, data_dir, "postings"))
+
+
+def account_turnover_by_month(
+    spark: SparkSession, data_dir: str, first: dt.date = FIRST_MONTH, last: dt.date = LAST_MONTH
+) -> DataFrame:
+    """Monthly statement of every account: opening, in, out, closing."""
+    accounts = read_table(spark, data_dir, "accounts")
+    postings = read_table(spark, data_dir, "postings")
+    return ledger.account_turnover_by_month(accounts, postings, first, last)
+
+
 # ------------------------------------------------------------------ SQL
 # The same questions in DuckDB SQL over views named after the tables.
 
@@ -405,3 +419,33 @@ FROM p
 WHERE amount IS NULL OR chapter IS NULL
    OR NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_no = p.account_no AND a.chapter = p.chapter)
 """
+
+LATE_POSTING_PROFILE_SQL = """
+WITH p AS (SELECT DISTINCT posting_id, posting_date, amount, recorded_at FROM postings),
+q AS (SELECT *, CAST(recorded_at AS DATE) > last_day(posting_date) AS late FROM p)
+SELECT CAST(date_trunc('month', posting_date) AS DATE) AS month, count(*) AS postings,
+       count(*) FILTER (WHERE late) AS late_postings,
+       CAST(coalesce(sum(amount) FILTER (WHERE late), 0) AS DECIMAL(38,4)) AS late_amount,
+       CAST(max(date_diff('day', posting_date, CAST(recorded_at AS DATE))) FILTER (WHERE late) AS INTEGER)
+         AS max_days_late
+FROM q GROUP BY 1
+"""
+
+ACCOUNT_TURNOVER_BY_MONTH_SQL = f"""
+WITH {_MONTH_ENDS},
+p AS (SELECT DISTINCT posting_id, account_no, chapter, posting_date, amount FROM postings
+      WHERE chapter IS NOT NULL AND posting_date <= DATE '2022-12-31'),
+m AS (SELECT a.account_id, CAST(date_trunc('month', me.month_end) AS DATE) AS month,
+             coalesce(sum(p.amount) FILTER (WHERE p.amount > 0), 0) AS inflow,
+             coalesce(sum(-p.amount) FILTER (WHERE p.amount < 0), 0) AS outflow,
+             (SELECT coalesce(sum(q.amount), 0) FROM p q WHERE q.account_no = a.account_no
+                AND q.chapter = a.chapter AND q.posting_date <= me.month_end) AS closing
+      FROM accounts a CROSS JOIN me
+      LEFT JOIN p ON p.account_no = a.account_no AND p.chapter = a.chapter
+                 AND date_trunc('month', p.posting_date) = date_trunc('month', me.month_end)
+      GROUP BY a.account_id, a.account_no, a.chapter, me.month_end)
+SELECT account_id, month, CAST(closing - inflow + outflow AS DECIMAL(38,4)) AS opening_balance,
+       CAST(inflow AS DECIMAL(38,4)) AS inflow, CAST(outflow AS DECIMAL(38,4)) AS outflow,
+       CAST(closing AS DECIMAL(38,4)) AS closing_balance
+FROM m
+"""

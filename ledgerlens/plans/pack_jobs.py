@@ -39,6 +39,11 @@ def audit_step_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_arguments(requests, "seq", AUDIT_MODULE, AUDIT_ROUTINE, STEP_ARGUMENTS)
 
 
+def pack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per closed pack: requests, first request, close time and wait."""
+    return packs.pack_latency(packed_requests(spark, data_dir))
+
+
 # ------------------------------------------------------------------ SQL
 
 _PACKS = """
@@ -79,3 +84,11 @@ FROM (
   UNION ALL SELECT seq, 2, CAST(pack_mode AS VARCHAR) FROM step_requests
   UNION ALL SELECT seq, 3, CAST(session_id AS VARCHAR) FROM step_requests)
 """
+
+PACK_LATENCY_SQL = f"""
+WITH {_PACKS}
+SELECT pack_id, any_value(session_id) AS session_id, count(*) AS requests,
+       min(requested_at) AS first_requested_at, arg_max(requested_at, seq) AS closed_at,
+       CAST((epoch_us(arg_max(requested_at, seq)) - epoch_us(min(requested_at))) // 1000000 AS BIGINT) AS wait_seconds
+FROM packs WHERE pack_id IS NOT NULL GROUP BY pack_id
+"""

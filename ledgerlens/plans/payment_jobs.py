@@ -133,6 +133,11 @@ def payments_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.split_payments(read_table(spark, data_dir, "payments"))[1]
 
 
+def screened_party_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per screened client and currency: paid, received and payment count."""
+    return pay.screened_party_exposure(screened_payments(spark, data_dir))
+
+
 # ------------------------------------------------------------------ SQL
 
 
@@ -248,3 +253,14 @@ PAYMENTS_QUARANTINE_SQL = f"""
 SELECT payment_id, reason FROM (SELECT payment_id, {_PAYMENT_REASON} AS reason FROM payments)
 WHERE reason IS NOT NULL
 """
+
+SCREENED_PARTY_EXPOSURE_SQL = f"""
+WITH {_SCREENED},
+sides AS (SELECT payment_id, amount, currency, payer_id AS party_id, true AS paid FROM screened
+          UNION ALL SELECT payment_id, amount, currency, receiver_id, false FROM screened)
+SELECT party_id, currency,
+       CAST(coalesce(sum(amount) FILTER (WHERE paid), 0) AS DECIMAL(38,4)) AS paid_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT paid), 0) AS DECIMAL(38,4)) AS received_amount,
+       count(DISTINCT payment_id) AS payments
+FROM sides WHERE party_id IS NOT NULL AND party_id <> -1 GROUP BY party_id, currency
+"""
