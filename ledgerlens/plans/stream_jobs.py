@@ -106,37 +106,28 @@ def stream_audit_note_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_assign_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """pack_id of every streamed step request (null while its pack is open)."""
     run = new_run_dir(spark, "stream_assign_packs")
-    query = start_assign_packs(
-        _table_stream(spark, data_dir, "step_requests"), f"{run}/out", f"{run}/open", f"{run}/checkpoint"
-    )
+    query = start_assign_packs(_table_stream(spark, data_dir, "step_requests"), f"{run}/out", f"{run}/checkpoint")
     run_to_end(query)
-    return streamed_packs(spark, f"{run}/out", f"{run}/open").select("seq", "session_id", "pack_id")
+    return streamed_packs(spark, f"{run}/out").select("seq", "session_id", "pack_id")
 
 
-def stream_transfer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders accepted from the streamed requests."""
+def _order_stream_run(spark: SparkSession, data_dir: str) -> str:
     run = new_run_dir(spark, "stream_transfer_orders")
     query = start_transfer_orders(
-        _table_stream(spark, data_dir, "transfer_order_requests"),
-        f"{run}/orders",
-        f"{run}/rejects",
-        f"{run}/checkpoint",
+        _table_stream(spark, data_dir, "transfer_order_requests"), f"{run}/decisions", f"{run}/checkpoint"
     )
     run_to_end(query)
-    return streamed_orders(spark, f"{run}/orders")
+    return f"{run}/decisions"
+
+
+def stream_transfer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders accepted from the streamed requests."""
+    return streamed_orders(spark, _order_stream_run(spark, data_dir))
 
 
 def stream_transfer_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refusals of the streaming order job."""
-    run = new_run_dir(spark, "stream_transfer_orders")
-    query = start_transfer_orders(
-        _table_stream(spark, data_dir, "transfer_order_requests"),
-        f"{run}/orders",
-        f"{run}/rejects",
-        f"{run}/checkpoint",
-    )
-    run_to_end(query)
-    return streamed_order_rejects(spark, f"{run}/rejects")
+    return streamed_order_rejects(spark, _order_stream_run(spark, data_dir))
 
 
 # The final state of each stream equals the batch job over the whole table,

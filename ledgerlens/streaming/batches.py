@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ledgerlens.operators.orders import ORDER_COLUMNS, ingest_transfer_orders
 from ledgerlens.operators.packs import ADD_TO_PACK, assign_packs
@@ -40,27 +40,33 @@ def _state_before(spark: SparkSession, path: str, schema: StructType, batch_id:
 
 # ------------------------------------------------------------------ packs
 
+OPEN = "still_open"
+PACKED = StructType([*STEP_REQUESTS.fields, StructField("pack_id", LongType(), True)])
+
 
 def start_assign_packs(
-    requests: DataFrame, out_path: str, open_path: str, checkpoint: str, trigger: dict | None = None
+    requests: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Emit each request with its pack_id once its pack is decided.
 
-    Requests must arrive in seq order.  Mode-1 requests wait in the open
-    table (one version per batch) until the closing mode-2 request of their
-    session arrives; mode-0/2 requests are emitted at once."""
+    Requests must arrive in seq order.  Every batch writes one table version,
+    partitioned by batch id and ``still_open``: decided requests, and the
+    mode-1 requests still waiting for the closing mode-2 request of their
+    session, which the next batch takes up again."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _state_before(spark, open_path, STEP_REQUESTS, batch_id)
         pending = batch.select(*STEP_REQUESTS.fieldNames())
+        prev = _state_before(spark, out_path, _with_open(PACKED), batch_id)
         if prev is not None:
-            last = prev.where(F.col(BATCH) == batch_id - 1).drop(BATCH).distinct()
-            pending = last.unionByName(pending)
-        packed = assign_packs(pending)
-        still_open = (F.col("pack_mode") == ADD_TO_PACK) & F.col("pack_id").isNull()
-        _append(packed.where(~still_open), out_path, batch_id)
-        _append(packed.where(still_open).drop("pack_id"), open_path, batch_id)
+            waiting = prev.where((F.col(BATCH) == batch_id - 1) & F.col(OPEN))
+            pending = waiting.select(*STEP_REQUESTS.fieldNames()).distinct().unionByName(pending)
+        packed = assign_packs(pending).withColumn(
+            OPEN, (F.col("pack_mode") == ADD_TO_PACK) & F.col("pack_id").isNull()
+        )
+        packed.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            BATCH, OPEN
+        ).parquet(out_path)
 
     return (
         requests.writeStream.foreachBatch(step)
@@ -70,41 +76,43 @@ def start_assign_packs(
     )
 
 
-def streamed_packs(spark: SparkSession, out_path: str, open_path: str) -> DataFrame:
+def _with_open(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(OPEN, BooleanType(), True)])
+
+
+def streamed_packs(spark: SparkSession, out_path: str) -> DataFrame:
     """Every request seen so far with its pack_id (null while open)."""
-    packed_schema = StructType([*STEP_REQUESTS.fields, StructField("pack_id", LongType(), True)])
-    emitted = spark.read.schema(_with_batch(packed_schema)).parquet(out_path).drop(BATCH)
-    opened = spark.read.schema(_with_batch(STEP_REQUESTS)).parquet(open_path)
-    last = opened.agg(F.max(BATCH)).scalar()
-    still_open = opened.where(F.col(BATCH) == last).drop(BATCH).withColumn("pack_id", F.lit(None).cast("long"))
-    return emitted.unionByName(still_open).dropDuplicates(["seq"])
+    table = spark.read.schema(_with_batch(_with_open(PACKED))).parquet(out_path)
+    last = table.agg(F.max(BATCH)).scalar()
+    decided = table.where(~F.col(OPEN))
+    waiting = table.where(F.col(OPEN) & (F.col(BATCH) == last))
+    return decided.unionByName(waiting).drop(BATCH, OPEN).dropDuplicates(["seq"])
 
 
 # ------------------------------------------------------------------ orders
 
-ORDER_SCHEMA = StructType([f for f in TRANSFER_ORDER_REQUESTS.fields if f.name in ORDER_COLUMNS])
-REJECT_SCHEMA = StructType(
-    [
-        StructField("seq", LongType(), True),
-        StructField("order_number", LongType(), True),
-        StructField("reason", StringType(), True),
-    ]
-)
+DECISION_SCHEMA = StructType([*TRANSFER_ORDER_REQUESTS.fields, StructField("reason", StringType(), True)])
 
 
 def start_transfer_orders(
-    requests: DataFrame, orders_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None
+    requests: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Validate each batch against the orders accepted by earlier batches and
-    append accepted orders and refusals.  Requests must arrive in seq order
-    across batches; within a batch the lowest seq of a number wins."""
+    """Validate each batch against the orders accepted by earlier batches.
+
+    Each batch appends one decision per request: the order columns (scale
+    defaulted) and ``reason``, null for an accepted order.  Requests must
+    arrive in seq order across batches; within a batch the lowest seq of a
+    number wins."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = _state_before(spark, orders_path, ORDER_SCHEMA, batch_id)
+        prev = _state_before(spark, out_path, DECISION_SCHEMA, batch_id)
+        stored = None if prev is None else prev.where(F.col("reason").isNull())
         accepted, rejects = ingest_transfer_orders(stored, batch)
-        _append(accepted, orders_path, batch_id)
-        _append(rejects, rejects_path, batch_id)
+        decisions = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(
+            rejects.join(batch, ["seq", "order_number"]).select(*TRANSFER_ORDER_REQUESTS.fieldNames(), "reason")
+        )
+        _append(decisions, out_path, batch_id)
 
     return (
         requests.writeStream.foreachBatch(step)
@@ -114,14 +122,13 @@ def start_transfer_orders(
     )
 
 
-def streamed_orders(spark: SparkSession, orders_path: str) -> DataFrame:
-    return (
-        spark.read.schema(_with_batch(ORDER_SCHEMA)).parquet(orders_path)
-        .drop(BATCH)
-        .dropDuplicates(["seq"])
-        .select(*ORDER_COLUMNS)
-    )
+def _decisions(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(_with_batch(DECISION_SCHEMA)).parquet(out_path).drop(BATCH).dropDuplicates(["seq"])
+
+
+def streamed_orders(spark: SparkSession, out_path: str) -> DataFrame:
+    return _decisions(spark, out_path).where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
 
 
-def streamed_order_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
-    return spark.read.schema(_with_batch(REJECT_SCHEMA)).parquet(rejects_path).drop(BATCH).dropDuplicates(["seq"])
+def streamed_order_rejects(spark: SparkSession, out_path: str) -> DataFrame:
+    return _decisions(spark, out_path).where(F.col("reason").isNotNull()).select("seq", "order_number", "reason")

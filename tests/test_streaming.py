@@ -37,6 +37,7 @@ from ledgerlens.streaming.postings import current_balances, start_balances, star
 from tests.conftest import rows_of, table_folder
 
 FOLDER = table_folder("odd")
+LANDING_EPOCH = 1_900_000_000
 
 
 def land(table: pa.Table, landing: str, name: str, first: int, parts: int, start: int = 0) -> None:
@@ -46,7 +47,11 @@ def land(table: pa.Table, landing: str, name: str, first: int, parts: int, start
     for i in range(parts):
         chunk = table.slice(start + i * size, size)
         if chunk.num_rows:
-            pq.write_table(chunk, os.path.join(landing, f"{name}-{first + i:04d}.parquet"))
+            path = os.path.join(landing, f"{name}-{first + i:04d}.parquet")
+            pq.write_table(chunk, path)
+            # the file source takes new files in modification-time order
+            stamp = LANDING_EPOCH + first + i
+            os.utime(path, (stamp, stamp))
 
 
 def _source(name: str, sort_by: str | None = None) -> pa.Table:
@@ -130,7 +135,9 @@ def test_stream_late_lower_seq_cannot_revive(spark, scratch_dir):
 
     arrow_schema = spark.createDataFrame([], schemas.NOTE_COMMANDS).toArrow().schema
     for i, rows in enumerate([[cmd(2, 2, None)], [cmd(1, 1, "revived?")]]):
-        pq.write_table(pa.Table.from_pylist(rows, schema=arrow_schema), f"{landing}/note_commands-{i}.parquet")
+        path = f"{landing}/note_commands-{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=arrow_schema), path)
+        os.utime(path, (LANDING_EPOCH + i, LANDING_EPOCH + i))
     run_to_end(start_note_changes(read_stream(spark, landing, "note_commands", max_files_per_trigger=1),
                                   f"{scratch_dir}/changes", f"{scratch_dir}/ck"))
     base = spark.createDataFrame(
@@ -144,9 +151,9 @@ def test_stream_packs_equal_batch(spark, scratch_dir):
     os.makedirs(landing)
     _two_runs(
         spark, landing, "step_requests", _source("step_requests", "seq"),
-        lambda s: [start_assign_packs(s, f"{scratch_dir}/out", f"{scratch_dir}/open", f"{scratch_dir}/ck")],
+        lambda s: [start_assign_packs(s, f"{scratch_dir}/out", f"{scratch_dir}/ck")],
     )
-    got = streamed_packs(spark, f"{scratch_dir}/out", f"{scratch_dir}/open").select("seq", "session_id", "pack_id")
+    got = streamed_packs(spark, f"{scratch_dir}/out").select("seq", "session_id", "pack_id")
     want = packs.assign_packs(read_table(spark, FOLDER, "step_requests")).select("seq", "session_id", "pack_id")
     assert rows_of(got) == rows_of(want)
 
@@ -156,8 +163,8 @@ def test_stream_orders_equal_batch(spark, scratch_dir):
     os.makedirs(landing)
     _two_runs(
         spark, landing, "transfer_order_requests", _source("transfer_order_requests", "seq"),
-        lambda s: [start_transfer_orders(s, f"{scratch_dir}/orders", f"{scratch_dir}/rejects", f"{scratch_dir}/ck")],
+        lambda s: [start_transfer_orders(s, f"{scratch_dir}/decisions", f"{scratch_dir}/ck")],
     )
     want_orders, want_rejects = orders.ingest_transfer_orders(None, read_table(spark, FOLDER, "transfer_order_requests"))
-    assert rows_of(streamed_orders(spark, f"{scratch_dir}/orders")) == rows_of(want_orders)
-    assert rows_of(streamed_order_rejects(spark, f"{scratch_dir}/rejects")) == rows_of(want_rejects)
+    assert rows_of(streamed_orders(spark, f"{scratch_dir}/decisions")) == rows_of(want_orders)
+    assert rows_of(streamed_order_rejects(spark, f"{scratch_dir}/decisions")) == rows_of(want_rejects)
