@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.keys import OBJECT_KEY_WIDTH, padded_key
+from ledgerlens.functions.scans import running_count
 
 GENERAL_FLAG = "X"
 PARTY_OBJECT_TYPE = 3
@@ -187,33 +188,69 @@ def category_changes_between(
     return out.where(~F.col("before").eqNullSafe(F.col("after")))
 
 
-def category_intervals(categories: DataFrame) -> DataFrame:
+DAYS_PER_BLOCK = 1024
+
+
+def category_intervals(categories: DataFrame, days_per_block: int = DAYS_PER_BLOCK) -> DataFrame:
     """Timeline of the as-of category per (object_type, object_key, group_id).
 
     The candidate set can only change where a general row starts
     (valid_from) or ends (valid_to + 1 day), so the category is resolved at
     each such boundary and holds until the next one; equal neighbours are
     merged.  Returns object_type, object_key, group_id, valid_from, valid_to
-    (inclusive; 9999-12-31 when open) and category (0 where none or tied)."""
+    (inclusive; 9999-12-31 when open) and category (0 where none or tied).
+
+    No window spans a whole object: boundaries are cut into blocks of
+    ``days_per_block`` days, neighbours are found inside a block (at most
+    that many rows, since boundary dates are distinct), the neighbours across
+    block edges come from a per-block summary (one row per block), and the
+    segment numbers from a blocked running count.  An object with a very long
+    history is therefore spread over many tasks."""
     c = category_candidates(categories)
-    key = ["object_type", "object_key", "group_id"]
+    key = OBJECT_KEY
     starts = c.select(*key, F.col("valid_from").alias("as_of"))
     ends = c.where(F.col("valid_to") < F.lit(MAX_DATE)).select(*key, F.date_add("valid_to", 1).alias("as_of"))
     bounds = starts.unionByName(ends).distinct()
     resolved = resolve_categories(bounds, categories)
-    cat = bounds.join(resolved, PROBE_KEY, "left").select(
-        *PROBE_KEY, _category_value(F.col("winners"), F.col("category")).alias("category")
+    cat = (
+        bounds.join(resolved, PROBE_KEY, "left")
+        .select(*PROBE_KEY, _category_value(F.col("winners"), F.col("category")).alias("category"))
+        .withColumn("__day", F.unix_date("as_of"))
+        .withColumn("__blk", F.floor(F.col("__day") / F.lit(days_per_block)))
+    )
+    inside = Window.partitionBy(*key, "__blk").orderBy("as_of")
+    local = (
+        cat.withColumn("__next", F.lead("as_of").over(inside))
+        .withColumn("__prev_cat", F.lag("category").over(inside))
+        .withColumn("__has_prev", F.lag("as_of").over(inside).isNotNull())
     )
-    w = Window.partitionBy(*key).orderBy("as_of")
-    seg = cat.withColumn("__next", F.lead("as_of").over(w)).withColumn(
-        "__new", F.coalesce(~F.lag("category").over(w).eqNullSafe(F.col("category")), F.lit(True)).cast("int")
+    summary = cat.groupBy(*key, "__blk").agg(
+        F.min("as_of").alias("__first"),
+        F.max_by("category", "as_of").alias("__last_cat"),
+    )
+    across = Window.partitionBy(*key).orderBy("__blk")
+    edges = summary.select(
+        *key,
+        "__blk",
+        F.lead("__first").over(across).alias("__next_block_first"),
+        F.lag("__last_cat").over(across).alias("__prev_block_cat"),
+        F.lag("__blk").over(across).isNotNull().alias("__prev_block"),
+    )
+    linked = local.join(edges, [*key, "__blk"]).select(
+        *PROBE_KEY,
+        "category",
+        "__day",
+        F.coalesce(F.col("__next"), F.col("__next_block_first")).alias("__next"),
+        F.when(F.col("__has_prev"), F.col("__prev_cat")).otherwise(F.col("__prev_block_cat")).alias("__prev_cat"),
+        (F.col("__has_prev") | F.col("__prev_block")).alias("__has_prev"),
     )
-    seg = seg.withColumn("__island", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return seg.groupBy(*key, "__island").agg(
+    starts_segment = ~F.col("__has_prev") | ~F.col("__prev_cat").eqNullSafe(F.col("category"))
+    numbered = running_count(linked, key, "__day", starts_segment, "__segment", days_per_block)
+    return numbered.groupBy(*key, "__segment").agg(
         F.min("as_of").alias("valid_from"),
         F.coalesce(F.date_sub(F.max_by("__next", "as_of"), 1), F.lit(MAX_DATE)).alias("valid_to"),
-        F.first("category").alias("category"),
-    ).drop("__island")
+        F.max_by("category", "as_of").alias("category"),
+    ).drop("__segment")
 
 
 def _single_byte_table(charset: str) -> tuple[str, str] | None:

@@ -150,3 +150,14 @@ def test_assign_packs_random_logs(spark, seed, block):
     )
     got = {r.seq: r.pack_id for r in packs.assign_packs(df, block_size=block).collect()}
     assert got == _brute_packs(rows)
+
+
+@pytest.mark.parametrize("days", [1, 7, 1024])
+def test_category_intervals_block_size_does_not_matter(spark, days):
+    from ledgerlens.operators.lookups import category_intervals
+    from ledgerlens.sources.tables import read_table
+
+    cats = read_table(spark, table_folder("odd"), "object_categories")
+    got = sorted(tuple(r) for r in category_intervals(cats, days_per_block=days).collect())
+    want = sorted(tuple(r) for r in category_intervals(cats).collect())
+    assert got == want
