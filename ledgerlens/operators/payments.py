@@ -1,9 +1,9 @@
 """Payment screening: status, period, client accounts and purpose keywords.
 
-The reference-style four-table join (payments x operations x statuses x
-texts, once per party side) is planned as a chain of semi joins on a single
-payment scan; parties are then taken with one ``explode`` instead of a union
-of two identical joins.
+The naive form of this question, a four-table join (payments x operations
+x statuses x texts, once per party side), is planned here as a chain of
+semi joins on a single payment scan; parties are then taken with one
+``explode`` instead of a union of two identical joins.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force Python over the
+"""Jobs without a SQL statement, checked against brute-force Python over the
 same rows: approximate statistics within their stated error, note decoding,
 category timelines and pack assignment."""
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the SQL's rows, on the
+"""Every job that also has a DuckDB SQL statement returns exactly its rows, on the
 smallest scale and on the table copy with nulls, repeats and odd keys."""
 
 from __future__ import annotations
