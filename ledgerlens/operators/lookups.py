@@ -1,9 +1,12 @@
 """Point-in-time attribute lookups: category as of a date, SWIFT notes.
 
-Both are answered for whole tables at once.  The category lookup is an
-equi-join on the object key with an interval residual, followed by two
-partial aggregates that find the latest recording moment and count its rows;
-no per-object window, so a heavily-historied object is combined map-side.
+Both are answered for whole tables at once.  The category lookup is a
+stabbing query over a segment tree of days: each history row is cut into the
+canonical day blocks of its validity range, the best recording moment per
+block is kept by partial aggregates, and each probe date is equi-joined to
+its ancestor blocks.  Work is linear in history rows plus probes, with no
+comparison of every probe against every history row of an object and no
+per-object window, so a heavily-historied object is combined map-side.
 """
 
 from __future__ import annotations
@@ -51,12 +54,90 @@ def category_candidates(categories: DataFrame) -> DataFrame:
 
 
 OBJECT_KEY = ["object_type", "object_key", "group_id"]
-DEFAULT_ROWS_PER_SALT = 4096
 
+# Dates are numbered in days from 0001-01-01; 2**22 days reach past
+# 9999-12-31, so a binary tree of 23 levels (0..22) covers every date.
+DAY_ZERO = dt.date(1, 1, 1)
+TREE_LEVELS = 23
+NODE_KEY = ["level", "node"]
 
-def resolve_categories(
-    probes: DataFrame, categories: DataFrame, rows_per_salt: int = DEFAULT_ROWS_PER_SALT
-) -> DataFrame:
+
+UNIX_DAY_ZERO = (dt.date(1970, 1, 1) - DAY_ZERO).days
+
+
+def day_number(date: Column) -> Column:
+    """Days since 0001-01-01 (proleptic Gregorian, as Spark counts)."""
+    return F.unix_date(date).cast("long") + F.lit(UNIX_DAY_ZERO)
+
+
+def covering_blocks(df: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """One row per canonical block of the day range [first_day, last_day]
+    of each row, as columns ``level`` and ``node``: block (l, k) spans days
+    k * 2**l .. (k+1) * 2**l - 1.
+
+    The blocks are disjoint and their union is the range, so a day inside
+    the range lies in exactly one of them.  A block is canonical when it
+    lies inside the range and its parent does not; the blocks inside the
+    range at one level are consecutive, and only the first and the last of
+    them can have a parent outside, so there are at most two per level.
+    An empty range (first > last) gives none."""
+    lo = "shiftright({a} + shiftleft(1L, {l}) - 1, {l})"
+    hi = "shiftright({b} + 1, {l}) - 1"
+
+    def bound(template: str, level: str) -> Column:
+        return F.expr(template.format(a=first_day, b=last_day, l=level))
+
+    levels = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TREE_LEVELS - 1))))
+    ranged = levels.withColumns(
+        {
+            "__lo": bound(lo, "level"),
+            "__hi": bound(hi, "level"),
+            "__parent_lo": bound(lo, "level + 1"),
+            "__parent_hi": bound(hi, "level + 1"),
+        }
+    ).where(F.col("__lo") <= F.col("__hi"))
+    parent = F.shiftright("node", 1)
+    return (
+        ranged.withColumn("node", F.explode(F.array_distinct(F.array("__lo", "__hi"))))
+        .where((parent < F.col("__parent_lo")) | (parent > F.col("__parent_hi")))
+        .drop("__lo", "__hi", "__parent_lo", "__parent_hi")
+    )
+
+
+def ancestor_blocks(day: Column) -> Column:
+    """The ``TREE_LEVELS`` blocks holding ``day``, one per level."""
+    return F.array(
+        *[F.struct(F.lit(level).alias("level"), F.shiftright(day, level).alias("node")) for level in range(TREE_LEVELS)]
+    )
+
+
+def block_leaders(categories: DataFrame) -> DataFrame:
+    """Per object and canonical block: the latest recording ``moment`` of the
+    rows whose validity range contains the block, how many rows share it
+    (``n``) and the largest ``attr_id`` among them.
+
+    Each candidate row is cut into its canonical blocks, so the work is
+    linear in the history; both aggregates are partial, so an object with a
+    huge history is combined map-side before any shuffle."""
+    days = category_candidates(categories).select(
+        *OBJECT_KEY,
+        "moment",
+        "attr_id",
+        day_number(F.col("valid_from")).alias("__first"),
+        day_number(F.col("valid_to")).alias("__last"),
+    )
+    rows = covering_blocks(days, "__first", "__last")
+    per_moment = rows.groupBy(*OBJECT_KEY, *NODE_KEY, "moment").agg(
+        F.count(F.lit(1)).alias("n"), F.max("attr_id").alias("attr_id")
+    )
+    return per_moment.groupBy(*OBJECT_KEY, *NODE_KEY).agg(
+        F.max("moment").alias("moment"),
+        F.max_by("n", "moment").alias("n"),
+        F.max_by("attr_id", "moment").alias("attr_id"),
+    )
+
+
+def resolve_categories(probes: DataFrame, categories: DataFrame) -> DataFrame:
     """Category of each distinct probe (object_type, object_key, group_id, as_of).
 
     Returns the probes with ``winners`` (rows at the latest recording moment;
@@ -68,55 +149,32 @@ def resolve_categories(
     rows tie.  Probes are de-duplicated first, so repeated input rows cannot
     look like ties.
 
-    Hot objects are salted: an object with h history rows is split into
-    ceil(h / rows_per_salt) buckets and only its probes are replicated to
-    each bucket, so no join task compares more than ``rows_per_salt``
-    history rows per probe.  The partial counts per (probe, moment) are
-    summed across buckets by the aggregate that follows.
+    This is a stabbing query over a segment tree of days, built from
+    DataFrame operations: every history row is split into its canonical
+    blocks (``block_leaders`` keeps the best moment per block), and a probe
+    date meets exactly one block of each row that covers it among its 23
+    ancestor blocks.  The probe side is an equi-join on (object, level,
+    node), never a comparison of every probe with every history row of its
+    object, so an object with a long history costs time linear in its rows.
     """
     p = (
         probes.select(*PROBE_KEY)
         .where(F.col("object_key").isNotNull() & F.col("as_of").isNotNull())
         .distinct()
     )
-    c = category_candidates(categories)
-    salts = c.groupBy(*OBJECT_KEY).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_salt))).cast("int").alias("__salts")
-    )
-    salted_c = (
-        c.join(salts, OBJECT_KEY)
-        .withColumn("__salt", F.pmod(F.xxhash64(*c.columns), F.col("__salts")).cast("int"))
-        .drop("__salts")
-        .alias("c")
-    )
-    salted_p = (
-        p.join(salts, OBJECT_KEY)
-        .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)))
-        .drop("__salts")
-        .alias("p")
-    )
-    cond = [
-        F.col("p.object_type") == F.col("c.object_type"),
-        F.col("p.object_key") == F.col("c.object_key"),
-        F.col("p.group_id") == F.col("c.group_id"),
-        F.col("p.__salt") == F.col("c.__salt"),
-        F.col("c.valid_from") <= F.col("p.as_of"),
-        F.col("p.as_of") <= F.col("c.valid_to"),
-    ]
-    matched = salted_p.join(salted_c, cond, "inner").select(
-        *[F.col(f"p.{k}").alias(k) for k in PROBE_KEY], F.col("c.moment"), F.col("c.attr_id")
-    )
+    lifted = p.select(*PROBE_KEY, F.inline(ancestor_blocks(day_number(F.col("as_of")))))
+    matched = lifted.join(block_leaders(categories), [*OBJECT_KEY, *NODE_KEY])
     per_moment = matched.groupBy(*PROBE_KEY, "moment").agg(
-        F.count(F.lit(1)).alias("n"), F.max("attr_id").alias("attr_id")
+        F.sum("n").alias("n"), F.max("attr_id").alias("attr_id")
     )
-    # moments are unique per probe here, so the two max_by pick the same row;
+    # one row per (probe, moment) here, so the two max_by pick the same row;
     # primitive values keep the aggregate hash-based.
     best = per_moment.groupBy(*PROBE_KEY).agg(
         F.max_by("n", "moment").alias("n"), F.max_by("attr_id", "moment").alias("attr_id")
     )
     return best.select(
         *PROBE_KEY,
-        F.col("n").alias("winners"),
+        F.col("n").cast("long").alias("winners"),
         F.when(F.col("n") == 1, F.col("attr_id")).otherwise(F.lit(0)).cast("int").alias("category"),
     )
 

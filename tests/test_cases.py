@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -419,7 +420,7 @@ def test_argument_types(spark):
     assert [tuple(r) for r in profile] == [(0, "INTEGER", 1)]
 
 
-def test_category_salting_does_not_change_result(spark):
+def test_category_lookup_keeps_latest_single_winner(spark):
     history = [_cat(5, time=(8, 0, 0)), _cat(5, time=(8, 0, 0)), _cat(6, time=(7, 0, 0)),
                _cat(7, valid_to=D(2020, 6, 29), time=(9, 0, 0)), _cat(8, time=(6, 0, 0))]
     probes = spark.createDataFrame(
@@ -427,10 +428,61 @@ def test_category_salting_does_not_change_result(spark):
         "object_type int, object_key string, group_id int, as_of date",
     )
     cats = frame(spark, schemas.OBJECT_CATEGORIES, history)
-    one = sorted(tuple(r) for r in lookups.resolve_categories(probes, cats).collect())
-    many = sorted(tuple(r) for r in lookups.resolve_categories(probes, cats, rows_per_salt=1).collect())
-    assert one == many
-    assert [r[-2:] for r in one] == [(1, 7), (2, 0)]
+    got = sorted(tuple(r) for r in lookups.resolve_categories(probes, cats).collect())
+    assert [r[-2:] for r in got] == [(1, 7), (2, 0)]
+
+
+def _brute_lookup(history, day):
+    live = [h for h in history if h["valid_from"] <= day <= h["valid_to"]]
+    if not live:
+        return None, 0
+    moment = max((h["sys_date"], h["sys_time"].time()) for h in live)
+    winners = [h for h in live if (h["sys_date"], h["sys_time"].time()) == moment]
+    return len(winners), (winners[0]["attr_id"] if len(winners) == 1 else 0)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_category_lookup_matches_brute_force_on_random_histories(spark, seed):
+    rnd = random.Random(seed)
+    edges = [D(1, 1, 1), D(1969, 12, 31), D(1970, 1, 1), D(2019, 1, 1), D(2020, 2, 29), D(9999, 12, 30),
+             D(9999, 12, 31)]
+
+    def some_day():
+        return rnd.choice(edges) if rnd.random() < 0.3 else D(2018, 1, 1) + dt.timedelta(days=rnd.randrange(2000))
+
+    history = []
+    for _ in range(60):
+        start, end = sorted([some_day(), some_day()])
+        if rnd.random() < 0.3:
+            end = D(9999, 12, 31)  # open-ended rows nest every later one
+        history.append(_cat(rnd.choice([1, 2, None]), valid_from=start, valid_to=end,
+                            sys_date=D(2020, 1, rnd.randrange(1, 4)), time=(rnd.randrange(2), 0, 0)))
+    history += history[:5]  # repeated rows tie with themselves
+    days = sorted({some_day() for _ in range(80)} | {h["valid_from"] for h in history} | set(edges))
+    probes = spark.createDataFrame(
+        [(3, "0000000007", 1, d) for d in days], "object_type int, object_key string, group_id int, as_of date"
+    )
+    cats = frame(spark, schemas.OBJECT_CATEGORIES, history)
+    got = {r.as_of: (r.winners, r.category) for r in lookups.resolve_categories(probes, cats).collect()}
+    for d in days:
+        want = _brute_lookup(history, d)
+        assert got.get(d, (None, 0)) == want, d
+
+
+def test_covering_blocks_partition_the_range(spark):
+    ranges = [(0, 0), (0, 1), (1, 1), (3, 12), (5, 4), (1000, 1023), (1, (1 << 22) - 2), (17, 3652058)]
+    df = lookups.covering_blocks(spark.createDataFrame(ranges, "a long, b long"), "a", "b")
+    blocks = {}
+    for r in df.collect():
+        blocks.setdefault((r.a, r.b), []).append((r.level, r.node))
+    for a, b in ranges:
+        spans = sorted((k << lv, ((k + 1) << lv) - 1) for lv, k in blocks.get((a, b), []))
+        if a > b:
+            assert spans == []
+            continue
+        assert spans[0][0] == a and spans[-1][1] == b
+        assert all(x[1] + 1 == y[0] for x, y in zip(spans, spans[1:]))
+        assert len(spans) <= 2 * lookups.TREE_LEVELS
 
 
 def test_swift_note_single_byte_charset(spark):
