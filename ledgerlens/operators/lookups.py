@@ -311,6 +311,30 @@ def category_intervals(categories: DataFrame, days_per_block: int = DAYS_PER_BLO
     ).drop("__segment")
 
 
+def category_changes_by_year(timeline: DataFrame) -> DataFrame:
+    """Per object, group and calendar year: the number of days on which the
+    as-of category changed (``changes``) and the first and last of them.
+
+    Reads a timeline as returned by ``category_intervals``: equal
+    neighbours are merged there and every interval that ends before
+    9999-12-31 is followed by one starting the next day with another
+    category, so each such end marks one change.  The start of an object's
+    history is not a change.  One partial aggregate, no window."""
+    changed_on = F.date_add("valid_to", 1)
+    changes = timeline.where(F.col("valid_to") < F.lit(MAX_DATE)).select(*OBJECT_KEY, changed_on.alias("__on"))
+    return changes.groupBy(*OBJECT_KEY, F.year("__on").alias("year")).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.min("__on").alias("first_change"),
+        F.max("__on").alias("last_change"),
+    )
+
+
+def category_flapping(timeline: DataFrame, max_changes: int = 2) -> DataFrame:
+    """Objects whose category changed more than ``max_changes`` times in one
+    calendar year, with that year's change count and first and last change."""
+    return category_changes_by_year(timeline).where(F.col("changes") > max_changes)
+
+
 def _single_byte_table(charset: str) -> tuple[str, str] | None:
     """(latin-1 upper half, the same bytes in ``charset``) for a single-byte
     code page, derived from Python's codec; None for other charsets."""

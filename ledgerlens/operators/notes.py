@@ -9,9 +9,13 @@ operator returns a new DataFrame; callers write it to a new location.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.times import wall_clock_micros
+
 SET, DELETE = 1, 2
 NOTE_KEY = ["object_type", "object_key", "note_kind"]
 NOTE_COLUMNS = ["note_id", "object_type", "object_key", "note_kind", "payload"]
@@ -98,3 +102,81 @@ def note_command_state(commands: DataFrame) -> DataFrame:
 def apply_note_commands(notes: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new notes, rejects) after folding the whole command log into ``notes``."""
     return apply_winners(notes, winning_commands(valid_commands(commands))), command_rejects(commands)
+
+
+# Two opposite commands for one key issued this close together race: the
+# outcome depends on which sender got the higher seq.  Commands are settled
+# per business day, so the default window is one day.
+RACE_WINDOW = dt.timedelta(days=1)
+
+
+def _race_neighbours(commands: DataFrame, width: int) -> DataFrame:
+    """Per (key, bucket start, op): what the opposite commands in the same
+    and the two adjacent ``width``-wide time buckets look like, as
+    ``__same`` (any in the bucket), ``__prev_last`` (latest time in the
+    bucket before) and ``__next_first`` (earliest time in the bucket after).
+    One summary row per (key, bucket, op) is built first with partial
+    aggregates, so a hot key costs one row per bucket."""
+    summary = commands.groupBy(*NOTE_KEY, "__bucket", "op").agg(
+        F.min("__t").alias("__first"), F.max("__t").alias("__last")
+    )
+    offsets = F.array(
+        *[
+            F.struct(F.lit(side).alias("side"), (F.col("__bucket") + F.lit(shift)).alias("target"))
+            for side, shift in (("same", 0), ("prev", width), ("next", -width))
+        ]
+    )
+    spread = summary.select(
+        *NOTE_KEY, "__first", "__last", (F.lit(SET + DELETE) - F.col("op")).alias("op"), F.inline(offsets)
+    )
+    side = F.col("side")
+    return spread.groupBy(*NOTE_KEY, F.col("target").alias("__bucket"), "op").agg(
+        F.max(side == "same").alias("__same"),
+        F.max(F.when(side == "prev", F.col("__last"))).alias("__prev_last"),
+        F.min(F.when(side == "next", F.col("__first"))).alias("__next_first"),
+    )
+
+
+def racing_flags(commands: DataFrame, window: dt.timedelta = RACE_WINDOW) -> DataFrame:
+    """Distinct valid commands with ``racing``: true when a command of the
+    opposite op for the same key was issued within ``window`` of it, before
+    or after (inclusive).
+
+    Exact without pairing commands: time is cut into buckets ``window``
+    wide, so any two commands of one bucket are within the window, and a
+    racing partner outside the bucket can only be in an adjacent one -- the
+    latest opposite command of the bucket before, or the earliest of the
+    bucket after, decides.  Each command is then one equi-join with its own
+    (key, bucket, op) neighbour row."""
+    width = window // dt.timedelta(microseconds=1)
+    if width <= 0:
+        raise ValueError("window must be positive")
+    t = wall_clock_micros("ts")
+    c = valid_commands(distinct_commands(commands)).select(
+        "seq", *NOTE_KEY, "op", "ts", t.alias("__t"), (t - F.pmod(t, F.lit(width))).alias("__bucket")
+    )
+    joined = c.join(_race_neighbours(c, width), [*NOTE_KEY, "__bucket", "op"], "left")
+    racing = (
+        F.coalesce(F.col("__same"), F.lit(False))
+        | F.coalesce(F.col("__prev_last") >= F.col("__t") - F.lit(width), F.lit(False))
+        | F.coalesce(F.col("__next_first") <= F.col("__t") + F.lit(width), F.lit(False))
+    )
+    return joined.select("seq", *NOTE_KEY, "op", "ts", racing.alias("racing"))
+
+
+def command_conflicts(commands: DataFrame, window: dt.timedelta = RACE_WINDOW) -> DataFrame:
+    """Note keys that received racing set and delete commands: per key, the
+    number of valid sets and deletes, how many of them raced, the first
+    racing moment and the winning command (last_seq, last_op) that decided
+    the outcome."""
+    flagged = racing_flags(commands, window)
+    racing = F.col("racing")
+    per_key = flagged.groupBy(*NOTE_KEY).agg(
+        F.count(F.when(F.col("op") == SET, F.lit(1))).alias("sets"),
+        F.count(F.when(F.col("op") == DELETE, F.lit(1))).alias("deletes"),
+        F.count(F.when(racing, F.lit(1))).alias("racing_commands"),
+        F.min(F.when(racing, F.col("ts"))).alias("first_race_at"),
+        F.max("seq").alias("last_seq"),
+        F.max_by("op", "seq").cast("int").alias("last_op"),
+    )
+    return per_key.where(F.col("racing_commands") > 0)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import lookups
 from ledgerlens.sources.tables import read_table, read_tables
 
-# Business parameters: the category group looked up, and the two year ends
-# compared by category_changes_between.
+# Business parameters: the category group looked up, the two year ends
+# compared by category_changes_between, and how many category changes in one
+# year category_flapping tolerates.
 CATEGORY_GROUP = 1
 YEAR_END_BEFORE, YEAR_END_AFTER = dt.date(2020, 12, 31), dt.date(2021, 12, 31)
+FLAPPING_CHANGES = 2
 
 
 def _receiver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +60,16 @@ def category_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.category_intervals(read_table(spark, data_dir, "object_categories"))
 
 
+def category_flapping(spark: SparkSession, data_dir: str, max_changes: int = FLAPPING_CHANGES) -> DataFrame:
+    """Objects whose group category changed more than ``max_changes`` times
+    in a calendar year, from the category timeline: unstable classification
+    that deserves a look by the data owners."""
+    timeline = lookups.category_intervals(read_table(spark, data_dir, "object_categories"))
+    return lookups.category_flapping(timeline, max_changes).select(
+        "object_type", "object_key", "group_id", "year", "changes", "first_change", "last_change"
+    )
+
+
 def swift_note(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every payment, its SWIFT note text (null when none)."""
     payments, notes = read_tables(spark, data_dir, "payments", "notes")

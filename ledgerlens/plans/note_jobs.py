@@ -60,6 +60,22 @@ def notes_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = NOTES_
     return nt.apply_note_commands(notes, commands.where(F.col("ts") < F.lit(moment)))[0]
 
 
+def note_command_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Note keys that received a set and a delete within one day of each
+    other, with the winning command, to audit racing senders."""
+    return nt.command_conflicts(read_table(spark, data_dir, "note_commands")).select(
+        "object_type",
+        "object_key",
+        "note_kind",
+        "sets",
+        "deletes",
+        "racing_commands",
+        "first_race_at",
+        "last_seq",
+        "last_op",
+    )
+
+
 def audit_note_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit trail of note commands, one row per argument of each call."""
     commands = nt.distinct_commands(read_table(spark, data_dir, "note_commands"))
@@ -136,3 +152,22 @@ FROM (
   UNION ALL SELECT seq, 3, CAST(note_kind AS VARCHAR) FROM c
   UNION ALL SELECT seq, 4, note_value FROM c)
 """
+
+NOTE_COMMAND_CONFLICTS_SQL = f"""
+WITH c AS (SELECT DISTINCT seq, ts, op, object_type, object_key, note_kind, note_value FROM note_commands),
+v AS (SELECT * FROM c WHERE ({_REASON}) IS NULL),
+r AS (SELECT v.*, EXISTS (SELECT 1 FROM v o
+                          WHERE o.object_type = v.object_type AND o.object_key = v.object_key
+                            AND o.note_kind = v.note_kind AND o.op <> v.op
+                            AND abs(epoch_us(o.ts) - epoch_us(v.ts)) <= 86400000000) AS racing
+      FROM v)
+SELECT object_type, object_key, note_kind,
+       count(*) FILTER (WHERE op = 1) AS sets,
+       count(*) FILTER (WHERE op = 2) AS deletes,
+       count(*) FILTER (WHERE racing) AS racing_commands,
+       min(ts) FILTER (WHERE racing) AS first_race_at,
+       max(seq) AS last_seq,
+       CAST(arg_max(op, seq) AS INTEGER) AS last_op
+FROM r GROUP BY object_type, object_key, note_kind
+HAVING count(*) FILTER (WHERE racing) > 0
+"""

@@ -129,6 +129,25 @@ def test_category_intervals_match_daily_lookup(spark, folder):
                 assert _brute_category(by_key[key], day) == r.category, (key, day)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_category_flapping_matches_daily_lookup(spark, folder):
+    data = table_folder(folder)
+    c = _pandas(data, "object_categories")
+    c = c[(c.general_flag == "X") & c.valid_from.notna() & c.valid_to.notna() & c.sys_date.notna()]
+    changes = defaultdict(list)
+    for key, rows in c.groupby(["object_type", "object_key", "group_id"]):
+        rows = list(rows.itertuples(index=False))
+        bounds = {r.valid_from for r in rows} | {r.valid_to + dt.timedelta(days=1) for r in rows
+                                                  if r.valid_to < dt.date(9999, 12, 31)}
+        cats = [(d, _brute_category(rows, d)) for d in sorted(bounds)]
+        for (_, a), (d, b) in zip(cats, cats[1:]):
+            if a != b:
+                changes[(*key, d.year)].append(d)
+    want = sorted((*k, len(v), min(v), max(v)) for k, v in changes.items() if len(v) > 1)
+    got = sorted(tuple(r) for r in lookup_jobs.category_flapping(spark, data, max_changes=1).collect())
+    assert got == want
+
+
 def _brute_packs(rows):
     out = {}
     for seq, session, mode in rows:

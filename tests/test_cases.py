@@ -276,6 +276,49 @@ def test_category_null_time_is_midnight_and_null_date_disqualifies(spark):
 # ------------------------------------------------------------------ notes
 
 
+RACE_T0 = dt.datetime(2021, 3, 14, 2, 30, 0)  # a wall-clock time that some zones skip
+
+
+def _timed_cmd(seq, op, seconds, key="0000000001", kind=150):
+    return dict(seq=seq, ts=RACE_T0 + dt.timedelta(seconds=seconds), op=op, object_type=501, object_key=key,
+                note_kind=kind, note_value="v" if op == 1 else None)
+
+
+def _racing(spark, rows, seconds=10):
+    df = frame(spark, schemas.NOTE_COMMANDS, rows)
+    flags = notes.racing_flags(df, dt.timedelta(seconds=seconds))
+    return {r.seq: r.racing for r in flags.collect()}
+
+
+def test_racing_window_is_inclusive_and_needs_opposite_ops(spark):
+    rows = [_timed_cmd(1, 1, 0), _timed_cmd(2, 2, 10), _timed_cmd(3, 1, 30), _timed_cmd(4, 1, 35), _timed_cmd(5, 2, 45.000001),
+            _timed_cmd(6, 2, 0, key="0000000002"), _timed_cmd(7, 3, 1), _timed_cmd(8, 2, 1, key=None)]
+    assert _racing(spark, rows) == {1: True, 2: True, 3: False, 4: False, 5: False, 6: False}
+
+
+def test_command_conflicts_count_each_command_once(spark):
+    rows = [_timed_cmd(1, 1, 0), _timed_cmd(1, 1, 0), _timed_cmd(2, 2, 5), _timed_cmd(3, 1, 100), _timed_cmd(4, 2, 500, kind=151)]
+    df = frame(spark, schemas.NOTE_COMMANDS, rows)
+    got = [tuple(r) for r in notes.command_conflicts(df, dt.timedelta(seconds=10)).collect()]
+    assert got == [(501, "0000000001", 150, 2, 1, 2, RACE_T0, 3, 1)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_racing_flags_match_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    rows = []
+    for seq in range(1, 200):
+        offset = rnd.choice([-1, 1]) * rnd.randrange(0, 400) + rnd.random() * rnd.choice([0, 1])
+        if rnd.random() < 0.1:
+            offset -= 52 * 365 * 86400  # before 1970
+        rows.append(_timed_cmd(seq, rnd.choice([1, 2]), offset, key=rnd.choice(["0000000001", "0000000002"])))
+    got = _racing(spark, rows, seconds=30)
+    for r in rows:
+        partners = [o for o in rows if o["object_key"] == r["object_key"] and o["op"] != r["op"]
+                    and abs(o["ts"] - r["ts"]) <= dt.timedelta(seconds=30)]
+        assert got[r["seq"]] == bool(partners), r
+
+
 def _note(note_id, kind, text, object_type=501, key="0000000042"):
     return dict(note_id=note_id, object_type=object_type, object_key=key, note_kind=kind,
                 payload=None if text is None else bytearray(text.encode("utf-8")))

@@ -30,7 +30,9 @@ JOBS = [
     lookup_jobs.category_as_of,
     lookup_jobs.category_changes_between,
     lookup_jobs.category_intervals,
+    lookup_jobs.category_flapping,
     note_jobs.notes_as_of,
+    note_jobs.note_command_conflicts,
     pack_jobs.pack_outcomes,
     pack_jobs.pack_summary_by_session,
     order_jobs.transfer_order_rejects,
