@@ -63,10 +63,14 @@ def pnl_accounts(
 def unique_postings(postings: DataFrame, *cols: str) -> DataFrame:
     """One row per ``posting_id``, keeping only ``cols`` (plus the id).
 
-    Copies of a posting are identical rows, so any survivor is right.  Project
-    before de-duplicating so the shuffle carries only the needed columns."""
+    Rows that share a posting_id are copies of one row, so the distinct
+    projected rows are one per posting.  Project before de-duplicating so
+    the shuffle carries only the needed columns; ``distinct`` plans as a
+    hash aggregate with a map-side partial step, where a de-duplication by
+    id alone would keep a string column with ``first`` and fall back to a
+    sort-based aggregate."""
     keep = ["posting_id", *[c for c in cols if c != "posting_id"]]
-    return postings.select(*keep).dropDuplicates(["posting_id"])
+    return postings.select(*keep).distinct()
 
 
 def _restrict(postings: DataFrame, accounts: DataFrame | None) -> DataFrame:
@@ -165,18 +169,26 @@ def balances_at_dates(
 ) -> DataFrame:
     """One row per account and date in ``dates``: ``as_of`` and ``balance``.
 
-    All dates come from a single pass: one aggregate holds one conditional
-    sum per date, so postings are shuffled once however many dates there are;
-    the per-date rows are then produced by exploding an array (no join)."""
-    dates = sorted(dates)
-    aggs = {f"__b{i}": F.sum(F.when(F.col("posting_date") <= F.lit(d), F.col("amount"))) for i, d in enumerate(dates)}
-    sums = posting_sums(
-        postings,
-        aggs,
-        where=F.col("posting_date") <= F.lit(dates[-1]),
-        accounts=accounts if restrict else None,
+    Each posting is tagged with the index of the first date on or after its
+    posting date and summed per (account, index): a partial aggregate over
+    the postings, one pass whatever the number of dates.  The running
+    balances are then conditional sums over at most ``len(dates)`` rows per
+    account, and the per-date rows come from exploding an array (no join
+    per date)."""
+    dates = sorted(set(dates))
+    posting_date = F.col("posting_date")
+    index = F.when(posting_date <= F.lit(dates[0]), F.lit(0))
+    for i, d in enumerate(dates[1:], start=1):
+        index = index.when(posting_date <= F.lit(d), F.lit(i))
+    p = postings.where(F.col("chapter").isNotNull() & (posting_date <= F.lit(dates[-1])))
+    p = _restrict(p.select("posting_id", *ACCOUNT_KEY, "amount", "posting_date"), accounts if restrict else None)
+    per_period = unique_postings(p, *ACCOUNT_KEY, "amount", "posting_date").groupBy(
+        *ACCOUNT_KEY, index.alias("__i")
+    ).agg(F.sum("amount").alias("__net"))
+    names = [f"__b{i}" for i in range(len(dates))]
+    sums = per_period.groupBy(*ACCOUNT_KEY).agg(
+        *[F.sum(F.when(F.col("__i") <= i, F.col("__net"))).alias(n) for i, n in enumerate(names)]
     )
-    names = list(aggs)
     joined = _attach(accounts, sums, names)
     pairs = F.arrays_zip(
         F.array(*[F.lit(d) for d in dates]).alias("as_of"), F.array(*[F.col(n) for n in names]).alias("balance")
@@ -357,8 +369,9 @@ def posting_reasons(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def split_postings(postings: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): one row per distinct posting_id on each side."""
-    checked = posting_reasons(postings.dropDuplicates(["posting_id"]), accounts)
+    """(clean, quarantine): one row per distinct posting_id on each side
+    (copies of a posting are equal rows, so distinct rows are distinct ids)."""
+    checked = posting_reasons(postings.distinct(), accounts)
     clean = checked.where(F.col("reason").isNull()).drop("reason")
     quarantine = checked.where(F.col("reason").isNotNull()).select("posting_id", "reason")
     return clean, quarantine

@@ -22,8 +22,9 @@ NOTE_COLUMNS = ["note_id", "object_type", "object_key", "note_kind", "payload"]
 
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
-    """One row per seq: a redelivered command is the same command."""
-    return commands.dropDuplicates(["seq"])
+    """One row per seq: a redelivered command is an equal row, so distinct
+    rows are distinct commands (a hash aggregate, partial map-side)."""
+    return commands.distinct()
 
 
 def command_reason() -> Column:
@@ -39,7 +40,7 @@ def command_reason() -> Column:
 def command_rejects(commands: DataFrame) -> DataFrame:
     """(seq, reason) of every distinct invalid command."""
     checked = commands.select("seq", command_reason().alias("reason")).where(F.col("reason").isNotNull())
-    return checked.dropDuplicates(["seq"])
+    return checked.distinct()
 
 
 def valid_commands(commands: DataFrame) -> DataFrame:

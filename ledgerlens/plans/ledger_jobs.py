@@ -185,7 +185,7 @@ def _ingest_postings(spark: SparkSession, data_dir: str) -> str:
     together, partitioned by outcome and posting month."""
     postings = read_table(spark, data_dir, "postings")
     accounts = read_table(spark, data_dir, "accounts")
-    checked = ledger.posting_reasons(postings.dropDuplicates(["posting_id"]), accounts)
+    checked = ledger.posting_reasons(postings.distinct(), accounts)
     out = checked.withColumns(
         {
             "outcome": F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")),
