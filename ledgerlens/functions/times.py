@@ -8,12 +8,25 @@ same in every session.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal holding the fields of ``value``.
+
+    ``F.lit`` of a datetime makes a zoned timestamp, and comparing that with
+    a ``timestamp_ntz`` column moves the column through the session time
+    zone; a literal built from the text of the fields does not."""
+    if value.tzinfo is not None:
+        raise ValueError("a wall-clock moment has no time zone")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def wall_clock_micros(ts) -> Column:
     """Microseconds from 1970-01-01 00:00 to the wall-clock time ``ts``."""
     t = F.col(ts) if isinstance(ts, str) else ts

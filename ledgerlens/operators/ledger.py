@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.accounts import account_class, currency_of, symbol_code_of
 from ledgerlens.functions.money import BALANCE, REPORT, in_units, zero
+from ledgerlens.functions.times import wall_clock
 
 # Balance accounts of the P&L report: income accounts get symbol prefix "1",
 # expense accounts prefix "2".  70604 and 70609 are deliberately not listed.
@@ -142,7 +143,7 @@ def restated_balances(accounts: DataFrame, postings: DataFrame, as_of: dt.date,
     sums = posting_sums(
         postings,
         {
-            "reported_balance": F.sum(F.when(F.col("recorded_at") < F.lit(cutoff), F.col("amount"))),
+            "reported_balance": F.sum(F.when(F.col("recorded_at") < wall_clock(cutoff), F.col("amount"))),
             "restated_balance": F.sum("amount"),
         },
         where=F.col("posting_date") <= F.lit(as_of),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.keys import DOCUMENT_KEY_WIDTH, padded_key
 from ledgerlens.functions.scans import DEFAULT_BLOCK, running_count
+from ledgerlens.functions.times import wall_clock_micros
 
 RUN_ALONE, ADD_TO_PACK, ADD_AND_RUN = 0, 1, 2
 
@@ -102,6 +103,6 @@ def pack_latency(packed: DataFrame) -> DataFrame:
         F.min("requested_at").alias("first_requested_at"),
         F.max_by("requested_at", "seq").alias("closed_at"),
     )
-    return out.withColumn(
-        "wait_seconds", F.timestamp_diff("SECOND", F.col("first_requested_at"), F.col("closed_at")).cast("long")
-    )
+    # wall-clock difference, the same in every session time zone
+    waited = wall_clock_micros("closed_at") - wall_clock_micros("first_requested_at")
+    return out.withColumn("wait_seconds", F.floor(waited / F.lit(1_000_000)).cast("long"))

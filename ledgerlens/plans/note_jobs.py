@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.times import wall_clock
 from ledgerlens.operators import audit, notes as nt
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources.sinks import write_parquet
@@ -57,7 +58,7 @@ def note_command_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def notes_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = NOTES_MOMENT) -> DataFrame:
     """The notes table after the commands issued before ``moment``."""
     notes, commands = read_tables(spark, data_dir, "notes", "note_commands")
-    return nt.apply_note_commands(notes, commands.where(F.col("ts") < F.lit(moment)))[0]
+    return nt.apply_note_commands(notes, commands.where(F.col("ts") < wall_clock(moment)))[0]
 
 
 def note_command_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
