@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet into the new folder ``path``.
+
+    With ``partition_by`` the rows are first rebalanced on those columns:
+    adaptive execution gathers each output folder's rows into few tasks and
+    splits a large folder into tasks of the advisory partition size, so the
+    number of files follows the data instead of (tasks x folders), and no
+    single task takes a whole large folder."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
