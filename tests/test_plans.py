@@ -69,3 +69,13 @@ def test_balances_prune_columns_and_push_dates(spark):
 def test_keyword_is_a_literal_substring_test(spark):
     text = plan_text(payment_jobs.screen_payments(spark, table_folder("sf0.001")))
     assert "Contains(" in text or "contains(" in text
+
+
+@pytest.mark.parametrize("job", [lookup_jobs.category_as_of, lookup_jobs.category_intervals], ids=lambda f: f.__name__)
+def test_category_lookup_joins_on_keys_only(spark, job):
+    """The lookup meets history through tree blocks: no join compares a probe
+    date with validity bounds, which would pair every probe with every
+    history row of its object."""
+    text = plan_text(job(spark, table_folder("sf0.001")))
+    conditions = [line for line in text.splitlines() if line.strip().startswith("Join condition")]
+    assert not [c for c in conditions if "valid_from" in c or "valid_to" in c]
