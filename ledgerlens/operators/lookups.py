@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.keys import OBJECT_KEY_WIDTH, padded_key
 from ledgerlens.functions.scans import running_count
+from ledgerlens.session import ensure_checkpoint_dir
 
 GENERAL_FLAG = "X"
 PARTY_OBJECT_TYPE = 3
@@ -270,11 +271,16 @@ def category_intervals(categories: DataFrame, days_per_block: int = DAYS_PER_BLO
     ends = c.where(F.col("valid_to") < F.lit(MAX_DATE)).select(*key, F.date_add("valid_to", 1).alias("as_of"))
     bounds = starts.unionByName(ends).distinct()
     resolved = resolve_categories(bounds, categories)
+    # Every later step reads the boundary categories twice (neighbours inside
+    # a block, and the per-block summary); a reliable checkpoint in the
+    # shared folder computes the tree lookup once and cuts the lineage.
+    ensure_checkpoint_dir(categories.sparkSession)
     cat = (
         bounds.join(resolved, PROBE_KEY, "left")
         .select(*PROBE_KEY, _category_value(F.col("winners"), F.col("category")).alias("category"))
         .withColumn("__day", F.unix_date("as_of"))
         .withColumn("__blk", F.floor(F.col("__day") / F.lit(days_per_block)))
+        .checkpoint()
     )
     inside = Window.partitionBy(*key, "__blk").orderBy("as_of")
     local = (
