@@ -148,6 +148,46 @@ def test_category_flapping_matches_daily_lookup(spark, folder):
     assert got == want
 
 
+def _swift_notes_by_payment(data):
+    n = _pandas(data, "notes")
+    n = n[(n.object_type == 501) & n.note_kind.isin([150, 151])].sort_values(["note_kind", "note_id"])
+    first = n.groupby("object_key", sort=False).head(1).set_index("object_key")["payload"]
+
+    def note(pid):
+        raw = first.get(str(pid).rjust(10, "0")[:10])
+        return None if raw is None or isinstance(raw, float) else bytes(raw).decode("utf-8", "replace")
+
+    return note
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_screened_payments_with_notes_match_python(spark, folder):
+    data = table_folder(folder)
+    note = _swift_notes_by_payment(data)
+    screened = sorted(r.payment_id for r in payment_jobs.screen_payments(spark, data).collect())
+    got = payment_jobs.screened_payments_with_notes(spark, data).collect()
+    assert sorted(r.payment_id for r in got) == screened
+    for r in got:
+        assert r.note_text == note(r.payment_id), r.payment_id
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_keyword_clients_with_category_match_python(spark, folder):
+    data = table_folder(folder)
+    c = _pandas(data, "object_categories")
+    c = c[(c.general_flag == "X") & c.valid_from.notna() & c.valid_to.notna() & c.sys_date.notna()
+          & (c.object_type == 3) & (c.group_id == 1)]
+    history = defaultdict(list)
+    for r in c.itertuples(index=False):
+        history[r.object_key].append(r)
+    clients = sorted(tuple(r) for r in payment_jobs.keyword_clients(spark, data).collect())
+    got = payment_jobs.keyword_clients_with_category(spark, data).collect()
+    assert sorted((r.party_id, r.code) for r in got) == clients
+    for r in got:
+        key = str(r.party_id).rjust(10, "0")[:10]
+        assert r.category == _brute_category(history[key], payment_jobs.PERIOD_TO), r
+
+
 def _brute_packs(rows):
     out = {}
     for seq, session, mode in rows:
