@@ -127,12 +127,16 @@ def balances_as_of(
     return _attach(accounts, sums, ["balance"])
 
 
-def balance_change_between(accounts: DataFrame, postings: DataFrame, after: dt.date, upto: dt.date) -> DataFrame:
-    """Add ``change``: sum of postings dated in (after, upto]."""
+def balance_change_between(
+    accounts: DataFrame, postings: DataFrame, after: dt.date, upto: dt.date, restrict: bool = False
+) -> DataFrame:
+    """Add ``change``: sum of postings dated in (after, upto]; ``restrict``
+    as for ``balances_as_of``."""
     sums = posting_sums(
         postings,
         {"change": F.sum("amount")},
         where=(F.col("posting_date") > F.lit(after)) & (F.col("posting_date") <= F.lit(upto)),
+        accounts=accounts if restrict else None,
     )
     return _attach(accounts, sums, ["change"])
 

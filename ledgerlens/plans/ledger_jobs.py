@@ -95,6 +95,21 @@ def pnl_report(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE)
     return report
 
 
+def pnl_report_between(
+    spark: SparkSession, data_dir: str, after: dt.date = PREVIOUS_YEAR_END, upto: dt.date = REPORT_DATE
+) -> DataFrame:
+    """P&L report of the period (after, upto]: the same symbols, thousands and
+    local/foreign split as the report on a date, from the movement of each
+    income and expense account over the period instead of its balance (the
+    report on a date is cumulative; a quarter's or a year's result is the
+    movement)."""
+    accounts = ledger.pnl_accounts(read_table(spark, data_dir, "accounts"))
+    postings = read_table(spark, data_dir, "postings")
+    moved = ledger.balance_change_between(accounts, postings, after, upto, restrict=True)
+    totals = ledger.pnl_symbol_totals(moved.withColumnRenamed("change", "balance"))
+    return ledger.pnl_report(totals).select(*REPORT_COLUMNS)
+
+
 def pnl_report_last(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """P&L report whose local amount is that of the highest local balance account."""
     return pnl_report_frame(spark, data_dir, as_of, local="last")
@@ -261,10 +276,11 @@ SELECT a.account_id, a.account_no, a.chapter, CAST(coalesce(s.balance, 0) AS DEC
 FROM accounts a LEFT JOIN s ON s.account_no = a.account_no AND s.chapter = a.chapter
 """
 
-_PNL_AMOUNTS = f"""
+def _pnl_amounts(posting_filter: str) -> str:
+    return f"""
 acc AS ({_PNL_ACCOUNTS}),
 p AS (SELECT DISTINCT posting_id, account_no, chapter, amount FROM postings
-      WHERE posting_date <= DATE '2021-12-31'),
+      WHERE {posting_filter}),
 s AS (SELECT account_no, chapter, sum(amount) AS balance FROM p GROUP BY account_no, chapter),
 amt AS (
   SELECT acc.*, CAST(CAST(abs(coalesce(s.balance, 0)) AS DECIMAL(28,4)) * CAST(0.001 AS DECIMAL(4,3))
@@ -272,14 +288,19 @@ amt AS (
   FROM acc LEFT JOIN s ON s.account_no = acc.account_no AND s.chapter = acc.chapter)
 """
 
+
+_PNL_AMOUNTS = _pnl_amounts("posting_date <= DATE '2021-12-31'")
+
 PNL_SYMBOL_TOTALS_SQL = f"""
 WITH {_PNL_AMOUNTS}
 SELECT symbol, balance_account, currency, CAST(sum(amount) AS DECIMAL(28,7)) AS amount
 FROM amt GROUP BY symbol, balance_account, currency
 """
 
-PNL_REPORT_SQL = f"""
-WITH {_PNL_AMOUNTS},
+
+def _pnl_report(amounts: str) -> str:
+    return f"""
+WITH {amounts},
 r AS (
   SELECT symbol,
          CAST(coalesce(sum(amount) FILTER (WHERE currency = '810'), 0) AS DECIMAL(28,7)) AS local_amount,
@@ -290,6 +311,13 @@ SELECT symbol, local_amount, foreign_amount, CAST(local_amount + foreign_amount
 FROM r
 """
 
+
+PNL_REPORT_SQL = _pnl_report(_PNL_AMOUNTS)
+
+PNL_REPORT_BETWEEN_SQL = _pnl_report(
+    _pnl_amounts("posting_date > DATE '2020-12-31' AND posting_date <= DATE '2021-12-31'")
+)
+
 PNL_REPORT_LAST_SQL = f"""
 WITH {_PNL_AMOUNTS},
 t AS (SELECT symbol, balance_account, currency, sum(amount) AS amount FROM amt
