@@ -11,7 +11,9 @@ Restart safety comes from two mechanisms:
   files belong to committed batches;
 * ``foreachBatch`` writers append rows tagged with the batch id; a batch that
   is re-run after a failure writes identical rows again, and every reader
-  collapses such repeats, so the result is the same.
+  collapses such repeats, so the result is the same;
+* keyed state (note command winners, accepted order numbers) lives in the
+  state store under the checkpoint, versioned per batch.
 """
 
 from __future__ import annotations

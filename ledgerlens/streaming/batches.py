@@ -1,11 +1,11 @@
-"""Streams whose state is a versioned table: packs and transfer orders.
-
-Both jobs need the batch rules over "everything so far" -- open pack
-requests, or order numbers already accepted -- so each micro-batch reads
-that state as a table written by earlier batches, applies the same
-DataFrame operators as the batch job, and appends its outputs tagged with
-its batch id.  A batch re-run after a failure reads only state of lower
-batch ids and writes identical rows again, which readers collapse.
+"""Streams that carry state between batches: packs and transfer orders.
+
+Pack assignment needs the requests still waiting for their closing request,
+so each micro-batch reads them as a table written by the previous batch,
+applies the batch operator, and appends its outputs tagged with its batch
+id; a batch re-run after a failure writes identical rows again, which
+readers collapse.  Order ingest keeps one state-store row per accepted
+order number instead, so a batch never reads the accepted history.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from ledgerlens.operators.orders import ORDER_COLUMNS, ingest_transfer_orders
+from ledgerlens.operators.orders import DEFAULT_SCALE, ORDER_COLUMNS, order_reason
 from ledgerlens.operators.packs import ADD_TO_PACK, assign_packs
 from ledgerlens.schemas import STEP_REQUESTS, TRANSFER_ORDER_REQUESTS
 from ledgerlens.streaming import trigger_options
@@ -92,42 +93,75 @@ def streamed_packs(spark: SparkSession, out_path: str) -> DataFrame:
 # ------------------------------------------------------------------ orders
 
 DECISION_SCHEMA = StructType([*TRANSFER_ORDER_REQUESTS.fields, StructField("reason", StringType(), True)])
+ORDER_STATE = StructType([StructField("accepted_seq", LongType(), False)])
+DUPLICATE = "duplicate_number"
 
 
 def start_transfer_orders(
     requests: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Validate each batch against the orders accepted by earlier batches.
-
-    Each batch appends one decision per request: the order columns (scale
-    defaulted) and ``reason``, null for an accepted order.  Requests must
-    arrive in seq order across batches; within a batch the lowest seq of a
-    number wins."""
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = _state_before(spark, out_path, DECISION_SCHEMA, batch_id)
-        stored = None if prev is None else prev.where(F.col("reason").isNull())
-        accepted, rejects = ingest_transfer_orders(stored, batch)
-        decisions = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(
-            rejects.join(batch, ["seq", "order_number"]).select(*TRANSFER_ORDER_REQUESTS.fieldNames(), "reason")
+    """Validate requests as they arrive, refusing numbers accepted before.
+
+    Field checks are column expressions; the duplicate rule keeps one state
+    row per accepted order number in the state store (grouped by number,
+    ``applyInPandasWithState``), so a batch touches only the numbers it
+    carries, never the whole history of accepted orders.  Each request
+    becomes one decision row -- the request and ``reason``, null when
+    accepted -- written by an exactly-once file sink.  Requests must arrive
+    in seq order across batches; within a batch the lowest seq of a number
+    wins."""
+    columns, duplicate = DECISION_SCHEMA.fieldNames(), DUPLICATE
+
+    # Defined here so that it is pickled by value: executors need pandas and
+    # PySpark only, not this package.
+    def decide(key, frames, state):
+        """Decisions for the requests of one order number in one batch.  The
+        state holds the seq accepted for the number by an earlier batch;
+        requests failing a field check keep their reason; of the passing
+        ones the lowest seq is accepted when the number has no state yet,
+        every other one is a duplicate."""
+        import pandas as pd
+
+        rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
+        passing = rows["reason"].isna()
+        if state.exists:
+            rows.loc[passing, "reason"] = duplicate
+        elif passing.any():
+            first = rows.index[passing][0]
+            rows.loc[passing & (rows.index != first), "reason"] = duplicate
+            state.update((int(rows.at[first, "seq"]),))
+        yield rows[columns]
+
+    decisions = (
+        requests.withColumn("reason", order_reason())
+        .groupBy("order_number")
+        .applyInPandasWithState(
+            decide,
+            outputStructType=DECISION_SCHEMA,
+            stateStructType=ORDER_STATE,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        _append(decisions, out_path, batch_id)
-
+    )
     return (
-        requests.writeStream.foreachBatch(step)
+        decisions.writeStream.format("parquet")
+        .option("path", out_path)
         .option("checkpointLocation", checkpoint)
+        .outputMode("append")
         .trigger(**trigger_options(trigger))
         .start()
     )
 
 
 def _decisions(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(_with_batch(DECISION_SCHEMA)).parquet(out_path).drop(BATCH).dropDuplicates(["seq"])
+    return spark.read.schema(DECISION_SCHEMA).parquet(out_path)
 
 
 def streamed_orders(spark: SparkSession, out_path: str) -> DataFrame:
-    return _decisions(spark, out_path).where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
+    accepted = _decisions(spark, out_path).where(F.col("reason").isNull())
+    return accepted.withColumn(
+        "sell_scale", F.coalesce(F.col("sell_scale"), F.lit(DEFAULT_SCALE)).cast("int")
+    ).select(*ORDER_COLUMNS)
 
 
 def streamed_order_rejects(spark: SparkSession, out_path: str) -> DataFrame:
