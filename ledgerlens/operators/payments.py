@@ -149,7 +149,8 @@ def screen_payments_multi(
         *[F.when(F.like(norm, contains_pattern(k, wildcards)), F.lit(k)) for k in keywords]
     )
     hits = (
-        texts.select("payment_id", F.explode(F.filter(tagged, lambda k: k.isNotNull())).alias("keyword"))
+        texts.select("payment_id", F.explode(tagged).alias("keyword"))
+        .where(F.col("keyword").isNotNull())
         .distinct()
     )
     candidates = payments_in_status(
