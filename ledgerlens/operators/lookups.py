@@ -59,13 +59,11 @@ OBJECT_KEY = ["object_type", "object_key", "group_id"]
 # Dates are numbered in days from 0001-01-01; 2**22 days reach past
 # 9999-12-31, so a binary tree of 23 levels (0..22) covers every date.
 DAY_ZERO = dt.date(1, 1, 1)
+UNIX_DAY_ZERO = (dt.date(1970, 1, 1) - DAY_ZERO).days
 TREE_LEVELS = 23
 NODE_KEY = ["level", "node"]
 
 
-UNIX_DAY_ZERO = (dt.date(1970, 1, 1) - DAY_ZERO).days
-
-
 def day_number(date: Column) -> Column:
     """Days since 0001-01-01 (proleptic Gregorian, as Spark counts)."""
     return F.unix_date(date).cast("long") + F.lit(UNIX_DAY_ZERO)
@@ -113,9 +111,11 @@ def ancestor_blocks(day: Column) -> Column:
 
 
 def block_leaders(categories: DataFrame) -> DataFrame:
-    """Per object and canonical block: the latest recording ``moment`` of the
-    rows whose validity range contains the block, how many rows share it
-    (``n``) and the largest ``attr_id`` among them.
+    """Per object and block: among the history rows that have this block as
+    one of their canonical blocks, the latest recording ``moment``, how many
+    rows share it (``n``) and the largest ``attr_id`` among them.  A row
+    covering a day is counted in exactly one ancestor block of that day, so
+    combining the leaders of a day's ancestors sees every covering row once.
 
     Each candidate row is cut into its canonical blocks, so the work is
     linear in the history; both aggregates are partial, so an object with a
