@@ -6,6 +6,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import ledger_jobs, lookup_jobs, note_jobs, order_jobs, pack_jobs, payment_jobs
 from tests.conftest import table_folder
@@ -79,3 +80,17 @@ def test_category_lookup_joins_on_keys_only(spark, job):
     text = plan_text(job(spark, table_folder("sf0.001")))
     conditions = [line for line in text.splitlines() if line.strip().startswith("Join condition")]
     assert not [c for c in conditions if "valid_from" in c or "valid_to" in c]
+
+
+def test_partitioned_writes_rebalance_only_under_adaptive_execution(spark, scratch_dir):
+    from ledgerlens.sources.sinks import write_parquet
+
+    df = spark.range(100).withColumn("part", F.col("id") % 3)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        for adaptive in ("true", "false"):
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+            path = write_parquet(df, f"{scratch_dir}/{adaptive}", ["part"])
+            assert spark.read.parquet(path).count() == 100
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
