@@ -110,17 +110,22 @@ def ancestor_blocks(day: Column) -> Column:
     )
 
 
-def block_leaders(categories: DataFrame) -> DataFrame:
+def block_leaders(categories: DataFrame, objects: DataFrame | None = None) -> DataFrame:
     """Per object and block: among the history rows that have this block as
     one of their canonical blocks, the latest recording ``moment``, how many
     rows share it (``n``) and the largest ``attr_id`` among them.  A row
     covering a day is counted in exactly one ancestor block of that day, so
     combining the leaders of a day's ancestors sees every covering row once.
+    ``objects`` (object_type, object_key, group_id) optionally limits the
+    history to those objects first.
 
     Each candidate row is cut into its canonical blocks, so the work is
     linear in the history; both aggregates are partial, so an object with a
     huge history is combined map-side before any shuffle."""
-    days = category_candidates(categories).select(
+    candidates = category_candidates(categories)
+    if objects is not None:
+        candidates = candidates.join(objects, OBJECT_KEY, "left_semi")
+    days = candidates.select(
         *OBJECT_KEY,
         "moment",
         "attr_id",
@@ -138,7 +143,7 @@ def block_leaders(categories: DataFrame) -> DataFrame:
     )
 
 
-def resolve_categories(probes: DataFrame, categories: DataFrame) -> DataFrame:
+def resolve_categories(probes: DataFrame, categories: DataFrame, only_probed: bool = False) -> DataFrame:
     """Category of each distinct probe (object_type, object_key, group_id, as_of).
 
     Returns the probes with ``winners`` (rows at the latest recording moment;
@@ -157,6 +162,12 @@ def resolve_categories(probes: DataFrame, categories: DataFrame) -> DataFrame:
     ancestor blocks.  The probe side is an equi-join on (object, level,
     node), never a comparison of every probe with every history row of its
     object, so an object with a long history costs time linear in its rows.
+
+    With ``only_probed`` the history is first semi-joined to the probed
+    objects, so a lookup for a few parties cuts only their history into
+    blocks (adaptive execution broadcasts a small probe key set).  Leave it
+    off when the probes cover most objects: the semi join would then be one
+    more shuffle of the history that removes little.
     """
     p = (
         probes.select(*PROBE_KEY)
@@ -164,7 +175,8 @@ def resolve_categories(probes: DataFrame, categories: DataFrame) -> DataFrame:
         .distinct()
     )
     lifted = p.select(*PROBE_KEY, F.inline(ancestor_blocks(day_number(F.col("as_of")))))
-    matched = lifted.join(block_leaders(categories), [*OBJECT_KEY, *NODE_KEY])
+    objects = p.select(*OBJECT_KEY).distinct() if only_probed else None
+    matched = lifted.join(block_leaders(categories, objects), [*OBJECT_KEY, *NODE_KEY])
     per_moment = matched.groupBy(*PROBE_KEY, "moment").agg(
         F.sum("n").alias("n"), F.max("attr_id").alias("attr_id")
     )
@@ -198,13 +210,16 @@ def category_as_of(
     key_width: int = OBJECT_KEY_WIDTH,
     out: str = "category",
     with_winners: bool = False,
+    only_probed: bool = False,
 ) -> DataFrame:
     """Add ``out``: the category of object (``object_type``, ``id_col``) in
     ``group_id`` on ``date_col``.  Row count is unchanged; a null id or date
     gives 0.  Type and group are literals or Columns; ``date_col`` is a
     column name or a Column (for example a date literal).  With
     ``with_winners`` the number of rows at the latest recording moment is
-    kept as ``winners`` (null when there was no candidate)."""
+    kept as ``winners`` (null when there was no candidate).  Set
+    ``only_probed`` when ``df`` names few of the objects in the history (see
+    ``resolve_categories``)."""
     date = F.col(date_col) if isinstance(date_col, str) else date_col
     keyed = df.withColumns(
         {
@@ -216,7 +231,7 @@ def category_as_of(
     )
     links = ["__type", "__key", "__group", "__as_of"]
     probes = keyed.select(*[F.col(a).alias(b) for a, b in zip(links, PROBE_KEY)])
-    resolved = resolve_categories(probes, categories).select(
+    resolved = resolve_categories(probes, categories, only_probed).select(
         *[F.col(b).alias(a) for a, b in zip(links, PROBE_KEY)], "winners", F.col("category").alias("__cat")
     )
     joined = keyed.join(resolved, links, "left")

@@ -71,7 +71,8 @@ def keyword_clients_with_category(spark: SparkSession, data_dir: str, as_of: dt.
     """Keyword clients with their group-1 category at the end of the period."""
     categories = read_table(spark, data_dir, "object_categories")
     clients = keyword_clients(spark, data_dir)
-    return lookups.category_as_of(clients, categories, "party_id", F.lit(as_of)).select(
+    # the screened clients are few next to all parties with a history
+    return lookups.category_as_of(clients, categories, "party_id", F.lit(as_of), only_probed=True).select(
         "party_id", "code", "category"
     )
 

@@ -41,3 +41,16 @@ def test_every_order_request_is_accepted_or_refused_once(spark, folder):
     accepted, rejects = orders.ingest_transfer_orders(None, requests)
     decided = accepted.select("seq").unionByName(rejects.select("seq"))
     assert decided.count() == decided.distinct().count() == requests.count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_category_lookup_restricted_to_probed_objects_is_the_same(spark, folder):
+    data = table_folder(folder)
+    payments = read_table(spark, data, "payments").select("payment_id", "receiver_id", "value_date")
+    categories = read_table(spark, data, "object_categories")
+    full, narrow = (
+        sorted(tuple(r) for r in lookups.category_as_of(payments, categories, "receiver_id", "value_date",
+                                                         only_probed=flag).collect())
+        for flag in (False, True)
+    )
+    assert full == narrow
