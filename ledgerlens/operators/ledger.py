@@ -141,9 +141,12 @@ def balance_change_between(
     return _attach(accounts, sums, ["change"])
 
 
-def restated_balances(accounts: DataFrame, postings: DataFrame, as_of: dt.date, cutoff: dt.datetime) -> DataFrame:
-    """Balances on ``as_of`` as reported at ``cutoff`` (postings recorded
-    before it) and as restated with every posting; rows where they differ."""
+def reported_and_restated_balances(
+    accounts: DataFrame, postings: DataFrame, as_of: dt.date, cutoff: dt.datetime, restrict: bool = False
+) -> DataFrame:
+    """Add ``reported_balance`` (postings dated on or before ``as_of`` and
+    recorded before ``cutoff``) and ``restated_balance`` (all postings dated
+    on or before ``as_of``), from one pass over the postings."""
     sums = posting_sums(
         postings,
         {
@@ -151,9 +154,16 @@ def restated_balances(accounts: DataFrame, postings: DataFrame, as_of: dt.date,
             "restated_balance": F.sum("amount"),
         },
         where=F.col("posting_date") <= F.lit(as_of),
+        accounts=accounts if restrict else None,
         extra_cols=("recorded_at",),
     )
-    out = _attach(accounts, sums, ["reported_balance", "restated_balance"])
+    return _attach(accounts, sums, ["reported_balance", "restated_balance"])
+
+
+def restated_balances(accounts: DataFrame, postings: DataFrame, as_of: dt.date, cutoff: dt.datetime) -> DataFrame:
+    """Balances on ``as_of`` as reported at ``cutoff`` (postings recorded
+    before it) and as restated with every posting; rows where they differ."""
+    out = reported_and_restated_balances(accounts, postings, as_of, cutoff)
     return out.where(F.col("reported_balance") != F.col("restated_balance")).withColumn(
         "difference", (F.col("restated_balance") - F.col("reported_balance")).cast(BALANCE)
     )

@@ -162,6 +162,28 @@ def restated_balances(
     )
 
 
+def restated_pnl_report(
+    spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, cutoff: dt.datetime = RESTATEMENT_CUTOFF
+) -> DataFrame:
+    """The P&L report on ``as_of`` as first reported (postings recorded before
+    ``cutoff``) beside the restated one, per symbol, with the change of the
+    total: explains why a published report was revised."""
+    accounts = ledger.pnl_accounts(read_table(spark, data_dir, "accounts"))
+    postings = read_table(spark, data_dir, "postings")
+    both = ledger.reported_and_restated_balances(accounts, postings, as_of, cutoff, restrict=True)
+
+    def report(column: str, prefix: str) -> DataFrame:
+        totals = ledger.pnl_symbol_totals(both.withColumn("balance", F.col(column)))
+        return ledger.pnl_report(totals).select(
+            "symbol", *[F.col(c).alias(f"{prefix}_{c}") for c in ("local_amount", "foreign_amount", "total_amount")]
+        )
+
+    joined = report("reported_balance", "reported").join(report("restated_balance", "restated"), "symbol")
+    return joined.withColumn(
+        "total_change", (F.col("restated_total_amount") - F.col("reported_total_amount")).cast("decimal(28,7)")
+    )
+
+
 def daily_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in, money out and posting count per account, chapter and day."""
     return ledger.daily_account_turnover(read_table(spark, data_dir, "postings"))
@@ -314,6 +336,19 @@ FROM r
 
 PNL_REPORT_SQL = _pnl_report(_PNL_AMOUNTS)
 
+RESTATED_PNL_REPORT_SQL = f"""
+WITH reported AS ({_pnl_report(_pnl_amounts(
+    "posting_date <= DATE '2021-12-31' AND recorded_at < TIMESTAMP '2022-01-10 00:00:00'"))}),
+restated AS ({PNL_REPORT_SQL})
+SELECT symbol,
+       reported.local_amount AS reported_local_amount, reported.foreign_amount AS reported_foreign_amount,
+       reported.total_amount AS reported_total_amount,
+       restated.local_amount AS restated_local_amount, restated.foreign_amount AS restated_foreign_amount,
+       restated.total_amount AS restated_total_amount,
+       CAST(restated.total_amount - reported.total_amount AS DECIMAL(28,7)) AS total_change
+FROM reported JOIN restated USING (symbol)
+"""
+
 PNL_REPORT_BETWEEN_SQL = _pnl_report(
     _pnl_amounts("posting_date > DATE '2020-12-31' AND posting_date <= DATE '2021-12-31'")
 )

@@ -30,6 +30,7 @@ def test_job_matches_sql(spark, folder, mod, name, attr):
 # must not move with the session time zone.
 WALL_CLOCK_JOBS = [
     (ledger_jobs, "restated_balances"),
+    (ledger_jobs, "restated_pnl_report"),
     (ledger_jobs, "late_posting_profile"),
     (note_jobs, "notes_as_of"),
     (note_jobs, "note_command_conflicts"),
