@@ -54,3 +54,21 @@ def test_category_lookup_restricted_to_probed_objects_is_the_same(spark, folder)
         for flag in (False, True)
     )
     assert full == narrow
+
+
+def test_wall_clock_literal_is_zone_free(spark):
+    import datetime as dt
+
+    from ledgerlens.functions.times import wall_clock, wall_clock_micros
+
+    moment = dt.datetime(2021, 3, 14, 2, 30, 0, 5)  # a time some zones skip
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.range(1).select(wall_clock(moment).alias("t")).select("t", wall_clock_micros("t").alias("us")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.t == moment
+    assert row.us == (moment - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    with pytest.raises(ValueError):
+        wall_clock(moment.replace(tzinfo=dt.timezone.utc))
