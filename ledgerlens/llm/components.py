@@ -1,0 +1,40 @@
+"""Connected components of an edge table, by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.session import new_run_dir
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``edges`` (a, b) but the roots; a root is its component's smallest node.
+
+    Each step links nodes to the smallest neighbour, so the number of steps
+    grows with the logarithm of the graph.  Minima are aggregated before they
+    are shuffled and joined back, so a node with very many neighbours is no
+    single group.  Every step is stored in the shared folder, which cuts the
+    lineage.  Null nodes and self-links are ignored.
+    """
+    spark, folder = edges.sparkSession, new_run_dir(edges.sparkSession, "components")
+
+    def stored(frame: DataFrame, step: int) -> tuple[DataFrame, tuple]:
+        frame.write.parquet(path := f"{folder}/{step}")
+        saved = spark.read.schema("a long, b long").parquet(path)
+        return saved, tuple(saved.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    smaller_last = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    now, state = stored(smaller_last.where("a <> b").distinct(), 0)
+    for step in range(1, 100):
+        both = now.unionAll(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.unionAll(least.where("m < a").select("a", F.col("m").alias("b"))).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        now, after = stored(small.unionAll(least.select("a", F.col("m").alias("b"))).distinct(), step)
+        if after == state:
+            break
+        state = after
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
