@@ -30,12 +30,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.words import slices
+from ledgerlens.llm.words import mix, slices, text_bytes, word_table
 
 MAGIC = b"FRV1"
 HEADER = struct.Struct("<4sIQIQ")
 _LENGTHS = np.array([[(c >> (2 * i) & 3) + 1 for i in range(4)] for c in range(256)], np.uint8)
-CACHED_WORDS, CACHED_LENGTH = 600_000, 64
+CACHED_WORDS = 3_000_000
 FILE_BYTES = 64 << 20
 
 
@@ -80,35 +80,69 @@ def read_blocks(file) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
 class WordwiseTokenizer:
     """A byte-level BPE tokenizer that remembers the ids of words it has met.
 
-    Byte-level pre-tokenization always starts a new token at a single space
-    between two words, so a text without runs of spaces can be encoded word by
+    Byte-level pre-tokenization always starts a new token at a single blank
+    between two words, so a text without runs of blanks can be encoded word by
     word with the same ids.  Other texts go to the tokenizer whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        split = [None if "  " in t else _words(t) for t in texts]
-        new = list(set().union(*(s for s in split if s)) - self.known.keys())
-        fresh = dict(zip(new, self._encode(new), strict=True))
-        self.known |= {w: ids for w, ids in fresh.items() if len(w) <= CACHED_LENGTH}
-        long = {w: ids for w, ids in fresh.items() if len(w) > CACHED_LENGTH}
-        find = (lambda w: long.get(w) or self.known[w]) if long else self.known.__getitem__
-        return [self._encode([t])[0] if s is None else b"".join(map(find, s)) for t, s in zip(texts, split, strict=True)]
-
-
-def _words(text: str) -> list[str]:
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one character per byte
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Known words by hash, in order, and where their ids stand.
+        self.hashes, self.begins, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        begins = len(self.ids) + np.cumsum(counts) - counts
+        self.ids = np.concatenate([self.ids, ids])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.begins, self.counts = (np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.begins, begins), (self.counts, counts)))
+
+    def _learn_inner(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode words that follow a blank as one text, and cut the ids where each word's bytes end."""
+        ids = np.array(self._encode([" " + b" ".join(words).decode()])[0], "<u4")
+        last = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(w) + 1 for w in words]))
+        self._learn(hashes, np.diff(last, prepend=-1), ids)
+
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.hashes, hashes)
+        return self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each text, given in UTF-8."""
+        if len(self.hashes) > CACHED_WORDS:
+            self._forget()
+        plain = [b"  " not in t and not t.startswith(b" ") and not t.endswith(b" ") for t in texts]
+        table = word_table([t if p else b"" for t, p in zip(texts, plain, strict=True)], blank_only=True)
+        opening = table.first[:-1][np.diff(table.first) > 0]
+        table.hashes[opening] = mix(table.hashes[opening])  # a text's first word has no blank before it, hence other ids
+
+        unique, where, back = np.unique(table.hashes, return_index=True, return_inverse=True)
+        new = ~self._known(unique)
+        first = np.isin(where, opening)
+        if (alone := np.flatnonzero(new & first)).size:
+            ids = self._encode([table.words(i, i + 1)[0].decode() for i in where[alone].tolist()])
+            self._learn(unique[alone], np.array([len(x) for x in ids]), np.array([i for x in ids for i in x], "<u4"))
+        inner = np.flatnonzero(new & ~first)
+        for i in range(0, len(inner), 5_000):
+            part = inner[i : i + 5_000]
+            self._learn_inner(unique[part], [table.data[table.starts[k] : table.ends[k]] for k in where[part].tolist()])
+
+        at = np.searchsorted(self.hashes, unique)[back]
+        counts = self.counts[at]
+        ends = np.cumsum(counts)
+        ids = self.ids[np.repeat(self.begins[at] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
+        cuts = np.append(0, ends)[table.first].tolist()
+        return [ids[a:b] if p else np.array(self._encode([t.decode()])[0], "<u4") for t, p, a, b in zip(texts, plain, cuts[:-1], cuts[1:], strict=True)]
 
 
 @lru_cache(1)
@@ -139,14 +173,14 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         store, root = fs.FileSystem.from_uri(folder)
         own = f"{root}/.{uuid.uuid4().hex}"
         tokenizer = _tokenizer(definition)
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in slices(batches):
+        end = np.array([end_id], "<u4")
+        for batch in slices(batches, 4 << 20):
             if out is None:
                 store.create_dir(root)
                 out = store.open_output_stream(own)
-            encoded = [ids + end for ids in tokenizer.encode(batch.column("text").to_pylist())]
-            counts = np.array([len(ids) // 4 for ids in encoded])
-            out.write(encode_block(batch.column("doc_id").to_numpy(), counts, np.frombuffer(b"".join(encoded), "<u4")))
+            encoded = tokenizer.encode(text_bytes(batch))
+            counts = np.array([len(ids) + 1 for ids in encoded])
+            out.write(encode_block(batch.column("doc_id").to_numpy(), counts, np.concatenate([x for ids in encoded for x in (ids, end)])))
             total += int(counts.sum())
         if out is not None:
             out.close()

@@ -55,14 +55,17 @@ class WordTable:
         return [self.data[a:b] for a, b in zip(self.starts[start:end].tolist(), self.ends[start:end].tolist(), strict=True)]
 
 
-def word_table(texts: list[bytes | None], lower: bool = False) -> WordTable:
-    """Tabulate the words of ``texts``; a null text has none.  ``lower`` maps A-Z to a-z first."""
+def word_table(texts: list[bytes | None], lower: bool = False, blank_only: bool = False) -> WordTable:
+    """Tabulate the words of ``texts``; a null text has none.
+
+    ``lower`` maps A-Z to a-z first; with ``blank_only`` nothing but a blank ends a word.
+    """
     data = b" " + b" ".join(t or b"" for t in texts) + b" " * 9
     raw = np.frombuffer(data, np.uint8)
     if lower:
         raw = _LOWER[raw]
         data = raw.tobytes()
-    space = _IS_SPACE[raw]
+    space = raw == 32 if blank_only else _IS_SPACE[raw]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     sizes = ends - starts
