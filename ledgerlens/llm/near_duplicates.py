@@ -36,7 +36,8 @@ from ledgerlens.session import new_run_dir
 
 COORDINATES, TREES, DEPTH, SECOND_CHILD = 128, 12, 3, 0.25
 #: Sketch similarities: from CANDIDATE two items are linked for confirmation, from COVERED one stands for the other.
-CANDIDATE, COVERED = 0.45, 0.95
+#: Jaccard distances add up along a path at most, so what is within 0.2 of a covered item is within 0.5 of its leader.
+CANDIDATE, COVERED = 0.45, 0.7
 BLOCK = 1_000  # items of a cluster that are compared in one task
 _RANDOM = np.random.default_rng(20240229).integers(1, 2**63, (2, COORDINATES), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -185,37 +186,30 @@ def candidate_links(found: DataFrame) -> DataFrame:
     return met.unionAll(found.where(F.col("kind") == _LINK).select(F.col("x").alias("a"), F.col("y").alias("b")))
 
 
-def _similar(a: np.ndarray, b: np.ndarray, threshold: int) -> bool:
-    """Whether 100 * intersection >= threshold * union, for two sorted sets."""
-    if 100 * min(len(a), len(b)) < threshold * max(len(a), len(b)):
-        return False
-    at = np.searchsorted(b, a)
-    both = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-    return 100 * both >= threshold * (len(a) + len(b) - both)
-
-
 def _confirm(threshold: int):
     """Links between the queries and the targets of one block, as far as they connect something new."""
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.combine_chunks()
+        is_query = rows["query"].to_numpy()
         values, ends = (x.to_numpy() for x in (rows["shingles"].chunk(0).values, rows["shingles"].chunk(0).offsets))
-        items = list(zip(rows["item"].to_pylist(), rows["query"].to_pylist(), rows["lone"].to_pylist(), ends[:-1], ends[1:], strict=True))
-        above: dict[int, int] = {}  # items that the cluster's root reaches are one component, called None
-
-        def top(item: int, lone: bool) -> int | None:
-            while lone and item in above:
-                item = above[item]
-                lone = item is not None
-            return item if lone else None
+        sizes, items, lone = np.diff(ends), rows["item"].to_numpy(), rows["lone"].to_numpy()
+        order = np.argsort(values, kind="stable")
+        order = order[~np.repeat(is_query, sizes)[order]]
+        shingles, holder = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
 
+        # Items that the cluster's root reaches are one component, called -1.
+        component = np.where(lone, items, -1)
         links = []
-        for item, _, _, a, b in (x for x in items if x[1]):
-            for other, _, lone, c, d in (x for x in items if not x[1]):
-                mine, its = top(item, True), top(other, lone)
-                if mine != its and _similar(values[a:b], values[c:d], threshold):
-                    links.append((item, other))
-                    above[its if mine is None else mine] = mine if mine is None else its
+        for i in np.flatnonzero(is_query).tolist():
+            own = values[ends[i] : ends[i + 1]]
+            begin, end = np.searchsorted(shingles, own, "left"), np.searchsorted(shingles, own, "right")
+            hits = np.repeat(begin - np.cumsum(end - begin) + end - begin, end - begin) + np.arange((end - begin).sum())
+            both = np.bincount(holder[hits], minlength=len(sizes))
+            similar = (both > 0) & (100 * both >= threshold * (sizes + sizes[i] - both)) & (component != component[i])
+            reached, at = np.unique(component[similar], return_index=True)
+            links += [(int(items[i]), int(j)) for j in items[similar][at]]
+            component[np.isin(component, reached) | (component == component[i])] = min(component[i], *reached) if len(reached) else component[i]
         return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
     return run
