@@ -1,7 +1,7 @@
 """Benchmark passages in documents, also when paraphrased, by latent semantic retrieval.
 
 Texts are cut into overlapping passages of hashed words weighted by TF-IDF, with
-each word's frequency in the whole corpus as its document frequency.  A
+frequencies counted over the whole corpus.  A
 randomised SVD of benchmark and corpus passages gives a latent space; passages
 whose cosine with a benchmark item is high are candidates.  A candidate is
 confirmed if the longest common subsequence of distinctive words covers enough
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import WordTable, slices, text_bytes, word_table
 
-FEATURES, LATENT, OVERSAMPLING = 1 << 15, 128, 16
+FEATURES, LATENT, OVERSAMPLING = 1 << 14, 128, 16
 STEP = 16  # words; a passage is two steps long
 SAMPLE_DOCUMENTS, SAMPLE_TASKS = 2_000, 4
 ITEMS_PER_BLOCK = 5_000
-#: Words with over this share of all words are common; an item with fewer distinctive ones must be covered almost wholly.
-COMMON_SHARE, LEAST_DISTINCTIVE, ORDINARY_OVERLAP = 0.001, 5, 0.95
+#: Words in over this share of passages are common; an item with fewer distinctive ones must be covered almost wholly.
+COMMON_SHARE, LEAST_DISTINCTIVE, ORDINARY_OVERLAP = 0.01, 5, 0.95
 _PUNCTUATION = bytes(c if chr(c).isalnum() or c >= 128 or c < 33 else 32 for c in range(256))
 
 
@@ -209,7 +209,8 @@ def prepare(docs: DataFrame, items: DataFrame, cosine: float = 0.3, overlap: flo
     if not blocks:
         return
     counts = word_frequencies(docs)
-    idf = np.log((counts.sum() + 1) / (counts + 1)).astype(np.float32) + np.float32(0.01)
+    share = (counts + 1) / (counts.sum() + FEATURES)
+    idf = -np.log(1 - (1 - share) ** (2 * STEP)).astype(np.float32) + np.float32(0.01)  # chance that a passage has the word
     chosen = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     for block in range(blocks):
