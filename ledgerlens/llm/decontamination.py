@@ -169,6 +169,7 @@ class Benchmark:
         cosine = steps @ self.queries.T
         cosine /= np.sqrt(length)[:, None]
         passage, item = np.nonzero(cosine >= self.cosine)
+        listed = [w.tolist() for w in self.words]
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
         for p, i in zip(passage.tolist(), item.tolist(), strict=True):
             words, reach, d = self.words[i], self.reach[i], int(doc[p])
@@ -177,7 +178,8 @@ class Benchmark:
             if self.distinctive[i]:
                 around = around[weight[near] >= self.common_idf]
             least = self.overlap if self.distinctive[i] else ORDINARY_OVERLAP
-            if np.isin(words, around).mean() < least:  # no subsequence can be longer
+            present = set(around.tolist())
+            if sum(w in present for w in listed[i]) < least * len(words):  # no subsequence can be longer
                 continue
             whole, answer = covered(words, around), covered(words[-self.answer_words :], around)
             if whole >= least and answer >= self.answer_overlap:
