@@ -38,7 +38,7 @@ def symbol_code_of(acc) -> Column:
 
 def is_account_number(acc, width: int = 20) -> Column:
     """True when the text is exactly ``width`` ASCII digits; false for null."""
-    return F.coalesce(_col(acc).rlike(f"^[0-9]{{{width}}}$"), F.lit(False))
+    return F.coalesce(_col(acc).rlike(f"^[0-9]{{{width}}}\\z"), F.lit(False))
 
 
 def class_in(acc, classes) -> Column:

@@ -46,12 +46,13 @@ def argument_types(call_log: DataFrame, arguments_col: str = "arguments") -> Dat
     ``arguments_col`` holds a JSON array.  The variant parse gives each
     element's kind; because it normalises ``2.00`` to an integer-valued
     decimal, the integer/fraction split is read from the element's token
-    text instead: a number with a fraction or exponent is MONEY."""
+    text instead: a number with a fraction or exponent is MONEY.  Calls whose
+    arguments are no JSON array have no rows here; see ``malformed_calls``."""
     parsed = call_log.select(
         "call_id",
         "module",
         "routine",
-        F.expr(f"cast(parse_json({arguments_col}) as array<variant>)").alias("__v"),
+        F.expr(f"try_variant_get(try_parse_json({arguments_col}), '$', 'array<variant>')").alias("__v"),
         F.from_json(F.col(arguments_col), "array<string>").alias("__t"),
     )
     exploded = parsed.select(
@@ -72,6 +73,11 @@ def argument_types(call_log: DataFrame, arguments_col: str = "arguments") -> Dat
     )
 
 
+def malformed_calls(call_log: DataFrame, arguments_col: str = "arguments") -> DataFrame:
+    """The calls whose arguments are missing or no JSON array."""
+    return call_log.where(F.expr(f"try_variant_get(try_parse_json({arguments_col}), '$', 'array<variant>')").isNull())
+
+
 def argument_type_profile(types: DataFrame) -> DataFrame:
     """How many calls carry each type tag at each argument position."""
     return types.groupBy("position", "type_tag").agg(F.count(F.lit(1)).alias("calls"))

@@ -213,11 +213,11 @@ def route_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every posting into a folder per route; return (posting_id,
     chapter, route) as read back from the folders."""
     path = f"{new_run_dir(spark, 'route_postings')}/postings"
-    write_parquet(ledger.route_postings(read_table(spark, data_dir, "postings")), path, ["route"])
+    write_parquet(ledger.route_postings(read_table(spark, data_dir, "postings")), path, ["route"], rebalance=False)
     return spark.read.parquet(path).select("posting_id", "chapter", "route")
 
 
-def _ingest_postings(spark: SparkSession, data_dir: str) -> str:
+def _ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pass: de-duplicate, check and write clean and quarantined postings
     together, partitioned by outcome and posting month."""
     postings = read_table(spark, data_dir, "postings")
@@ -231,13 +231,13 @@ def _ingest_postings(spark: SparkSession, data_dir: str) -> str:
     )
     path = f"{new_run_dir(spark, 'load_postings')}/postings"
     write_parquet(out, path, ["outcome", "posting_month"])
-    return path
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest postings: the clean ledger table (one row per posting)."""
-    path = _ingest_postings(spark, data_dir)
-    return spark.read.parquet(f"{path}/outcome=clean").select(*read_table(spark, data_dir, "postings").columns)
+    checked = _ingest_postings(spark, data_dir)
+    return checked.where("outcome = 'clean'").select(*read_table(spark, data_dir, "postings").columns)
 
 
 def postings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     path = write_parquet(checked, f"{new_run_dir(spark, 'load_payments')}/payments", ["outcome", "value_month"])
-    return spark.read.parquet(f"{path}/outcome=clean").select(*PAYMENT_COLUMNS)
+    return spark.read.schema(checked.schema).parquet(path).where("outcome = 'clean'").select(*PAYMENT_COLUMNS)
 
 
 def payments_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, rebalance: bool = True) -> str:
     """Write ``df`` as Parquet into the new folder ``path``.
 
-    With ``partition_by`` and adaptive execution on, the rows are first
+    With ``partition_by``, ``rebalance`` and adaptive execution on, the rows are first
     rebalanced on those columns: each output folder's rows are gathered into
     few tasks and a large folder is split into tasks of the advisory
     partition size, so the number of files follows the data instead of
     (tasks x folders).  Without adaptive execution a rebalance would be a
     plain hash repartition that sends each whole folder to one task, so the
-    rows are then written as they are partitioned."""
+    rows are then written as they are partitioned.  Few folders need no rebalance."""
     adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
-    if partition_by and adaptive:
+    if partition_by and rebalance and adaptive:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
