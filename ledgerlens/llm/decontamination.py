@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import WordTable, slices, text_bytes, word_table
 
-FEATURES, LATENT, OVERSAMPLING = 1 << 14, 128, 16
+FEATURES, LATENT, OVERSAMPLING = 1 << 14, 96, 8
 STEP = 16  # words; a passage is two steps long
-SAMPLE_DOCUMENTS, SAMPLE_TASKS = 2_000, 4
+SAMPLE_DOCUMENTS, SAMPLE_TASKS = 2_000, 2
 ITEMS_PER_BLOCK = 5_000
 #: Words in over this share of passages are common; an item with fewer distinctive ones must be covered almost wholly.
 COMMON_SHARE, LEAST_DISTINCTIVE, ORDINARY_OVERLAP = 0.01, 5, 0.95
