@@ -199,7 +199,7 @@ def covered(words: np.ndarray, text: np.ndarray) -> float:
     return (full ^ free).bit_count() / len(words)
 
 
-def prepare(docs: DataFrame, items: DataFrame, cosine: float = 0.3, overlap: float = 0.6, answer_words: int = 5, answer_overlap: float = 0.4) -> Iterator[Benchmark]:
+def prepare(docs: DataFrame, items: DataFrame, cosine: float = 0.2, overlap: float = 0.6, answer_words: int = 5, answer_overlap: float = 0.4) -> Iterator[Benchmark]:
     """Benchmarks of at most ITEMS_PER_BLOCK items each, ready to search for.
 
     Frequencies come from all documents, the latent space from a sample of
