@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from ledgerlens.llm.words import slices
 
 SPACE = "▁"
-CACHED_WORDS, CACHED_LENGTH = 400_000, 64
+CACHED_WORDS, CACHED_LENGTH = 200_000, 64
 _WORDS = re.compile(" *+[^ ]+| +")  # a run of spaces stays with the word after it
 
 

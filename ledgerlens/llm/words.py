@@ -98,7 +98,7 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         length *= 2
 
 
-def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of text (one text at least)."""
     for batch in batches:
         text = batch.column(column)
