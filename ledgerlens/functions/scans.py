@@ -1,4 +1,4 @@
-"""Ordered running counts that do not funnel a hot group into one task.
+"""Ordered scans of a group that do not funnel a hot group into one task.
 
 A plain ``Window.partitionBy(group).orderBy(order)`` sends every row of a group
 to one task; when one group holds a large share of all rows that task becomes
@@ -10,6 +10,8 @@ the job.  ``running_count`` instead cuts the order column into fixed blocks:
 3. inside each (group, block) a window adds the local running count; a block
    holds at most ``block_size`` consecutive order values, so no window
    partition exceeds that size.
+
+``next_flagged`` looks ahead in the same way, with minima instead of counts.
 """
 
 from __future__ import annotations
@@ -48,3 +50,33 @@ def running_count(
         .withColumn(name, F.col(off) + F.sum(flg).over(inside))
         .drop(blk, flg, off)
     )
+
+
+def next_flagged(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    flag: Column,
+    name: str,
+    block_size: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Add ``name``: the lowest ``order_col`` of a flagged row of the same
+    group, at or after this row; null when none follows.
+
+    ``order_col`` must be an integral column.
+    """
+    blk, own, later = "__blk", "__flagged_at", "__later"
+    marked = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size))).withColumn(
+        own, F.when(flag, F.col(order_col))
+    )
+    firsts = marked.groupBy(*group_cols, blk).agg(F.min(own).alias(own))
+    after = Window.partitionBy(*group_cols).orderBy(F.desc(blk)).rowsBetween(Window.unboundedPreceding, -1)
+    following = firsts.select(*group_cols, blk, F.min(own).over(after).alias(later))
+    inside = Window.partitionBy(*group_cols, blk).orderBy(F.desc(order_col)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        marked.join(following, [*group_cols, blk])
+        .withColumn(name, F.coalesce(F.min(own).over(inside), F.col(later)))
+        .drop(blk, own, later)
+    )

@@ -5,10 +5,9 @@ request closes a pack (both get ``pack_id`` = their own seq); a mode-1
 request joins the next mode-2 request of its session, or stays open
 (``pack_id`` null) when none follows.
 
-Set-wise: count the mode-2 requests up to each request (a blocked running
-count, see functions.scans, so a huge session is spread over many tasks);
-a mode-1 request with k closes before it belongs to the (k+1)-th close of
-its session, found by an equi-join on (session_id, close number).
+Set-wise: each request looks ahead to the next mode-2 request of its session,
+block by block (see functions.scans), so a huge session is spread over many
+tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.keys import DOCUMENT_KEY_WIDTH, padded_key
-from ledgerlens.functions.scans import DEFAULT_BLOCK, running_count
+from ledgerlens.functions.scans import DEFAULT_BLOCK, next_flagged
 from ledgerlens.functions.times import wall_clock_micros
 
 RUN_ALONE, ADD_TO_PACK, ADD_AND_RUN = 0, 1, 2
@@ -26,22 +25,9 @@ RUN_ALONE, ADD_TO_PACK, ADD_AND_RUN = 0, 1, 2
 def assign_packs(requests: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Add ``pack_id`` to every request (all input columns kept)."""
     mode = F.col("pack_mode")
-    counted = running_count(requests, ["session_id"], "seq", mode == ADD_AND_RUN, "__closes", block_size)
-    closes = counted.where(mode == ADD_AND_RUN).select(
-        "session_id", F.col("__closes").alias("__idx"), F.col("seq").alias("__close_seq")
-    )
-    joining = (
-        counted.where(mode == ADD_TO_PACK)
-        .withColumn("__idx", F.col("__closes") + 1)
-        .join(closes, ["session_id", "__idx"], "left")
-        .withColumn("pack_id", F.col("__close_seq"))
-    )
-    closed_now = counted.where(mode.isin(RUN_ALONE, ADD_AND_RUN)).withColumn("pack_id", F.col("seq"))
-    other = counted.where(mode.isNull() | ~mode.isin(RUN_ALONE, ADD_TO_PACK, ADD_AND_RUN)).withColumn(
-        "pack_id", F.lit(None).cast("long")
-    )
-    cols = [*requests.columns, "pack_id"]
-    return joining.select(*cols).unionByName(closed_now.select(*cols)).unionByName(other.select(*cols))
+    ahead = next_flagged(requests, ["session_id"], "seq", mode == ADD_AND_RUN, "__next_close", block_size)
+    pack_id = F.when(mode.isin(RUN_ALONE, ADD_AND_RUN), F.col("seq")).when(mode == ADD_TO_PACK, F.col("__next_close"))
+    return ahead.select(*requests.columns, pack_id.alias("pack_id"))
 
 
 def check_requests(packed: DataFrame, operations: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Streams whose state is a versioned table: packs and transfer orders.
-
-Both jobs need the batch rules over "everything so far" -- open pack
-requests, or order numbers already accepted -- so each micro-batch reads
-that state as a table written by earlier batches, applies the same
-DataFrame operators as the batch job, and appends its outputs tagged with
-its batch id.  A batch re-run after a failure reads only state of lower
-batch ids and writes identical rows again, which readers collapse.
+"""Streams whose outputs are merged by ``seq`` when read: packs and transfer orders.
+
+Requests may arrive late or out of order.  Each micro-batch appends rows tagged
+with its batch id, and readers take the minimum that the rule asks for: the
+lowest passing request of an order number, the nearest closing request of a
+pack.  A minimum does not depend on the order of arrival, and rows that a
+re-run batch writes again change nothing.
 """
 
 from __future__ import annotations
@@ -13,29 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from ledgerlens.operators.orders import ORDER_COLUMNS, ingest_transfer_orders
-from ledgerlens.operators.packs import ADD_TO_PACK, assign_packs
+from ledgerlens.operators.orders import ingest_transfer_orders, order_reason
+from ledgerlens.operators.packs import ADD_TO_PACK, RUN_ALONE, assign_packs
 from ledgerlens.schemas import STEP_REQUESTS, TRANSFER_ORDER_REQUESTS
 from ledgerlens.streaming import trigger_options
 
 BATCH = "batch_id"
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(BATCH, LongType(), True)])
-
+def _append(df: DataFrame, path: str, batch_id: int, part: str) -> None:
+    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH, part).parquet(path)
 
-def _append(df: DataFrame, path: str, batch_id: int) -> None:
-    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
 
-
-def _state_before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (none for the first batch)."""
-    if batch_id == 0:
-        return None
-    return spark.read.schema(_with_batch(schema)).parquet(path).where(F.col(BATCH) < batch_id)
+def _stored(schema: StructType, part: str) -> StructType:
+    return StructType([*schema.fields, StructField(part, BooleanType(), True), StructField(BATCH, LongType(), True)])
 
 
 # ------------------------------------------------------------------ packs
@@ -47,26 +39,25 @@ PACKED = StructType([*STEP_REQUESTS.fields, StructField("pack_id", LongType(), T
 def start_assign_packs(
     requests: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Emit each request with its pack_id once its pack is decided.
+    """Emit each request with its pack_id, and again when a late request changes it.
 
-    Requests must arrive in seq order.  Every batch writes one table version,
-    partitioned by batch id and ``still_open``: decided requests, and the
-    mode-1 requests still waiting for the closing mode-2 request of their
-    session, which the next batch takes up again."""
+    Every batch takes up the requests that still wait for a closing request,
+    and the stored packs that end at or after the lowest new ``seq``: only
+    those can gain or lose rows.  When requests arrive in order there are none
+    of the latter, and file statistics skip the older batches."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pending = batch.select(*STEP_REQUESTS.fieldNames())
-        prev = _state_before(spark, out_path, _with_open(PACKED), batch_id)
-        if prev is not None:
-            waiting = prev.where((F.col(BATCH) == batch_id - 1) & F.col(OPEN))
-            pending = waiting.select(*STEP_REQUESTS.fieldNames()).distinct().unionByName(pending)
-        packed = assign_packs(pending).withColumn(
-            OPEN, (F.col("pack_mode") == ADD_TO_PACK) & F.col("pack_id").isNull()
-        )
-        packed.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-            BATCH, OPEN
-        ).parquet(out_path)
+        names = STEP_REQUESTS.fieldNames()
+        pending = batch.select(*names)
+        lowest = pending.agg(F.min("seq")).first()[0]
+        if batch_id > 0:
+            table = spark.read.schema(_stored(PACKED, OPEN)).parquet(out_path).where(F.col(BATCH) < batch_id)
+            waiting = F.col(OPEN) & (F.col(BATCH) == batch_id - 1)
+            reached = ~F.col(OPEN) & (F.col("pack_id") >= F.lit(lowest)) & (F.col("pack_mode") != RUN_ALONE)
+            pending = table.where(waiting).unionByName(table.where(reached)).select(*names).unionByName(pending).distinct()
+        still_open = (F.col("pack_mode") == ADD_TO_PACK) & F.col("pack_id").isNull()
+        _append(assign_packs(pending).withColumn(OPEN, F.coalesce(still_open, F.lit(False))), out_path, batch_id, OPEN)
 
     return (
         requests.writeStream.foreachBatch(step)
@@ -76,43 +67,33 @@ def start_assign_packs(
     )
 
 
-def _with_open(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(OPEN, BooleanType(), True)])
-
-
 def streamed_packs(spark: SparkSession, out_path: str) -> DataFrame:
-    """Every request seen so far with its pack_id (null while open)."""
-    table = spark.read.schema(_with_batch(_with_open(PACKED))).parquet(out_path)
+    """Every request seen so far with its pack_id (null while open).
+
+    A late closing request can only bring a pack's end nearer, so the lowest
+    pack_id written for a request is the current one."""
+    table = spark.read.schema(_stored(PACKED, OPEN)).parquet(out_path)
     last = table.agg(F.max(BATCH)).scalar()
-    decided = table.where(~F.col(OPEN))
-    waiting = table.where(F.col(OPEN) & (F.col(BATCH) == last))
-    return decided.unionByName(waiting).drop(BATCH, OPEN).dropDuplicates(["seq"])
+    current = table.where(~F.col(OPEN)).unionByName(table.where(F.col(OPEN) & (F.col(BATCH) == last)))
+    return current.groupBy(*STEP_REQUESTS.fieldNames()).agg(F.min("pack_id").alias("pack_id"))
 
 
 # ------------------------------------------------------------------ orders
 
-DECISION_SCHEMA = StructType([*TRANSFER_ORDER_REQUESTS.fields, StructField("reason", StringType(), True)])
+REFUSED = "refused"
 
 
 def start_transfer_orders(
     requests: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Validate each batch against the orders accepted by earlier batches.
+    """Check each request's fields and append it, refused ones in a folder of their own.
 
-    Each batch appends one decision per request: the order columns (scale
-    defaulted) and ``reason``, null for an accepted order.  Requests must
-    arrive in seq order across batches; within a batch the lowest seq of a
-    number wins."""
+    No batch reads what earlier ones wrote: which of several passing requests
+    keeps an order number is settled by ``seq`` when the orders are read."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = _state_before(spark, out_path, DECISION_SCHEMA, batch_id)
-        stored = None if prev is None else prev.where(F.col("reason").isNull())
-        accepted, rejects = ingest_transfer_orders(stored, batch)
-        decisions = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(
-            rejects.join(batch, ["seq", "order_number"]).select(*TRANSFER_ORDER_REQUESTS.fieldNames(), "reason")
-        )
-        _append(decisions, out_path, batch_id)
+        checked = batch.select(*TRANSFER_ORDER_REQUESTS.fieldNames(), order_reason().isNotNull().alias(REFUSED))
+        _append(checked, out_path, batch_id, REFUSED)
 
     return (
         requests.writeStream.foreachBatch(step)
@@ -122,13 +103,17 @@ def start_transfer_orders(
     )
 
 
-def _decisions(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(_with_batch(DECISION_SCHEMA)).parquet(out_path).drop(BATCH).dropDuplicates(["seq"])
+def _order_requests(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(_stored(TRANSFER_ORDER_REQUESTS, REFUSED)).parquet(out_path)
 
 
 def streamed_orders(spark: SparkSession, out_path: str) -> DataFrame:
-    return _decisions(spark, out_path).where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
+    """Orders accepted so far: the lowest passing ``seq`` of each order number."""
+    passed = _order_requests(spark, out_path).where(~F.col(REFUSED)).drop(BATCH, REFUSED)
+    return ingest_transfer_orders(None, passed.dropDuplicates(["seq"]))[0]
 
 
 def streamed_order_rejects(spark: SparkSession, out_path: str) -> DataFrame:
-    return _decisions(spark, out_path).where(F.col("reason").isNotNull()).select("seq", "order_number", "reason")
+    """Requests refused so far, for their fields or as duplicates of a lower ``seq``."""
+    seen = _order_requests(spark, out_path).drop(BATCH, REFUSED)
+    return ingest_transfer_orders(None, seen.dropDuplicates(["seq"]))[1]

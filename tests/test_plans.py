@@ -94,3 +94,8 @@ def test_partitioned_writes_rebalance_only_under_adaptive_execution(spark, scrat
             assert spark.read.parquet(path).count() == 100
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_packs_read_the_requests_twice_at_most(spark):
+    text = plan_text(pack_jobs.assign_packs(spark, table_folder("sf0.001")))
+    assert text.split("\n\n")[0].count("Scan parquet") <= 2

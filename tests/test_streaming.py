@@ -12,6 +12,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
@@ -146,11 +147,12 @@ def test_stream_late_lower_seq_cannot_revive(spark, scratch_dir):
     assert notes_with_changes(base, read_changes(spark, f"{scratch_dir}/changes")).count() == 0
 
 
-def test_stream_packs_equal_batch(spark, scratch_dir):
+@pytest.mark.parametrize("order", ["seq", None], ids=["in_order", "as_stored"])
+def test_stream_packs_equal_batch(spark, scratch_dir, order):
     landing = f"{scratch_dir}/in"
     os.makedirs(landing)
     _two_runs(
-        spark, landing, "step_requests", _source("step_requests", "seq"),
+        spark, landing, "step_requests", _source("step_requests", order),
         lambda s: [start_assign_packs(s, f"{scratch_dir}/out", f"{scratch_dir}/ck")],
     )
     got = streamed_packs(spark, f"{scratch_dir}/out").select("seq", "session_id", "pack_id")
@@ -158,11 +160,12 @@ def test_stream_packs_equal_batch(spark, scratch_dir):
     assert rows_of(got) == rows_of(want)
 
 
-def test_stream_orders_equal_batch(spark, scratch_dir):
+@pytest.mark.parametrize("order", ["seq", None], ids=["in_order", "as_stored"])
+def test_stream_orders_equal_batch(spark, scratch_dir, order):
     landing = f"{scratch_dir}/in"
     os.makedirs(landing)
     _two_runs(
-        spark, landing, "transfer_order_requests", _source("transfer_order_requests", "seq"),
+        spark, landing, "transfer_order_requests", _source("transfer_order_requests", order),
         lambda s: [start_transfer_orders(s, f"{scratch_dir}/decisions", f"{scratch_dir}/ck")],
     )
     want_orders, want_rejects = orders.ingest_transfer_orders(None, read_table(spark, FOLDER, "transfer_order_requests"))
