@@ -76,12 +76,12 @@ def _sums(groups: DataFrame, bits: int) -> Ranges:
     """Sizes per range of keys that agree in their first ``bits`` bits."""
     rows = (
         groups.groupBy(F.shiftright("key", KEY_BITS - bits).alias("part"))
-        .agg(F.sum("bytes").alias("size"), (F.min("key") == F.max("key")).alias("single"))
+        .agg(F.sum("bytes").alias("size"), (F.min("key") == F.max("key")).alias("single"), F.min("key").alias("low"))
         .collect()
     )
     rows.sort()
     column = lambda i, kind: np.array([r[i] for r in rows], kind)
-    return Ranges(column(0, np.int64) << (KEY_BITS - bits), column(1, np.int64), column(2, bool))
+    return Ranges(column(3, np.int64), column(1, np.int64), column(2, bool))
 
 
 def minimax_bounds(groups: DataFrame, shards: int) -> list[int]:
