@@ -48,7 +48,10 @@ def test_every_row_has_a_slot_and_copies_stay_together(spark):
         size[r.shard] += r.size
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and set(slots) <= set(range(16))
     assert all(len(s) == 1 for s in where.values())
-    assert len(size) == 16 and max(size.values()) < 1.2 * sum(size.values()) / 16
+    texts_in = Counter(next(iter(s)) for s in where.values())
+    shared = [size[s] for s in range(16) if texts_in[s] > 1]
+    assert all(16 * size[s] > sum(size.values()) for s in range(16) if texts_in[s] == 1)  # only a group above an even share is alone
+    assert len(size) == 16 and max(shared) < 1.05 * sum(shared) / len(shared)
 
 
 def test_empty_table(spark):
