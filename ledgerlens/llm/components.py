@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlens.session import new_run_dir
@@ -19,22 +19,27 @@ def components(edges: DataFrame) -> DataFrame:
     """
     spark, folder = edges.sparkSession, new_run_dir(edges.sparkSession, "components")
 
-    def stored(frame: DataFrame, step: int) -> tuple[DataFrame, tuple]:
-        frame.write.parquet(path := f"{folder}/{step}")
-        saved = spark.read.schema("a long, b long").parquet(path)
-        return saved, tuple(saved.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def stored(frame: DataFrame, step: int) -> tuple[DataFrame, dict]:
+        state = Observation()
+        digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        frame.observe(state, F.count("*").alias("links"), digest.alias("digest")).write.parquet(path := f"{folder}/{step}")
+        return spark.read.schema("a long, b long").parquet(path).where("a is not null and b is not null"), state.get
 
     smaller_last = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     now, state = stored(smaller_last.where("a <> b").distinct(), 0)
     for step in range(1, 100):
-        both = now.unionAll(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.unionAll(least.where("m < a").select("a", F.col("m").alias("b"))).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        now, after = stored(small.unionAll(least.select("a", F.col("m").alias("b"))).distinct(), step)
+        both = now.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        # Larger neighbours go to the smallest one; a node's link to its smallest neighbour stays.
+        large = _with_least(both).where("b > a or b = m").select(F.greatest("a", "b").alias("a"), F.least("a", "m").alias("b"))
+        # Smaller neighbours go to the smallest one, and so does the node itself.
+        small = _with_least(large).select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
+        now, after = stored(small.distinct(), step)
         if after == state:
             break
         state = after
     return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """``a, b, m``: every link with the smallest neighbour of ``a``."""
+    return links.join(links.groupBy("a").agg(F.min("b").alias("m")), "a")
