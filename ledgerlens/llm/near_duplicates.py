@@ -93,15 +93,35 @@ def _sketches(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
+def spanning_links(links: np.ndarray) -> np.ndarray:
+    """The links that connect something new; the others add nothing to the components."""
+    parent: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := parent.setdefault(x, x)) != x:
+            parent[x] = x = parent[up]
+        return x
+
+    kept = np.zeros(len(links), bool)
+    for i, (a, b) in enumerate(links.tolist()):
+        a, b = top(a), top(b)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+            kept[i] = True
+    return links[kept]
+
+
 def link_in_nodes(node: np.ndarray, item: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Candidate links inside each node, and the rows that stand for the others.
 
     Rows must be ordered by node.  Of any two linked items, one is compared
-    with the leader that stands for the other.
+    with the leader that stands for the other.  Only links that connect
+    something new are returned, so there are fewer of them than rows.
     """
     begins = np.flatnonzero(np.append(True, node[1:] != node[:-1])) if len(node) else np.zeros(0, np.int64)
     ends = np.append(begins[1:], len(node))
     leads = np.ones(len(node), bool)
+    component = np.arange(len(node))
     links = []
     for begin, end in zip(begins[ends - begins > 1].tolist(), ends[ends - begins > 1].tolist(), strict=True):
         left = np.arange(begin, end)
@@ -110,13 +130,17 @@ def link_in_nodes(node: np.ndarray, item: np.ndarray, sketch: np.ndarray) -> tup
             differ = np.bitwise_count(sketch[left] ^ sketch[lead]).sum(axis=1, dtype=np.int64)
             similarity = 1 - 2 * differ / COORDINATES
             near = left[similarity >= CANDIDATE]
-            if len(near):
-                links.append(np.column_stack([item[near], np.full(len(near), item[lead])]))
+            reached, at = np.unique(component[near], return_index=True)
+            new = reached != component[lead]
+            if new.any():
+                links.append(np.column_stack([item[near[at[new]]], np.full(new.sum(), item[lead])]))
+                inside = component[begin:end]
+                inside[np.isin(inside, reached[new])] = component[lead]
             covered = similarity >= COVERED
             leads[left[covered]] = False
             left = left[~covered]
     links = np.concatenate(links) if links else np.zeros((0, 2), np.int64)
-    return links[links[:, 0] != links[:, 1]], leads
+    return spanning_links(links), leads
 
 
 #: One table holds all that a pass over the texts finds: documents (id, set id, shingles), nodes (node, set id, sketch), links (two set ids).
@@ -154,7 +178,6 @@ def _map_nodes(size: int):
             sketch = _sketches(tokens)[row]
             links, leads = link_in_nodes(node, ids[filled][row], sketch)
             yield _rows(_NODE, node[leads], ids[filled][row][leads], sketch[leads, 0], sketch[leads, 1])
-            links = np.unique(links, axis=0)
             yield _rows(_LINK, links[:, 0], links[:, 1])
 
     return run
@@ -166,7 +189,6 @@ def _link_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def links_of(rows: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
         links, leads = link_in_nodes(rows[:, 0], rows[:, 1], np.ascontiguousarray(rows[:, 2:]).view(np.uint64))
-        links = np.unique(links, axis=0)
         return pa.RecordBatch.from_arrays([pa.array(links[:, 0], pa.int64()), pa.array(links[:, 1], pa.int64())], ["a", "b"]), leads
 
     for batch in batches:
