@@ -28,3 +28,10 @@ def in_units(amount: Column, unit: int = 1000) -> Column:
 
 def zero(dtype: str = BALANCE) -> Column:
     return F.lit(0).cast(dtype)
+
+
+def plain_text(amount: Column, scale: int) -> Column:
+    """A decimal with ``scale`` digits after the point, never with an exponent.
+
+    A cast to text would print zero as ``0E-7`` where ANSI mode is off."""
+    return F.call_function("format_number", amount, F.lit("0." + "0" * scale if scale else "0"))

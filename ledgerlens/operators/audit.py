@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from ledgerlens.functions.money import plain_text
 
 
 def audit_arguments(
@@ -17,7 +20,13 @@ def audit_arguments(
     """call_id, MODULE, ROUTINE, position (from 0), value (argument as text,
     null kept).  Names are upper-cased; numbers print in plain decimal with
     their declared scale, dates as yyyy-MM-dd."""
-    args = F.array(*[F.col(c).cast("string") for c in arg_cols])
+    kinds = {c: calls.schema[c].dataType for c in arg_cols}
+    args = F.array(
+        *[
+            plain_text(F.col(c), kind.scale) if isinstance(kind, DecimalType) else F.col(c).cast("string")
+            for c, kind in kinds.items()
+        ]
+    )
     return calls.select(
         F.col(id_col).cast("long").alias("call_id"),
         F.upper(F.lit(module)).alias("module"),

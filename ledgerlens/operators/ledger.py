@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.accounts import account_class, currency_of, symbol_code_of
-from ledgerlens.functions.money import BALANCE, REPORT, in_units, zero
+from ledgerlens.functions.money import BALANCE, REPORT, in_units, plain_text, zero
 from ledgerlens.functions.times import wall_clock
 
 # Balance accounts of the P&L report: income accounts get symbol prefix "1",
@@ -253,7 +253,27 @@ def report_lines(report: DataFrame) -> DataFrame:
     """The report as the text fields written to the file, in symbol order."""
     return report.select(
         F.col("symbol").cast("string").alias("symbol"),
-        *[F.col(c).cast("string").alias(c) for c in ("local_amount", "foreign_amount", "total_amount")],
+        *[
+            plain_text(F.col(c), report.schema[c].dataType.scale).alias(c)
+            for c in ("local_amount", "foreign_amount", "total_amount")
+        ],
+    )
+
+
+def daily_position(postings: DataFrame, account_no: str, chapter: int = BALANCE_SHEET_CHAPTER) -> DataFrame:
+    """End-of-day ``balance`` of one account for every ``business_day``.
+
+    Business days are the posting dates of the whole ledger, so days on which
+    the account did not move are reported too.  The account's postings are
+    summed per day first; the running total then reads one row per calendar
+    day, however large the ledger is."""
+    own = postings.where((F.col("account_no") == account_no) & (F.col("chapter") == chapter))
+    moves = unique_postings(own, "posting_date", "amount").groupBy("posting_date").agg(F.sum("amount").alias("net"))
+    days = postings.where(F.col("posting_date").isNotNull()).select("posting_date").distinct()
+    so_far = Window.orderBy("posting_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(moves, "posting_date", "left").select(
+        F.col("posting_date").alias("business_day"),
+        F.coalesce(F.sum("net").over(so_far).cast(BALANCE), zero()).alias("balance"),
     )
 
 

@@ -57,10 +57,13 @@ def category_candidates(categories: DataFrame) -> DataFrame:
 OBJECT_KEY = ["object_type", "object_key", "group_id"]
 
 # Dates are numbered in days from 0001-01-01; 2**22 days reach past
-# 9999-12-31, so a binary tree of 23 levels (0..22) covers every date.
+# 9999-12-31.  A block of the tree has 16 children, and a level is named by the
+# bits that a day number loses there, so 6 levels cover every date.
 DAY_ZERO = dt.date(1, 1, 1)
 UNIX_DAY_ZERO = (dt.date(1970, 1, 1) - DAY_ZERO).days
-TREE_LEVELS = 23
+LAST_DAY = 2**22 - 1
+LEVEL_BITS = 4
+TREE_LEVELS = tuple(range(0, 24, LEVEL_BITS))
 NODE_KEY = ["level", "node"]
 
 
@@ -76,37 +79,40 @@ def covering_blocks(df: DataFrame, first_day: str, last_day: str) -> DataFrame:
 
     The blocks are disjoint and their union is the range, so a day inside
     the range lies in exactly one of them.  A block is canonical when it
-    lies inside the range and its parent does not; the blocks inside the
-    range at one level are consecutive, and only the first and the last of
-    them can have a parent outside, so there are at most two per level.
-    An empty range (first > last) gives none."""
-    lo = "shiftright({a} + shiftleft(1L, {l}) - 1, {l})"
-    hi = "shiftright({b} + 1, {l}) - 1"
+    lies inside the range and its parent does not.  The blocks inside the
+    range at one level are consecutive, and those whose parent is inside too
+    lie in their middle, so a run at either end remains: at most 15 blocks
+    each.  An empty range (first > last) gives none."""
+    first_inside = "shiftright({a} + shiftleft(1L, {l}) - 1, {l})"
+    last_inside = "shiftright({b} + 1, {l}) - 1"
 
     def bound(template: str, level: str) -> Column:
         return F.expr(template.format(a=first_day, b=last_day, l=level))
 
-    levels = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TREE_LEVELS - 1))))
-    ranged = levels.withColumns(
+    def run(first: Column, last: Column) -> Column:
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+    ranged = df.withColumn("level", F.explode(F.array(*map(F.lit, TREE_LEVELS)))).withColumns(
         {
-            "__lo": bound(lo, "level"),
-            "__hi": bound(hi, "level"),
-            "__parent_lo": bound(lo, "level + 1"),
-            "__parent_hi": bound(hi, "level + 1"),
+            "__lo": bound(first_inside, "level"),
+            "__hi": bound(last_inside, "level"),
+            "__covered_from": F.shiftleft(bound(first_inside, f"(level + {LEVEL_BITS})"), LEVEL_BITS),
+            "__covered_to": F.shiftleft(bound(last_inside, f"(level + {LEVEL_BITS})") + 1, LEVEL_BITS) - 1,
         }
-    ).where(F.col("__lo") <= F.col("__hi"))
-    parent = F.shiftright("node", 1)
+    )
+    lo, hi, covered_from, covered_to = (F.col(c) for c in ("__lo", "__hi", "__covered_from", "__covered_to"))
+    ends = F.concat(run(lo, covered_from - 1), run(covered_to + 1, hi))
     return (
-        ranged.withColumn("node", F.explode(F.array_distinct(F.array("__lo", "__hi"))))
-        .where((parent < F.col("__parent_lo")) | (parent > F.col("__parent_hi")))
-        .drop("__lo", "__hi", "__parent_lo", "__parent_hi")
+        ranged.where(lo <= hi)
+        .withColumn("node", F.explode(F.when(covered_from <= covered_to, ends).otherwise(run(lo, hi))))
+        .drop("__lo", "__hi", "__covered_from", "__covered_to")
     )
 
 
 def ancestor_blocks(day: Column) -> Column:
-    """The ``TREE_LEVELS`` blocks holding ``day``, one per level."""
+    """The blocks holding ``day``, one per level."""
     return F.array(
-        *[F.struct(F.lit(level).alias("level"), F.shiftright(day, level).alias("node")) for level in range(TREE_LEVELS)]
+        *[F.struct(F.lit(level).alias("level"), F.shiftright(day, level).alias("node")) for level in TREE_LEVELS]
     )
 
 
@@ -130,7 +136,8 @@ def block_leaders(categories: DataFrame, objects: DataFrame | None = None) -> Da
         "moment",
         "attr_id",
         day_number(F.col("valid_from")).alias("__first"),
-        day_number(F.col("valid_to")).alias("__last"),
+        # no day follows the last date, so open rows can end with a whole block
+        F.when(F.col("valid_to") == MAX_DATE, F.lit(LAST_DAY)).otherwise(day_number(F.col("valid_to"))).alias("__last"),
     )
     rows = covering_blocks(days, "__first", "__last")
     per_moment = rows.groupBy(*OBJECT_KEY, *NODE_KEY, "moment").agg(
@@ -158,7 +165,7 @@ def resolve_categories(probes: DataFrame, categories: DataFrame, only_probed: bo
     This is a stabbing query over a segment tree of days, built from
     DataFrame operations: every history row is split into its canonical
     blocks (``block_leaders`` keeps the best moment per block), and a probe
-    date meets exactly one block of each row that covers it among its 23
+    date meets exactly one block of each row that covers it among its 6
     ancestor blocks.  The probe side is an equi-join on (object, level,
     node), never a comparison of every probe with every history row of its
     object, so an object with a long history costs time linear in its rows.

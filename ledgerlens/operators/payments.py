@@ -139,8 +139,10 @@ def screen_payments_multi(
     date_to: dt.date,
     account_classes=CLIENT_ACCOUNT_CLASSES,
     wildcards: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(keyword, payment_id) for every keyword a screened payment matches.
+    """(keyword, payment_id) for every keyword a screened payment matches,
+    with the payment's columns named in ``keep``.
 
     The texts are scanned once: each row carries the list of keywords it
     matches, built from one literal LIKE per keyword, then is exploded."""
@@ -154,11 +156,11 @@ def screen_payments_multi(
         .distinct()
     )
     candidates = payments_in_status(
-        in_period_with_client_account(payments, date_from, date_to, account_classes).select("payment_id"),
+        in_period_with_client_account(payments, date_from, date_to, account_classes).select("payment_id", *keep),
         operations,
         statuses,
     )
-    return hits.join(candidates, "payment_id", "left_semi").select("keyword", "payment_id")
+    return hits.join(candidates, "payment_id", "inner" if keep else "left_semi").select("keyword", "payment_id", *keep)
 
 
 def payment_parties(payments: DataFrame, known_only: bool = False) -> DataFrame:
@@ -194,11 +196,10 @@ def payment_view(payments: DataFrame, predicate: Column | str) -> DataFrame:
     return payments.where(cond)
 
 
-def keyword_hits_by_month(pairs: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per keyword and value month: screened payments and distinct known parties."""
-    dated = pairs.join(
-        payments.select("payment_id", "value_date", "payer_id", "receiver_id"), "payment_id"
-    ).withColumn("month", F.trunc("value_date", "month"))
+def keyword_hits_by_month(hits: DataFrame) -> DataFrame:
+    """Per keyword and value month: screened payments and distinct known parties,
+    of keyword hits with ``value_date``, ``payer_id`` and ``receiver_id``."""
+    dated = hits.withColumn("month", F.trunc("value_date", "month"))
     counts = dated.groupBy("keyword", "month").agg(F.count(F.lit(1)).alias("payments"))
     parties = (
         dated.select("keyword", "month", F.explode(F.array("payer_id", "receiver_id")).alias("party_id"))

@@ -16,6 +16,7 @@ from ledgerlens.sources.tables import read_table
 REPORT_DATE = dt.date(2021, 12, 31)
 PREVIOUS_YEAR_END = dt.date(2020, 12, 31)
 RESTATEMENT_CUTOFF = dt.datetime(2022, 1, 10, 0, 0, 0)
+CORRESPONDENT_ACCOUNT = "30102810700000000101"
 FIRST_MONTH, LAST_MONTH = dt.date(2019, 1, 1), dt.date(2022, 12, 31)
 
 REPORT_COLUMNS = ["symbol", "local_amount", "foreign_amount", "total_amount"]
@@ -172,18 +173,26 @@ def restated_pnl_report(
     postings = read_table(spark, data_dir, "postings")
     both = ledger.reported_and_restated_balances(accounts, postings, as_of, cutoff, restrict=True)
 
-    def report(column: str, prefix: str) -> DataFrame:
-        totals = ledger.pnl_symbol_totals(both.withColumn("balance", F.col(column)))
-        return ledger.pnl_report(totals).select(
-            "symbol", *[F.col(c).alias(f"{prefix}_{c}") for c in ("local_amount", "foreign_amount", "total_amount")]
-        )
-
-    joined = report("reported_balance", "reported").join(report("restated_balance", "restated"), "symbol")
+    versions = ("reported", "restated")
+    balance_of = [F.struct(F.lit(v).alias("version"), F.col(f"{v}_balance").alias("balance")) for v in versions]
+    rows = both.select("symbol", "balance_account", "currency", F.inline(F.array(*balance_of)))
+    report = ledger.pnl_report(ledger.pnl_symbol_totals(rows, by=("version",)), by=("version",))
+    joined = report.groupBy("symbol").agg(
+        *[F.max(F.when(F.col("version") == v, F.col(c))).alias(f"{v}_{c}") for v in versions for c in REPORT_COLUMNS[1:]]
+    )
     return joined.withColumn(
         "total_change", (F.col("restated_total_amount") - F.col("reported_total_amount")).cast("decimal(28,7)")
     )
 
 
+def correspondent_daily_position(
+    spark: SparkSession, data_dir: str, account_no: str = CORRESPONDENT_ACCOUNT
+) -> DataFrame:
+    """End-of-day balance of the bank's own correspondent account for every
+    business day, to watch liquidity."""
+    return ledger.daily_position(read_table(spark, data_dir, "postings"), account_no)
+
+
 def daily_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in, money out and posting count per account, chapter and day."""
     return ledger.daily_account_turnover(read_table(spark, data_dir, "postings"))
@@ -483,6 +492,14 @@ WHERE amount IS NULL OR chapter IS NULL
    OR NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_no = p.account_no AND a.chapter = p.chapter)
 """
 
+CORRESPONDENT_DAILY_POSITION_SQL = f"""
+WITH p AS (SELECT DISTINCT posting_id, posting_date, amount FROM postings
+           WHERE account_no = '{CORRESPONDENT_ACCOUNT}' AND chapter = 1)
+SELECT d.posting_date AS business_day,
+       CAST(coalesce((SELECT sum(amount) FROM p WHERE p.posting_date <= d.posting_date), 0) AS DECIMAL(38,4)) AS balance
+FROM (SELECT DISTINCT posting_date FROM postings) d
+"""
+
 LATE_POSTING_PROFILE_SQL = """
 WITH p AS (SELECT DISTINCT posting_id, posting_date, amount, recorded_at FROM postings),
 q AS (SELECT *, CAST(recorded_at AS DATE) > last_day(posting_date) AS late FROM p)

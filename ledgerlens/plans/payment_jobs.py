@@ -84,18 +84,20 @@ def payment_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.payment_view(payments, predicate)
 
 
-def screen_payments_multi(spark: SparkSession, data_dir: str, keywords: list[str] | None = None) -> DataFrame:
+def screen_payments_multi(
+    spark: SparkSession, data_dir: str, keywords: list[str] | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """(keyword, payment_id) pairs of screening against several keywords at once."""
     payments, operations, statuses, texts = _screening_tables(spark, data_dir)
     return pay.screen_payments_multi(
-        payments, operations, statuses, texts, keywords or KEYWORDS, PERIOD_FROM, PERIOD_TO
+        payments, operations, statuses, texts, keywords or KEYWORDS, PERIOD_FROM, PERIOD_TO, keep=keep
     )
 
 
 def keyword_hits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword and month: screened payments and distinct known parties."""
-    pairs = screen_payments_multi(spark, data_dir)
-    return pay.keyword_hits_by_month(pairs, read_table(spark, data_dir, "payments"))
+    hits = screen_payments_multi(spark, data_dir, keep=("value_date", "payer_id", "receiver_id"))
+    return pay.keyword_hits_by_month(hits)
 
 
 def screened_payments_with_notes(spark: SparkSession, data_dir: str) -> DataFrame:

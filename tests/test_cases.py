@@ -525,7 +525,7 @@ def test_covering_blocks_partition_the_range(spark):
             continue
         assert spans[0][0] == a and spans[-1][1] == b
         assert all(x[1] + 1 == y[0] for x, y in zip(spans, spans[1:]))
-        assert len(spans) <= 2 * lookups.TREE_LEVELS
+        assert len(spans) <= 2 * 15 * len(lookups.TREE_LEVELS)
 
 
 def test_swift_note_single_byte_charset(spark):
@@ -545,3 +545,30 @@ def test_category_type_and_group_as_columns(spark):
     df = spark.createDataFrame([(7, 1, PROBE_DATE), (7, 2, PROBE_DATE), (7, 3, PROBE_DATE)], "party long, g int, d date")
     out = lookups.category_as_of(df, cats, "party", "d", group_id=F.col("g"))
     assert sorted((r.g, r.category) for r in out.collect()) == [(1, 5), (2, 9), (3, 0)]
+
+
+def test_zero_and_small_amounts_print_without_exponent(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        report = spark.sql(
+            "SELECT '1' AS symbol, CAST(0 AS DECIMAL(28,7)) AS local_amount,"
+            " CAST('-0.0000001' AS DECIMAL(28,7)) AS foreign_amount, CAST('123456789012345678901.5' AS DECIMAL(28,7)) AS total_amount"
+        )
+        texts = tuple(ledger.report_lines(report).first())
+        audited = audit.audit_arguments(report.withColumn("id", F.lit(1)), "id", "m", "r", ["local_amount"]).first().value
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert texts == ("1", "0.0000000", "-0.0000001", "123456789012345678901.5000000") and audited == "0.0000000"
+
+
+def test_daily_position_reports_days_without_movement(spark):
+    own, other = "1" * 20, "2" * 20
+    rows = [
+        (1, other, 1, "2021-01-01", "5"), (2, own, 1, "2021-01-02", "10.5"), (2, own, 1, "2021-01-02", "10.5"),
+        (3, own, 2, "2021-01-03", "7"), (4, own, 1, "2021-01-04", None), (5, own, 1, "2021-01-05", "-3"),
+    ]
+    postings = spark.createDataFrame(rows, "posting_id long, account_no string, chapter int, d string, a string").select(
+        "posting_id", "account_no", "chapter", F.to_date("d").alias("posting_date"), F.col("a").cast("decimal(19,4)").alias("amount")
+    )
+    got = ledger.daily_position(postings, own).orderBy("business_day").collect()
+    assert [(r.business_day.day, float(r.balance)) for r in got] == [(1, 0), (2, 10.5), (3, 10.5), (4, 10.5), (5, 7.5)]
