@@ -3,7 +3,8 @@
 Texts are cut into overlapping passages of hashed words weighted by TF-IDF, with
 frequencies counted over the whole corpus.  A
 randomised SVD of benchmark and corpus passages gives a latent space; passages
-whose cosine with a benchmark item is high are candidates.  A candidate is
+whose cosine with a benchmark item is high there are candidates, in texts that
+hold enough of the item's words at all.  A candidate is
 confirmed if the longest common subsequence of distinctive words covers enough
 of the item, and of its last words, where its answer stands.
 """
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from ledgerlens.llm.words import WordTable, slices, text_bytes, word_table
 
 FEATURES, LATENT, OVERSAMPLING = 1 << 14, 96, 8
 STEP = 16  # words; a passage is two steps long
-SAMPLE_DOCUMENTS, SAMPLE_TASKS = 2_000, 2
+TASKS_PER_CORE, ROWS_PER_BLOCK, ROUNDS = 4, 256, 32
 ITEMS_PER_BLOCK = 5_000
 #: Words in over this share of passages are common; an item with fewer distinctive ones must be covered almost wholly.
 COMMON_SHARE, LEAST_DISTINCTIVE, ORDINARY_OVERLAP = 0.01, 5, 0.95
@@ -70,63 +72,138 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
     return total
 
 
-def _rows(table: WordTable, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Passages as sparse rows of unit length: row, feature, weight."""
+def _lengths(table: WordTable, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF norm of every passage."""
     passage, feature = _passages(table)
     keys, tf = np.unique(passage * FEATURES + feature, return_counts=True)
-    row, feature = keys // FEATURES, keys % FEATURES
-    weight = idf[feature] * tf
-    return row, feature, weight / np.sqrt(np.bincount(row, weight**2))[row]
+    return np.sqrt(np.bincount(keys // FEATURES, (idf[keys % FEATURES] * tf) ** 2))
 
 
-def _times(row: np.ndarray, feature: np.ndarray, weight: np.ndarray, dense: np.ndarray) -> np.ndarray:
-    """Sparse rows times a dense matrix."""
-    begins = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-    return np.add.reduceat(dense[feature] * weight[:, None].astype(np.float32), begins)
+def _weighted(dense: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Rows of a features x n matrix times their weight, and a row of zeros."""
+    return np.vstack([dense * idf[:, None], np.zeros((1, dense.shape[1]), np.float32)]).astype(np.float32)
 
 
-def _back(row: np.ndarray, feature: np.ndarray, weight: np.ndarray, product: np.ndarray) -> np.ndarray:
-    """Transposed sparse rows times their product."""
-    order = np.argsort(feature, kind="stable")
-    return_to = feature[order]
-    begins = np.flatnonzero(np.append(True, return_to[1:] != return_to[:-1]))
-    out = np.zeros((FEATURES, product.shape[1]), np.float32)
-    out[return_to[begins]] = np.add.reduceat(product[row[order]] * weight[order, None].astype(np.float32), begins)
+def _projected(weighted: np.ndarray, feature: np.ndarray, begins: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """Sum of the words' rows for each passage, added word by word over all steps at once."""
+    ends = np.append(begins[1:], len(feature))
+    out, one = weighted[feature[begins]], np.empty((len(begins), weighted.shape[1]), np.float32)
+    for k in range(1, STEP):
+        at = np.where(begins + k < ends, feature[np.minimum(begins + k, len(feature) - 1)], FEATURES)
+        out += np.take(weighted, at, axis=0, out=one, mode="clip")
+    out[:-1] += out[1:] * goes_on[:-1, None]
     return out
 
 
+def _add_by_feature(out: np.ndarray, feature: np.ndarray, step: np.ndarray, rows: np.ndarray) -> None:
+    """Add to each feature's row of ``out`` the rows of the steps in which it occurs.
+
+    Frequent features take a matrix product, the others one round for each of their occurrences.
+    """
+    order = np.argsort(feature, kind="stable")
+    step = step[order]
+    size = np.bincount(feature, minlength=FEATURES)
+    by_size = np.argsort(-size, kind="stable")
+    at, size = (np.cumsum(size) - size)[by_size], size[by_size]
+    frequent = int(np.count_nonzero(size > ROUNDS))
+    number = np.full(FEATURES, frequent)
+    number[by_size[:frequent]] = np.arange(frequent)
+    pairs = number[feature[order]] * len(rows) + step
+    out[by_size[:frequent]] += np.bincount(pairs, minlength=(frequent + 1) * len(rows))[: frequent * len(rows)].reshape(frequent, len(rows)).astype(np.float32) @ rows
+    sums = np.zeros((np.count_nonzero(size) - frequent, rows.shape[1]), np.float32)
+    for k in range(ROUNDS):
+        have = int(np.count_nonzero(size > k)) - frequent
+        sums[:have] += rows[step[at[frequent : frequent + have] + k]]
+    out[by_size[frequent : frequent + len(sums)]] += sums
+
+
+def _add_product(out: np.ndarray, table: WordTable, idf: np.ndarray, weighted: np.ndarray) -> None:
+    """With A the passages as rows of unit length and B the matrix in ``weighted``: add (AB)'AB to a square ``out``, else A'AB without the features' weights."""
+    begins, _, goes_on = _steps(table)
+    feature = (table.hashes % np.uint64(FEATURES)).astype(np.uint16)
+    length = _lengths(table, idf).astype(np.float32)[:, None]
+    rows = _projected(weighted, feature, begins, goes_on) / length
+    if len(out) == rows.shape[1]:
+        out += rows.T @ rows
+        return
+    rows /= length
+    rows[1:] += rows[:-1] * goes_on[:-1, None]  # a step's words are in its own passage and in the one before
+    _add_by_feature(out, feature, np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(feature)))), rows)
+
+
+def _summed(key: tuple, table: pa.Table) -> pa.Table:
+    """One block of rows of a matrix, added up over all tasks in a fixed order."""
+    parts = sorted(zip(table["task"].to_pylist(), table["sums"].to_pylist(), table["passages"].to_pylist(), strict=True))
+    total = np.sum([np.frombuffer(sums, np.float32) for _, sums, _ in parts], axis=0, dtype=np.float64).astype(np.float32)
+    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "sums": pa.array([total.tobytes()], pa.binary()), "passages": pa.array([sum(n for *_, n in parts)], pa.int64())})
+
+
 def latent_space(texts: DataFrame, items: list[bytes], idf: np.ndarray, seed: int = 7) -> np.ndarray:
     """Leading right singular vectors (features x LATENT) of benchmark and corpus passages.
 
-    ``texts`` is a bounded sample of documents.  Benchmark rows are weighted to
-    carry as much as the sample, so that the space represents them.  The first
-    pass multiplies a random matrix by A'A, the second projects A on the range
-    found; partial products are summed on the driver, one from each of
-    SAMPLE_TASKS tasks.
+    Benchmark rows are weighted to carry as much as the corpus, so that the
+    space represents them.  The first pass over the texts multiplies a random
+    matrix by A'A, the second projects A on the range found.  Each task sends
+    one partial product in blocks of rows, which are added up by block; few
+    tasks per core keep the partial products few.
     """
-    sample = texts.select(F.col("text").cast("string").alias("text")).repartition(SAMPLE_TASKS)
+    spark = texts.sparkSession
+    source = texts.select(F.col("text").cast("string").alias("text")).coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    own = _table(items)
+
+    def total(dense: np.ndarray, height: int) -> np.ndarray:
+        weighted, shape = _weighted(dense, idf), (height, dense.shape[1])
 
-    def total(product) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found, rows = None, 0
-            for batch in slices(batches, 1 << 19):
+            found, passages = np.zeros(shape, np.float32), 0
+            for batch in slices(batches, 1 << 20):
                 table = _table(text_bytes(batch))
                 if len(table.hashes):
-                    part = _rows(table, idf)
-                    found, rows = product(*part) + (0 if found is None else found), rows + int(part[0][-1]) + 1
-            if found is not None:
-                yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary()), pa.array([rows], pa.int64())], ["product", "n"])
-
-        own = _rows(_table(items), idf)
-        parts = sample.mapInArrow(run, "product binary, n long").collect()
-        out = product(*own)
-        share = sum(p.n for p in parts) / (own[0][-1] + 1) or 1.0
-        return share * out + sum((np.frombuffer(p.product, out.dtype).reshape(out.shape) for p in parts), np.zeros_like(out))
+                    _add_product(found, table, idf, weighted)
+                    passages += len(_steps(table)[0])
+            if passages:
+                blocks = [found[i : i + ROWS_PER_BLOCK].tobytes() for i in range(0, len(found), ROWS_PER_BLOCK)]
+                n, task = len(blocks), TaskContext.get().partitionId()
+                columns = [pa.array(range(n), pa.int32()), pa.array([task] * n, pa.int32()), pa.array(blocks, pa.binary()), pa.array([passages] * n, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "task", "sums", "passages"])
+
+        parts = source.mapInArrow(run, "block int, task int, sums binary, passages long")
+        sums = sorted(parts.groupBy("block").applyInArrow(_summed, "block int, sums binary, passages long").collect())
+        out = np.zeros(shape, np.float32)
+        _add_product(out, own, idf, weighted)
+        if not sums:
+            return out
+        corpus = np.frombuffer(b"".join(s.sums for s in sums), np.float32).reshape(shape)
+        return corpus + np.float32(sums[0].passages / len(_steps(own)[0])) * out
 
     start = np.random.default_rng(seed).standard_normal((FEATURES, LATENT + OVERSAMPLING)).astype(np.float32)
-    basis = np.linalg.qr(total(lambda r, f, w: _back(r, f, w, _times(r, f, w, start))))[0].astype(np.float32)
-    gram = total(lambda r, f, w: (lambda b: b.T @ b)(_times(r, f, w, basis)))
-    return (basis @ np.linalg.eigh(gram)[1][:, ::-1][:, :LATENT]).astype(np.float32)
+    basis = np.linalg.qr(total(start, FEATURES) * idf[:, None])[0].astype(np.float32)
+    return (basis @ np.linalg.eigh(total(basis, LATENT + OVERSAMPLING))[1][:, ::-1][:, :LATENT]).astype(np.float32)
+
+
+class SharedWords:
+    """Finds the texts that hold enough of an item's words, in any order, to cover it."""
+
+    def __init__(self, words: list[np.ndarray], least: list[float]):
+        sizes = np.array([len(w) for w in words])
+        self.least, self.n = np.array(least) * sizes - 1e-9, len(words)
+        self.known, word = np.unique(np.concatenate(words), return_inverse=True)
+        keys, self.times = np.unique(word * self.n + np.repeat(np.arange(self.n), sizes), return_counts=True)
+        word, self.item = np.divmod(keys, self.n)
+        self.size = np.bincount(word)
+        self.first = np.cumsum(self.size) - self.size
+
+    def pairs(self, table: WordTable) -> tuple[np.ndarray, np.ndarray]:
+        """Text and item, in order of texts."""
+        at = np.minimum(np.searchsorted(self.known, table.hashes), len(self.known) - 1)
+        hit = self.known[at] == table.hashes
+        doc, word = np.divmod(np.unique(table.doc[hit] * len(self.known) + at[hit]), len(self.known))
+        size = self.size[word]
+        listed = np.arange(size.sum()) + np.repeat(self.first[word] - np.cumsum(size) + size, size)
+        keys, group = np.unique(np.repeat(doc, size) * self.n + self.item[listed], return_inverse=True)
+        doc, item = np.divmod(keys, self.n)
+        enough = np.bincount(group, self.times[listed], len(keys)) >= self.least[item]
+        return doc[enough], item[enough]
 
 
 @dataclass
@@ -145,35 +222,33 @@ class Benchmark:
     answer_words: int
     answer_overlap: float
     common_idf: float
-
-    def _projected(self, feature: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Latent vector of each step, summed word by word over all steps at once."""
-        ends = np.append(begins[1:], len(feature))
-        out, one = self.weighted[feature[begins]], np.empty((len(begins), LATENT), np.float32)
-        for k in range(1, STEP):
-            at = np.where(begins + k < ends, feature[np.minimum(begins + k, len(feature) - 1)], FEATURES)
-            out += np.take(self.weighted, at, axis=0, out=one, mode="clip")
-        return out
+    shared: SharedWords
+
+    def candidates(self, table: WordTable) -> Iterator[tuple[int, int, int, float]]:
+        """Text, first word of the passage, item and cosine, for texts that hold enough of the item's words."""
+        doc, item = self.shared.pairs(table)
+        for d in np.unique(doc).tolist():
+            items = item[slice(*np.searchsorted(doc, [d, d + 1]))]
+            words = slice(table.first[d], table.first[d + 1])
+            feature = (table.hashes[words] % np.uint64(FEATURES)).astype(np.int64)
+            begins = np.arange(0, len(feature), STEP)
+            passages = _projected(self.weighted, feature, begins, np.arange(len(begins)) < len(begins) - 1)
+            passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
+            cosine = passages @ self.queries[items].T
+            for p, i in np.argwhere(cosine >= self.cosine).tolist():
+                yield d, int(words.start + begins[p]), int(items[i]), float(cosine[p, i])
 
     def find(self, texts: list[bytes | None]) -> list[tuple[int, int, float, float, float]]:
         """Number of the text, item id, best cosine, covered share of the item and of its last words."""
         table = _table(texts)
-        begins, doc, goes_on = _steps(table)
-        if not len(begins):
+        if not len(table.hashes):
             return []
-        feature = (table.hashes % np.uint64(FEATURES)).astype(np.int64)
-        weight = self.idf[feature]
-        steps, length = self._projected(feature, begins), np.add.reduceat(weight**2, begins)
-        steps[:-1] += steps[1:] * goes_on[:-1, None]
-        length[:-1] += length[1:] * goes_on[:-1]
-        cosine = steps @ self.queries.T
-        cosine /= np.sqrt(length)[:, None]
-        passage, item = np.nonzero(cosine >= self.cosine)
+        weight = self.idf[(table.hashes % np.uint64(FEATURES)).astype(np.int64)]
         listed = [w.tolist() for w in self.words]
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for p, i in zip(passage.tolist(), item.tolist(), strict=True):
-            words, reach, d = self.words[i], self.reach[i], int(doc[p])
-            near = slice(max(table.first[d], begins[p] - reach), min(table.first[d + 1], begins[p] + 2 * STEP + reach))
+        for d, begin, i, cosine in self.candidates(table):
+            words, reach = self.words[i], self.reach[i]
+            near = slice(max(table.first[d], begin - reach), min(table.first[d + 1], begin + 2 * STEP + reach))
             around = table.hashes[near]
             if self.distinctive[i]:
                 around = around[weight[near] >= self.common_idf]
@@ -183,7 +258,7 @@ class Benchmark:
                 continue
             whole, answer = covered(words, around), covered(words[-self.answer_words :], around)
             if whole >= least and answer >= self.answer_overlap:
-                found[d, i] = max(found.get((d, i), (0.0, 0.0, 0.0)), (whole, answer, float(cosine[p, i])))
+                found[d, i] = max(found.get((d, i), (0.0, 0.0, 0.0)), (whole, answer, cosine))
         return [(d, self.ids[i], c, w, a) for (d, i), (w, a, c) in sorted(found.items())]
 
 
@@ -202,8 +277,7 @@ def covered(words: np.ndarray, text: np.ndarray) -> float:
 def prepare(docs: DataFrame, items: DataFrame, cosine: float = 0.2, overlap: float = 0.6, answer_words: int = 5, answer_overlap: float = 0.4) -> Iterator[Benchmark]:
     """Benchmarks of at most ITEMS_PER_BLOCK items each, ready to search for.
 
-    Frequencies come from all documents, the latent space from a sample of
-    SAMPLE_DOCUMENTS documents (those of smallest id hash).  Items without
+    Frequencies and the latent space come from all documents.  Items without
     words or id are left out.
     """
     usable = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
@@ -213,8 +287,6 @@ def prepare(docs: DataFrame, items: DataFrame, cosine: float = 0.2, overlap: flo
     counts = word_frequencies(docs)
     share = (counts + 1) / (counts.sum() + FEATURES)
     idf = -np.log(1 - (1 - share) ** (2 * STEP)).astype(np.float32) + np.float32(0.01)  # chance that a passage has the word
-    chosen = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     for block in range(blocks):
         rows = sorted(usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect())
         texts = [r.text.encode() for r in rows]
@@ -223,8 +295,7 @@ def prepare(docs: DataFrame, items: DataFrame, cosine: float = 0.2, overlap: flo
         if not full:
             continue
         words = [table.hashes[table.first[i] : table.first[i + 1]] for i in full]
-        space = latent_space(sample, [texts[i] for i in full], idf)
-        weighted = np.vstack([space * idf[:, None], np.zeros((1, LATENT), np.float32)])
+        weighted = _weighted(latent_space(docs, [texts[i] for i in full], idf), idf)
         features = [(w % np.uint64(FEATURES)).astype(np.int64) for w in words]
         queries = np.stack([weighted[f].sum(axis=0) for f in features])
         queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
@@ -232,8 +303,9 @@ def prepare(docs: DataFrame, items: DataFrame, cosine: float = 0.2, overlap: flo
         rare = [w[idf[f] >= common] for w, f in zip(words, features, strict=True)]
         enough = [len(r) >= LEAST_DISTINCTIVE for r in rare]
         checked = [r if e else w for r, e, w in zip(rare, enough, words, strict=True)]
+        shared = SharedWords(checked, [overlap if e else ORDINARY_OVERLAP for e in enough])
         ids, reach = [rows[i].item_id for i in full], [len(w) for w in words]
-        yield Benchmark(ids, checked, enough, reach, idf, weighted, queries, cosine, overlap, answer_words, answer_overlap, common)
+        yield Benchmark(ids, checked, enough, reach, idf, weighted, queries, cosine, overlap, answer_words, answer_overlap, common, shared)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, **rules) -> DataFrame:

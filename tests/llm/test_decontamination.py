@@ -46,6 +46,16 @@ def test_verbatim_and_paraphrased_items_are_found(spark):
     assert kept == set(range(1, len(texts) + 1)) - {d for d, _ in found}
 
 
+def test_large_benchmark_finds_every_verbatim_copy(spark):
+    rng = random.Random(8)
+    prose = lambda n: [f"w{int(20000 * rng.random() ** 3)}" for _ in range(n)]
+    items = [" ".join(prose(rng.randint(18, 50))) for _ in range(5000)]
+    texts = [" ".join([*prose(rng.randint(10, 150)), items[i], *prose(rng.randint(10, 150))]) for i in range(400)]
+    benchmark = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(documents(spark, texts), benchmark).collect()}
+    assert found == {(i, i) for i in range(1, 401)}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["some words here"])
     items = spark.createDataFrame([(1, "other words there")], "item_id long, text string")
