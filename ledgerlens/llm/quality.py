@@ -29,6 +29,13 @@ def _ratio(data: bytes, level: int) -> float:
     return len(zstandard.ZstdCompressor(level=level, write_content_size=False).compress(data)) / len(data)
 
 
+def _chunks(data: bytes) -> list[bytes]:
+    """Full chunks that cover a text longer than one; the last one ends with the text."""
+    if len(data) <= CHUNK_BYTES:
+        return []
+    return [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES)] + [data[-CHUNK_BYTES:]]
+
+
 def length_band(size: int) -> int:
     """Half-octave of a length in bytes."""
     return int(2 * math.log2(size)) if size else 0
@@ -78,7 +85,7 @@ class CompressionRules:
             return None, 0.0, True
         ratio = _ratio(data, self.level)
         low, high = _limits_of(len(data), self.limits)
-        chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES)]
+        chunks = _chunks(data)
         bad = 0
         for chunk in chunks:
             least, most = _limits_of(CHUNK_BYTES, self.limits)
@@ -159,7 +166,7 @@ def fit_limits(
             for text in text_bytes(batch):
                 if text:
                     found.append((length_band(len(text)), _ratio(text, 3)))
-                    found += [(length_band(CHUNK_BYTES), _ratio(text[i : i + CHUNK_BYTES], 3)) for i in range(0, len(text) - CHUNK_BYTES, CHUNK_BYTES)]
+                    found += [(length_band(CHUNK_BYTES), _ratio(chunk, 3)) for chunk in _chunks(text)]
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int32()), pa.array([x[1] for x in found], pa.float64())], ["band", "ratio"])
 
     rows = (

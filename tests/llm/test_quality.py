@@ -1,8 +1,9 @@
+import base64
 import random
 import re
 from collections import Counter
 
-from ledgerlens.llm.quality import CompressionRules, compression_filter, fit_limits, keep_good
+from ledgerlens.llm.quality import CompressionRules, compression_filter, fit_limits, keep_good, length_band
 from tests.llm.odd_texts import ODD, documents
 
 
@@ -38,6 +39,17 @@ def test_repetitive_and_incompressible_texts_go(spark):
     assert kept <= set(range(1, 301)) and len(kept) >= 297
 
 
+def test_end_of_a_text_is_judged(spark):
+    rng = random.Random(4)
+    good = " ".join("".join(rng.choice(["an", "the", "ou", "st", "er", "li", "qua", "mo", "ck", "e"]) for _ in range(rng.randint(1, 4))) for _ in range(3000))
+    encoded = base64.b64encode(rng.randbytes(3072)).decode()  # made up for the test
+    limits = {length_band(n): (0.2, 0.7) for n in (4096, 8192, 12288)}
+    texts = [good[:8192], good[:4096] + encoded, good[:8192] + encoded, good[:4097] + encoded[1:]]
+    rows = sorted(compression_filter(documents(spark, texts), CompressionRules(limits)).collect())
+    assert [r.bad_chunks for r in rows] == [0, 1 / 2, 1 / 3, 1 / 2]
+    assert [r.kept for r in rows] == [True, False, False, False]
+
+
 def test_empty_table_and_columns(spark):
     docs = documents(spark, ["x"]).where("false")
     assert compression_filter(docs, CompressionRules(fit_limits(docs, docs.selectExpr("doc_id", "1 as quality")))).count() == 0
