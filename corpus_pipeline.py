@@ -17,7 +17,7 @@ from ledgerlens.session import new_run_dir
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repetitive or incompressible."""
-    return quality.keep_good(docs, quality.CompressionRules(quality.fit_limits(docs, read(spark, folder, "labels"))))
+    return quality.keep_good(docs, quality.CompressionRules())
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,10 +32,8 @@ def vocabulary(name: str) -> str:
 
 
 def quality_by_compression(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and compression verdict of every document; limits fitted to the labelled good ones."""
-    docs = read(spark, folder, "documents")
-    limits = quality.fit_limits(docs, read(spark, folder, "labels"))
-    return quality.compression_filter(docs, quality.CompressionRules(limits))
+    """Counts and compression verdict of every document."""
+    return quality.compression_filter(read(spark, folder, "documents"), quality.CompressionRules())
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,14 @@ from ledgerlens.llm.words import SPACES, slices, text_bytes, word_table
 
 CHUNK_BYTES = 4096
 SYMBOLS = b"#*$%&|<>"
-#: Limits without a labelled sample: (bytes from, lowest ratio, highest ratio).
-DEFAULT_LIMITS = ((0, 0.0, 9.0), (128, 0.35, 1.0), (512, 0.25, 0.9), (2048, 0.2, 0.7), (8192, 0.15, 0.65))
+#: Lowest and highest ratio per half-octave of length, as ``fit_limits`` finds them in 135,000 good documents and their chunks.
+#: They are kept here so that a text gets the same verdict in every table.  Longer texts have the last limits.
+LIMITS = {
+    14: (0.501, 0.984), 15: (0.498, 0.898), 16: (0.498, 0.796), 17: (0.498, 0.747), 18: (0.498, 0.695), 19: (0.487, 0.658),
+    20: (0.477, 0.605), 21: (0.465, 0.571), 22: (0.452, 0.547), 23: (0.441, 0.529), 24: (0.433, 0.508), 25: (0.420, 0.491),
+    26: (0.412, 0.473), 27: (0.404, 0.461), 28: (0.398, 0.450), 29: (0.393, 0.449), 30: (0.388, 0.441), 31: (0.384, 0.434),
+    32: (0.350, 0.434),
+}
 _CONTINUATION = bytes(range(0x80, 0xC0))
 
 
@@ -62,9 +68,10 @@ def _dup_lines(text: bytes) -> int:
 
 
 def _limits_of(size: int, limits: dict[int, tuple[float, float]] | None) -> tuple[float, float]:
-    if limits and (fitted := limits.get(length_band(size))):
-        return fitted
-    return next((low, high) for start, low, high in reversed(DEFAULT_LIMITS) if size >= start)
+    band = length_band(size)
+    if limits and (own := limits.get(band)):
+        return own
+    return LIMITS.get(min(band, max(LIMITS)), (0.0, math.inf))
 
 
 class CompressionRules:
@@ -149,12 +156,12 @@ def keep_good(docs: DataFrame, rules: CompressionRules) -> DataFrame:
 def fit_limits(
     docs: DataFrame, labels: DataFrame, sample: int = 20_000, tail: float = 0.002, margin: float = 0.02, least: int = 200
 ) -> dict[int, tuple[float, float]]:
-    """Limits per half-octave of length, from documents labelled as good.
+    """Limits per half-octave of length for texts of another kind, from documents labelled as good.
 
     At most ``sample`` labelled documents are used, chosen by the hash of
     their id.  A band's limits are the ``tail`` quantiles of its good documents'
     ratios, widened by ``margin``; bands with under ``least`` of them keep
-    the default limits.
+    the limits in ``LIMITS``.
     """
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)

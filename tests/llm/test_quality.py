@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+from ledgerlens.llm.jobs import quality_by_compression
 from ledgerlens.llm.quality import CompressionRules, compression_filter, fit_limits, keep_good, length_band
 from tests.llm.odd_texts import ODD, documents
 
@@ -50,6 +51,20 @@ def test_end_of_a_text_is_judged(spark):
     assert [r.kept for r in rows] == [True, False, False, False]
 
 
+def test_verdict_does_not_depend_on_the_number_of_labels(spark, scratch_dir):
+    rng = random.Random(6)
+    parts = ["an", "the", "ou", "st", "er", "li"]
+    word = lambda odd: "".join(rng.choice(parts) if rng.random() > odd else chr(rng.randint(97, 122)) for _ in range(rng.randint(1, 5)))
+    docs = documents(spark, [" ".join(word(0.0 if i < 300 else (i - 300) / 50) for _ in range(400)) for i in range(350)])
+    kept = []
+    for labelled in (10, 300):
+        folder = f"{scratch_dir}/{labelled}"
+        docs.write.parquet(f"{folder}/documents.parquet")
+        docs.selectExpr("doc_id", "1 as quality").where(f"doc_id <= {labelled}").write.parquet(f"{folder}/labels.parquet")
+        kept.append({r.doc_id for r in quality_by_compression(spark, folder).collect() if r.kept})
+    assert kept[0] == kept[1] and 0 < len(kept[0]) < 350
+
+
 def test_empty_table_and_columns(spark):
     docs = documents(spark, ["x"]).where("false")
     assert compression_filter(docs, CompressionRules(fit_limits(docs, docs.selectExpr("doc_id", "1 as quality")))).count() == 0
