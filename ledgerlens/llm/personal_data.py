@@ -31,6 +31,14 @@ _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _ANY_DIGIT = re.compile(r"[0-9]")
 
+_LENGTHS = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22 GE22 GI23 GL18 GR27"
+    " GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29"
+    " PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+)
+#: Characters of an account number by country.
+IBAN_LENGTH = {x[:2]: int(x[2:]) for x in _LENGTHS.split()}
+
 #: Score of a confirmed span of each kind before its context is read.
 START_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.9, "national_id": 0.3}
 #: Words that make a kind more likely when they stand just before the span.
@@ -82,6 +90,24 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             done = m.end()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers.
+
+    A word after a number can look like its last group, so every group's end is
+    tried: first one that gives the country's length, then the others from the last.
+    """
+    at = 0
+    while m := _IBAN.search(text, at):
+        at, end, ends = m.start() + 2, m.end(), []
+        while len(account := text[m.start() : end].replace(" ", "")) >= 15:
+            if len(account) <= 34 and mod97(account):
+                ends.append((len(account) == IBAN_LENGTH.get(account[:2]), end))
+            end = max(text.rfind(" ", m.start(), end), m.start())
+        if ends:
+            at = max(ends)[1]
+            yield m.start(), at
+
+
 def _confirmed(text: str) -> Iterator[tuple[int, int, int]]:
     if "@" in text:
         yield from ((a, 0, b) for a, b in _emails(text))
@@ -97,9 +123,7 @@ def _confirmed(text: str) -> Iterator[tuple[int, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 yield m.start(), 3, m.end()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-            yield m.start(), 4, m.end()
+    yield from ((a, 4, b) for a, b in _accounts(text))
     for m in _NATIONAL_ID.finditer(text):
         yield m.start(), 5, m.end()
 

@@ -50,6 +50,15 @@ def test_account_numbers_and_context(spark):
     assert mod97("GB82WEST12345698765432") and not mod97("GB82WEST12345698765433")
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Published example numbers, not real accounts; the first number of the last text is made up.
+    numbers = ["AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "GB82 WEST 1234 5698 7654 32"]
+    texts = [f"{numbers[0]} BIC BKAUATWW", f"{numbers[1]} EUR 100", f"{numbers[2]} BANK OF", f"AB12 CDEF 3456 {numbers[3]}"]
+    rows = sorted(span_digest(personal_data(documents(spark, texts))).collect())
+    starts = [t.index(n) for t, n in zip(texts, numbers, strict=True)]
+    assert [[x for x in r.spans.split(",") if x.startswith("iban")] for r in rows] == [[f"iban:{a}:{a + len(n)}"] for a, n in zip(starts, numbers, strict=True)]
+
+
 def test_long_runs_take_linear_time(spark):
     texts = ["a" * 400_000, "1" * 400_000, "1." * 200_000, "+1" + " " * 300_000, "a@" * 100_000]
     assert span_digest(personal_data(documents(spark, texts))).count() == 5
