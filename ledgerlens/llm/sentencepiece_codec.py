@@ -1,18 +1,25 @@
 """Encode and decode text with the pieces of a SentencePiece model.
 
 An Aho-Corasick automaton over all pieces reports, at each position of the
-text, every piece that ends there (it follows output links).  Each report
-relaxes the best score at that position, so one pass gives the segmentation
-of highest total score (Viterbi).  Characters that no piece covers are written
-as byte pieces, and decoding returns the text exactly.
+text, every piece that ends there (it follows output links).  One pass gives
+the ids that SentencePiece gives:
+
+- With log-probabilities (unigram models), each report relaxes the best score
+  at its position, which leads to the segmentation of highest total score (Viterbi).
+- With merge ranks (BPE models), exactly one of the pieces that end at a
+  position is the last one of the text up to there: the one that the merge rules
+  keep apart from the last piece of the text before it.
+
+Characters that no piece covers are written as byte pieces, and decoding returns
+the text exactly; a literal U+2581 is such a character, not a blank.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -24,7 +31,8 @@ from sentencepiece import SentencePieceProcessor
 from ledgerlens.llm.words import slices
 
 SPACE = "▁"
-CACHED_WORDS, CACHED_LENGTH = 200_000, 64
+CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 200_000, 64, 1_000_000
+_NEVER = float("-inf")
 _WORDS = re.compile(" *+[^ ]+| +")  # a run of spaces stays with the word after it
 
 
@@ -42,9 +50,10 @@ class Codec:
         if any(SPACE in names[i].lstrip(SPACE) for i in plain):
             raise ValueError("pieces that span a word's end are not supported")
         scores = {i: pieces.get_score(i) for i in plain}
-        if all(s <= 0 and s == int(s) for s in scores.values()):
-            # Merge ranks instead of log-probabilities: take the ranks as Zipf-distributed.
-            scores = {i: -math.log(min(-s, size) + 2) for i, s in scores.items()}
+        self.ranked = all(x <= 0 and x == int(x) for x in scores.values())
+        self.score_of = {names[i].replace(SPACE, " "): scores[i] for i in plain}
+        self.prefix = " " if pieces.normalize("a") == SPACE + "a" else ""
+        self.apart: dict[tuple[str, str], bool] = {}
         self.worst = 2 * min(scores.values(), default=-1.0) - 1
         self.automaton = ahocorasick.Automaton()
         for i in plain:
@@ -56,7 +65,17 @@ class Codec:
         self.cache: dict[str, bytes] = {}
 
     def segment(self, text: str) -> list[int]:
-        """Ids of the best segmentation of ``text``."""
+        """Ids of ``text`` as it stands, without the blank that a model may put before it."""
+        back = self._merged(text) if self.ranked else self._best(text)
+        ids, at = [], len(text)
+        while at:
+            length, piece = back[at]
+            at -= length
+            ids.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[at].encode())])
+        return ids[::-1]
+
+    def _best(self, text: str) -> list[tuple[int, int]]:
+        """Length and id of the last piece of the best segmentation up to each position."""
         best, back, reached = [0.0] * (len(text) + 1), [(1, -1)] * (len(text) + 1), 0
         for last, (length, score, piece) in self.automaton.iter(text):
             end = last + 1
@@ -66,15 +85,46 @@ class Codec:
             total = best[end - length] + score
             if total > best[end]:
                 best[end], back[end] = total, (length, piece)
-        ids, at = [], len(text)
-        while at:
-            length, piece = back[at]
-            at -= length
-            ids.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[at].encode())])
-        return ids[::-1]
+        return back
+
+    def _merged(self, text: str) -> list[tuple[int, int]]:
+        """Length and id of the last piece that the merge rules give up to each position."""
+        back, done = [(1, -1)] * (len(text) + 1), 0
+        for last, (length, _, piece) in self.automaton.iter(text):
+            end = last + 1
+            if end == done:
+                continue
+            start = end - length
+            if self._stay_apart(text[start - back[start][0] : start] if start else "", text[start:end]):
+                back[end], done = (length, piece), end
+        return back
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both ends with exactly these two pieces."""
+        known = self.apart.get((left, right))
+        if known is None:
+            if len(self.apart) > CACHED_PAIRS:
+                self.apart.clear()
+            known = self.apart[left, right] = self._merge(left + right) == ([left, right] if left else [right])
+        return known
+
+    def _merge(self, text: str) -> list[str]:
+        """Merge the neighbours of best rank, the first of equals, until none form a piece."""
+        parts, score_of = list(text), self.score_of.get
+        ranks = [score_of(a + b, _NEVER) for a, b in pairwise(parts)]
+        while ranks and (best := max(ranks)) > _NEVER:
+            i = ranks.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = score_of(parts[i - 1] + parts[i], _NEVER)
+            if i < len(ranks):
+                ranks[i] = score_of(parts[i] + parts[i + 1], _NEVER)
+        return parts
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text.  No piece spans a word's end, so words are segmented one by one and remembered."""
+        text = text and self.prefix + text
         if "  " in text:
             words = _WORDS.findall(text)
         else:
@@ -93,7 +143,7 @@ class Codec:
         return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode()
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode().removeprefix(self.prefix)
 
 
 @lru_cache(1)

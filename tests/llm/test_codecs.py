@@ -1,6 +1,9 @@
+import io
+import random
 import zlib
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import sentencepiece_codec as sp
@@ -28,8 +31,25 @@ def test_pieces_decode_exactly(spark, vocabulary):
     assert sp.round_trip(docs.where("false"), model).count() == 0
 
 
-def test_segmentation_has_the_best_score(vocabulary):
-    codec = sp.Codec(sp.read_model(vocabulary("piece_bpe_32k.model")))
+def test_ids_are_those_of_the_model(vocabulary):
+    model = sp.read_model(vocabulary("piece_bpe_32k.model"))
+    codec, model = sp.Codec(model), SentencePieceProcessor(model_proto=model)
+    rng = random.Random(3)
+    texts = [t for t in ODD if t and sp.SPACE not in t]
+    texts += ["der Hund und die Katze", "  understanding   internationalisation", "naïve café 優勝 😀x", "a" * 999, "\n\n\tif (x) {"]
+    texts += ["".join(rng.choice("aeinrst dhlu  \né優") for _ in range(rng.randint(1, 80))) for _ in range(2000)]
+    for text in texts:
+        assert codec.encode(text).tolist() == model.encode(text), text
+
+
+def test_segmentation_has_the_best_score():
+    rng, model = random.Random(4), io.BytesIO()
+    parts = ["under", "stand", "ing", "inter", "nation", "al", "is", "ation", "the", "cat", "a", "b"]
+    lines = [" ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(9)) for _ in range(500)]
+    options = {"normalization_rule_name": "identity", "add_dummy_prefix": False, "remove_extra_whitespaces": False, "hard_vocab_limit": False}
+    SentencePieceTrainer.train(sentence_iterator=iter(lines), model_writer=model, model_type="unigram", vocab_size=400, byte_fallback=True, minloglevel=2, **options)
+    codec = sp.Codec(model.getvalue())
+    assert not codec.ranked
     scores = {w: s for w, (_, s, _) in codec.automaton.items()}
     ids = {i: s for _, (_, s, i) in codec.automaton.items()}
     for text in ("understanding", " a  b   internationalisation", "naïve café 優勝 ▁x", " the cat"):
