@@ -31,8 +31,8 @@ from sentencepiece import SentencePieceProcessor
 from ledgerlens.llm.words import slices
 
 SPACE = "▁"
-CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 200_000, 64, 1_000_000
-_NEVER = float("-inf")
+CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 500_000, 64, 1_000_000
+_NEVER, _PIECES = float("-inf"), 1 << 32
 _WORDS = re.compile(" *+[^ ]+| +")  # a run of spaces stays with the word after it
 
 
@@ -53,7 +53,7 @@ class Codec:
         self.ranked = all(x <= 0 and x == int(x) for x in scores.values())
         self.score_of = {names[i].replace(SPACE, " "): scores[i] for i in plain}
         self.prefix = " " if pieces.normalize("a") == SPACE + "a" else ""
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[int, bool] = {}  # by both pieces: whether merging their characters ends with exactly these two
         self.worst = 2 * min(scores.values(), default=-1.0) - 1
         self.automaton = ahocorasick.Automaton()
         for i in plain:
@@ -89,25 +89,24 @@ class Codec:
 
     def _merged(self, text: str) -> list[tuple[int, int]]:
         """Length and id of the last piece that the merge rules give up to each position."""
-        back, done = [(1, -1)] * (len(text) + 1), 0
+        back, done, apart = [(1, -1)] * (len(text) + 1), 0, self.apart.get
+        if len(self.apart) > CACHED_PAIRS:
+            self.apart.clear()
         for last, (length, _, piece) in self.automaton.iter(text):
             end = last + 1
             if end == done:
                 continue
             start = end - length
-            if self._stay_apart(text[start - back[start][0] : start] if start else "", text[start:end]):
+            before, left = back[start] if start else (0, -2)
+            known = apart(left * _PIECES + piece) if left != -1 else None
+            if known is None:
+                known = self._merge(text[start - before : end]) == [text[start - before : start], text[start:end]][not start :]
+                if left != -1:
+                    self.apart[left * _PIECES + piece] = known
+            if known:
                 back[end], done = (length, piece), end
         return back
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both ends with exactly these two pieces."""
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) > CACHED_PAIRS:
-                self.apart.clear()
-            known = self.apart[left, right] = self._merge(left + right) == ([left, right] if left else [right])
-        return known
-
     def _merge(self, text: str) -> list[str]:
         """Merge the neighbours of best rank, the first of equals, until none form a piece."""
         parts, score_of = list(text), self.score_of.get
