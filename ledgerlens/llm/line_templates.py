@@ -6,8 +6,8 @@ remaining positions and leaves the fourth quarter open, so a variable field in
 one place does not hide that the line recurs; tokens with digits are open
 everywhere.  Templates found in enough documents are boilerplate.
 
-A document most of whose words are in recurring lines is a copy as a whole,
-not a text with boilerplate; it is left for document de-duplication.
+Lines also recur in copies of a whole document, which are left for document
+de-duplication: near-duplicates count as one document.
 """
 
 from __future__ import annotations
@@ -19,17 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.words import mix, slices, text_bytes, word_table
 from ledgerlens.session import new_run_dir
 
 LEADING, QUARTERS = 2, 4
-#: Shorter lines are too often equal by chance; lines under OPEN_FROM tokens must be equal in all of them.
-LEAST_TOKENS, OPEN_FROM = 3, 8
+#: Lines under so many tokens must be equal in all of them.
+OPEN_FROM = 8
 _WILD = np.uint64(0x5851F42D4C957F2D)
 
 
 def line_templates(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, line number, token count and the four templates of every line that is long enough."""
+    """Text, line number, token count and the four templates of every line with words."""
     table = word_table(texts)
     if not len(table.hashes):
         none = np.zeros(0, np.int64)
@@ -52,9 +53,8 @@ def line_templates(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, n
     templates = np.column_stack([mix(every - np.where(short, np.uint64(0), part) + leaf + np.uint64(q)) for q, part in enumerate(open_ones)])
 
     text_at = np.cumsum([0] + [len(t or b"") + 1 for t in texts])[:-1]
-    doc, long_enough = table.doc[begins], counts >= LEAST_TOKENS
-    number = line[begins] - breaks[text_at[doc]]
-    return doc[long_enough], number[long_enough], counts[long_enough], templates[long_enough].view(np.int64)
+    doc = table.doc[begins]
+    return doc, line[begins] - breaks[text_at[doc]], counts, templates.view(np.int64)
 
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,11 +65,54 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(pairs[:, 0])), pa.array(pairs[:, 1])], ["doc_id", "template"])
 
 
+def _marked_lines(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, line number and word count of the lines in rows with marked templates, and whether one of those is the line's."""
+    sets = batch.column("_recurring")
+    marked = np.flatnonzero(sets.is_valid().to_numpy(zero_copy_only=False))
+    texts = text_bytes(batch)
+    doc, number, counts, templates = line_templates([texts[i] for i in marked.tolist()])
+    known = np.isin(templates, np.unique(sets.flatten().to_numpy(zero_copy_only=False))).any(axis=1)
+    return marked[doc], number, counts, known
+
+
+def _with_templates(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with the set of each document's templates in ``found``, or null, as ``_recurring``."""
+    of_doc = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("template").alias("_recurring"))
+    return docs.join(of_doc, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+
+
+def _boilerplate(source: DataFrame, found: DataFrame, least_documents: int, most_words: float) -> DataFrame:
+    """The rows of ``found`` whose template is in enough documents that are no near-duplicates of each other.
+
+    Only texts with over ``most_words`` of their words in recurring lines can be
+    copies that make lines recur, so only those are compared.
+    """
+    spark = source.sparkSession
+
+    def mostly_recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            row, _, counts, known = _marked_lines(batch)
+            words, recurring = (np.bincount(row, weights=w, minlength=batch.num_rows) for w in (counts, counts * known))
+            yield batch.select(["doc_id", "text"]).filter(pa.array(recurring > most_words * words))
+
+    often = found.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
+    found.join(often, "template", "left_semi").write.parquet(path := new_run_dir(spark, "recurring_templates"))
+    recurring = spark.read.schema("doc_id long, template long").parquet(path)
+    _with_templates(source, recurring).where("_recurring is not null").mapInArrow(mostly_recurring, "doc_id long, text string").write.parquet(
+        path := new_run_dir(spark, "possible_copies")
+    )
+    groups = near_duplicates(spark.read.schema("doc_id long, text string").parquet(path))
+    copies = groups.where("component_id <> doc_id").select("doc_id", "component_id").distinct()
+    counted = recurring.join(copies, "doc_id", "left").select("template", F.coalesce("component_id", "doc_id").alias("document")).distinct()
+    enough = counted.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
+    return recurring.join(enough, "template", "left_semi")
+
+
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 5, most_words: float = 0.5) -> DataFrame:
     """All rows and columns of ``docs``, with recurring lines gone from ``text``, and ``n_lines_dropped``.
 
     A line goes if one of its templates occurs in ``least_documents`` documents
-    or more, unless such lines hold over ``most_words`` of the document's words.
+    or more; near-duplicates count as one (see ``_boilerplate`` for ``most_words``).
     Null and empty texts stay as they are, and so do texts of rows with a null
     id; repeated rows are treated alike; an empty table gives an empty result.
     An existing column ``n_lines_dropped`` is replaced.
@@ -78,28 +121,22 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 5, most_words:
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     source.mapInArrow(_templates, "doc_id long, template long").write.parquet(path := new_run_dir(spark, "line_templates"))
     found = spark.read.schema("doc_id long, template long").parquet(path)
-    recurring = found.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
-    of_doc = found.join(recurring, "template", "left_semi").groupBy("doc_id").agg(F.collect_set("template").alias("_recurring"))
     docs = docs.drop("n_lines_dropped", "_recurring")
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts, sets = text_bytes(batch), batch.column("_recurring")
-            marked = np.flatnonzero(sets.is_valid().to_numpy(zero_copy_only=False))
-            doc, number, counts, templates = line_templates([texts[i] for i in marked.tolist()])
-            known = np.isin(templates, np.unique(sets.flatten().to_numpy(zero_copy_only=False))).any(axis=1)
-            words, gone = (np.bincount(doc, weights=w, minlength=len(marked)) for w in (counts, counts * known))
-            known &= (gone <= most_words * words)[doc]
+            texts = text_bytes(batch)
+            row, number, _, known = _marked_lines(batch)
+            row, number = row[known], number[known]
             dropped = np.zeros(len(texts), np.int64)
-            for i in np.unique(doc[known]).tolist():
-                own = slice(*np.searchsorted(doc, [i, i + 1]))
-                lines, at = set(number[own][known[own]].tolist()), marked[i]
+            for at in np.unique(row).tolist():
+                lines = set(number[slice(*np.searchsorted(row, [at, at + 1]))].tolist())
                 dropped[at] = len(lines)
                 texts[at] = b"\n".join(x for k, x in enumerate(texts[at].split(b"\n")) if k not in lines)
             columns = {n: batch.column(n) for n in names}
             columns["text"] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(dropped)], [*columns, "n_lines_dropped"])
 
-    joined = docs.join(of_doc.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    joined = _with_templates(docs, _boilerplate(source, found, least_documents, most_words))
     return joined.mapInArrow(run, docs.withColumn("n_lines_dropped", F.lit(0).cast("long")).schema)

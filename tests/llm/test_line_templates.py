@@ -37,6 +37,19 @@ def test_copies_are_left_whole(spark):
     assert {r.text for r in drop_recurring_lines(docs).collect()} == {text}
 
 
+def test_short_lines_and_texts_of_mostly_boilerplate(spark):
+    rng = random.Random(7)
+    footer = [prose(rng) for _ in range(4)]
+    own = [prose(rng, 25) for _ in range(12)]
+    near = prose(rng, 12), [prose(rng) for _ in range(30)]
+    texts = ["\n".join(["Les.", text, *footer]) for text in own]
+    copies = ["\n".join([*near[1], f"{near[0]} {prose(rng, 1)}"]) for _ in range(12)]
+    rows = drop_recurring_lines(documents(spark, texts + copies)).collect()
+    got = {r.doc_id: r.text for r in rows}
+    assert [got[i] for i in range(1, 13)] == own
+    assert [got[i] for i in range(13, 25)] == copies
+
+
 def test_columns_nulls_and_no_rows(spark):
     docs = documents(spark, ["x"]).where("false")
     assert drop_recurring_lines(docs).columns == [*docs.columns, "n_lines_dropped"]
