@@ -288,8 +288,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
     lower-cased) overlap by at least ``threshold`` percent of their union;
     ``component_id`` is the smallest id reachable over links, and the document
     of that id is kept.  Texts without words and null texts have empty sets,
-    are linked with nothing and kept.  Rows with a null id may link others
-    but are not kept; repeated rows are reported each; an empty table gives an
+    are linked with nothing and kept.  Texts that only rows with a null id
+    have link nothing, and such rows are not kept; repeated rows are reported each; an empty table gives an
     empty result; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -299,8 +299,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
     rows = found.where(F.col("kind") == _DOC).select(F.col("x").alias("doc_id"), F.col("y").alias("item"), F.col("s0").alias("n_shingles"))
     items = rows.where("n_shingles > 0").groupBy("item").agg(F.min("doc_id").alias("first_id"))
 
-    clusters = _with_roots(components(candidate_links(found))).withColumnRenamed("root", "cluster")
-    members = clusters.join(items, "item").select("cluster", "item", F.col("first_id").alias("doc_id"))
+    clusters = _with_roots(components(candidate_links(found))).join(items.where("first_id is not null"), "item")
+    names = clusters.groupBy("root").agg(F.min("item").alias("cluster"))  # of the items whose text can be found by an id
+    members = clusters.join(names, "root").select("cluster", "item", F.col("first_id").alias("doc_id"))
     linked = _with_roots(components(confirmed_links(_with_sets(source, members, size), threshold)))
 
     named = linked.join(items, "item")
@@ -321,7 +322,11 @@ def _with_roots(found: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
     """The documents that ``near_duplicates`` keeps, with all their columns.
 
-    Rows with a null id are dropped; rows that repeat a kept id all stay.
+    Rows with a null id are compared too, as if their ids followed all others;
+    of those with the same text one can stay.  Rows that repeat a kept id all stay.
     """
-    gone = near_duplicates(docs, size, threshold).where("not kept and doc_id is not null").select(F.col("doc_id").alias("_gone"))
-    return docs.where("doc_id is not null").join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    last = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), last))
+    gone = near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"), size, threshold).where("not kept").select(F.col("doc_id").alias("_gone"))
+    rows = named.where("doc_id is not null").unionAll(named.where("doc_id is null").dropDuplicates(["_id"]))
+    return rows.join(gone, rows["_id"] == gone["_gone"], "left_anti").drop("_id")

@@ -96,3 +96,20 @@ def test_stage_keeps_columns_and_handles_no_rows(spark):
     kept = nd.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4, 5]
     assert nd.near_duplicates(docs.where("false")).count() == 0
+
+
+def test_rows_without_id_hide_no_links_and_stay_if_unique(spark):
+    rng = random.Random(11)
+    rows, clean = [], []
+    for group in range(12):
+        words = [f"w{rng.randrange(9999)}" for _ in range(200)]
+        for k in range(3):
+            text = " ".join([*words, f"end{k}"])
+            rows.append((None if k == 2 else 2 * group + k, text))
+        clean.append(" ".join(f"w{rng.randrange(9999)}" for _ in range(50)))
+    docs = spark.createDataFrame(rows + [(None, t) for t in clean], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in nd.near_duplicates(docs).collect() if r.doc_id is not None}
+    assert found == {i: i - i % 2 for i in range(24)}
+    left = nd.drop_near_duplicates(docs).collect()
+    assert sorted(r.doc_id for r in left if r.doc_id is not None) == list(range(0, 24, 2))
+    assert sorted(r.text for r in left if r.doc_id is None) == sorted(clean)
