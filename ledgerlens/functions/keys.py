@@ -16,3 +16,13 @@ OBJECT_KEY_WIDTH = 10
 def padded_key(id_col, width: int) -> Column:
     c = F.col(id_col) if isinstance(id_col, str) else id_col
     return F.lpad(c.cast("string"), width, "0")
+
+
+def id_of_key(key: str, width: int) -> Column:
+    """The id whose ``padded_key`` is ``key``; null for any other text.
+
+    Joins of several attribute tables to one table can then all use its id,
+    so that its rows are shuffled once.  A key that was cut names no id."""
+    digits = F.expr(f"trim(LEADING '0' FROM `{key}`)")
+    number = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("long"))
+    return F.when(padded_key(number, width) == F.col(key), number)

@@ -12,6 +12,9 @@ the job.  ``running_count`` instead cuts the order column into fixed blocks:
    partition exceeds that size.
 
 ``next_flagged`` looks ahead in the same way, with minima instead of counts.
+
+``running_totals`` sums along any order columns, not only an integer: rows are
+range partitioned by group and order, so partitions take the place of blocks.
 """
 
 from __future__ import annotations
@@ -19,9 +22,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import new_run_dir
+
 DEFAULT_BLOCK = 1 << 16
 
 
+def running_totals(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], totals: dict[str, Column]
+) -> DataFrame:
+    """Add each of ``totals``: the sum of its column over the rows of the same
+    group up to and including this one in ``order_cols`` order (0 when all are
+    null), in the type of that sum.
+
+    ``order_cols`` must be unique within a group, and no group column null.
+    A group larger than a partition is spread over several: the rows are laid
+    out in the shared folder in range partitions, and each partition adds what
+    its first group reached in earlier ones.  Only that one group per partition
+    continues an earlier one, so the carried sums have at most one row per
+    partition and are broadcast."""
+    spark, path, part = df.sparkSession, new_run_dir(df.sparkSession, "running_totals"), "__part"
+    own = {f"__own_{name}": value for name, value in totals.items()}
+    laid_out = df.withColumns(own).repartitionByRange(*group_cols, *order_cols)
+    laid_out.withColumn(part, F.spark_partition_id()).write.parquet(path)
+    placed = spark.read.parquet(path)
+
+    before = Window.partitionBy(*group_cols).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        placed.groupBy(*group_cols, part)
+        .agg(*[F.sum(c).alias(c) for c in own])
+        .select(*group_cols, part, F.count(part).over(before).alias("__earlier"), *[F.sum(c).over(before).alias(f"{c}_before") for c in own])
+        .where("__earlier > 0")
+        .drop("__earlier")
+    )
+    upto = Window.partitionBy(part, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = placed.join(F.broadcast(carried), [*group_cols, part], "left")
+    for name, c in zip(totals, own, strict=True):
+        kind = placed.select(F.sum(c).alias(c)).schema[c].dataType
+        nothing = F.lit(0).cast(kind)
+        joined = joined.withColumn(
+            name, (F.coalesce(F.sum(c).over(upto), nothing) + F.coalesce(f"{c}_before", nothing)).cast(kind)
+        )
+    return joined.select(*df.columns, *totals)
+
+
 def running_count(
     df: DataFrame,
     group_cols: list[str],

@@ -7,7 +7,7 @@ by its JSON token.  Both are narrow projections plus an explode: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -67,18 +67,85 @@ def argument_types(call_log: DataFrame, arguments_col: str = "arguments") -> Dat
     exploded = parsed.select(
         "call_id", "module", "routine", "__t", F.posexplode("__v").alias("position", "__e")
     )
-    kind = F.expr("schema_of_variant(__e)")
-    token = F.element_at(F.col("__t"), F.col("position") + 1)
-    tag = (
-        F.when(F.col("__e").isNull() | F.expr("is_variant_null(__e)"), F.lit(UNDEF))
+    tag = _type_tag("__e", F.element_at(F.col("__t"), F.col("position") + 1), OBJECT)
+    return exploded.select(
+        "call_id", "module", "routine", F.col("position").cast("int").alias("position"), tag.alias("type_tag")
+    )
+
+
+def _type_tag(value: str, token: Column, objects: str) -> Column:
+    """Tag of the variant ``value`` whose JSON text is ``token``."""
+    kind = F.expr(f"schema_of_variant({value})")
+    return (
+        F.when(F.col(value).isNull() | F.expr(f"is_variant_null({value})"), F.lit(UNDEF))
         .when(kind == "STRING", F.lit(STRING))
         .when(kind == "BOOLEAN", F.lit(BOOL))
-        .when(kind.startswith("OBJECT"), F.lit(OBJECT))
+        .when(kind.startswith("OBJECT"), F.lit(objects))
         .when(kind.rlike(_NUMERIC), F.when(token.rlike("[.eE]"), F.lit(MONEY)).otherwise(F.lit(INTEGER)))
         .otherwise(F.lit(UNKNOWN))
     )
-    return exploded.select(
-        "call_id", "module", "routine", F.col("position").cast("int").alias("position"), tag.alias("type_tag")
+
+
+# Spark's JSON parser reads numbers as doubles, so they are parsed as strings behind this mark.
+_MARK = "\ue000"
+_JSON_PIECES = r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++)'
+
+
+def _with_marked_numbers(json: str) -> Column:
+    """The JSON text with each number turned into a string that starts with the mark."""
+    mark = lambda piece: F.regexp_replace(piece, r"-?[0-9][0-9.eE+-]*", f'"{_MARK}$0"')
+    pieces = F.regexp_extract_all(json, F.lit(_JSON_PIECES), F.lit(1))
+    return F.array_join(F.transform(pieces, lambda piece: F.when(piece.startswith('"'), piece).otherwise(mark(piece))), "")
+
+
+def _as_logged(text: Column) -> Column:
+    """Marked numbers as they were, alone or within nested JSON."""
+    return F.regexp_replace(text, f'"?{_MARK}([0-9.eE+-]*)"?', "$1")
+
+
+def dump_arguments(call_log: DataFrame, arguments_col: str = "arguments") -> DataFrame:
+    """Every argument of every call with its value and type, for tracing:
+    ``call_id, module, routine, position, property, value, type_tag``.
+
+    An object gives one row per property; other arguments have a null
+    ``property``.  Values are texts as logged: numbers with all their digits,
+    strings without quotes and escapes, null for a JSON null, nested arrays and
+    objects as JSON.  A number logged with an exponent is written out."""
+    parsed = call_log.select(
+        "call_id",
+        "module",
+        "routine",
+        F.expr(f"try_variant_get(try_parse_json({arguments_col}), '$', 'array<variant>')").alias("__v"),
+        F.from_json(_with_marked_numbers(arguments_col), "array<string>").alias("__t"),
+    )
+    each = parsed.select("call_id", "module", "routine", "__t", F.posexplode("__v").alias("position", "__e"))
+    each = each.withColumn("position", F.col("position").cast("int"))
+    token = F.element_at("__t", F.col("position") + 1)
+    properties = F.expr("try_variant_get(__e, '$', 'map<string, variant>')")
+    texts = F.from_json(token, "map<string, string>")
+    entry = lambda name, value, text: F.struct(name.alias("property"), value.alias("__value"), text.alias("__text"))
+    rows = F.when(
+        F.expr("schema_of_variant(__e)").startswith(OBJECT),
+        F.transform(F.map_entries(properties), lambda e: entry(e["key"], e["value"], F.element_at(texts, e["key"]))),
+    ).otherwise(F.array(entry(F.lit(None).cast("string"), F.col("__e"), token)))
+    tag = _type_tag("__value", F.col("__text"), UNKNOWN)
+    written_out = F.regexp_replace(F.col("__text").try_cast("decimal(38,18)").cast("string"), r"\.?0+\z", "")
+    return (
+        each.select("call_id", "module", "routine", "position", F.inline(rows))
+        .withColumn("__text", _as_logged(F.col("__text")))
+        .withColumn("type_tag", tag)
+        .select(
+            "call_id",
+            "module",
+            "routine",
+            "position",
+            "property",
+            F.when(F.col("type_tag") == UNDEF, F.lit(None))
+            .when((F.col("type_tag") == MONEY) & F.col("__text").rlike("[eE]"), F.coalesce(written_out, "__text"))
+            .otherwise(F.col("__text"))
+            .alias("value"),
+            "type_tag",
+        )
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.accounts import account_class, currency_of, symbol_code_of
 from ledgerlens.functions.money import BALANCE, REPORT, in_units, plain_text, zero
+from ledgerlens.functions.scans import running_totals
 from ledgerlens.functions.times import wall_clock
 
 # Balance accounts of the P&L report: income accounts get symbol prefix "1",
@@ -415,6 +416,21 @@ def split_postings(postings: DataFrame, accounts: DataFrame) -> tuple[DataFrame,
 # ---------------------------------------------------------------- statements
 
 
+def account_statements(accounts: DataFrame, postings: DataFrame) -> DataFrame:
+    """Every posting of every account in order of date and id, numbered from 1
+    per account, with the balance after it.
+
+    Null amounts add nothing.  Accounts without postings and postings without
+    an account are absent.  No task holds a whole account: see
+    ``running_totals``."""
+    booked = unique_postings(postings.where(F.col("chapter").isNotNull()), *ACCOUNT_KEY, "posting_date", "amount")
+    lines = booked.join(accounts.select("account_id", *ACCOUNT_KEY), ACCOUNT_KEY).drop(*ACCOUNT_KEY)
+    totals = {"line_no": F.lit(1).cast("long"), "balance_after": F.col("amount")}
+    return running_totals(lines, ["account_id"], ["posting_date", "posting_id"], totals).select(
+        "account_id", "line_no", "posting_id", "posting_date", "amount", F.col("balance_after").cast(BALANCE).alias("balance_after")
+    )
+
+
 def late_posting_profile(postings: DataFrame) -> DataFrame:
     """Per posting month: postings, those recorded after the month closed,
     their signed sum and the largest delay in days (recording date minus

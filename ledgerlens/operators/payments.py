@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.accounts import class_in, is_account_number
-from ledgerlens.functions.keys import DOCUMENT_KEY_WIDTH, padded_key
+from ledgerlens.functions.keys import DOCUMENT_KEY_WIDTH, id_of_key, padded_key
 from ledgerlens.functions.text import contains_pattern, normalised_text
+from ledgerlens.operators.components import grouped_members
 
 # Document kinds, operation state and account classes used by the screening.
 SCREENED_DOC_KINDS = (201, 320, 16)
@@ -23,6 +24,7 @@ CLOSED_STATUS_KIND = 291
 CLOSED_STATUS_VALUE = 3
 CLIENT_ACCOUNT_CLASSES = ("401", "402", "403", "404", "405", "406", "407", "408")
 UNKNOWN_PARTY = -1
+BANK_PARTY = 1
 PARTY_OBJECT_TYPE = 3
 CLIENT_CODE_KIND = 1
 
@@ -68,6 +70,28 @@ def payments_in_status(
     )
 
 
+def payment_operations(
+    operations: DataFrame,
+    statuses: DataFrame,
+    status_kind: int = CLOSED_STATUS_KIND,
+    status_value: int = CLOSED_STATUS_VALUE,
+) -> DataFrame:
+    """``payment_id, operation_count, closed`` of every document that has
+    operations, of any kind; closed when one of them is in the given state."""
+    done = (
+        statuses.where((F.col("status_kind") == status_kind) & (F.col("status_value") == status_value))
+        .select("operation_id", F.lit(True).alias("done"))
+        .distinct()
+    )
+    return (
+        operations.select("operation_id", id_of_key("document_key", DOCUMENT_KEY_WIDTH).alias("payment_id"))
+        .where("payment_id is not null")
+        .join(done, "operation_id", "left")
+        .groupBy("payment_id")
+        .agg(F.count("*").alias("operation_count"), F.coalesce(F.max("done"), F.lit(False)).alias("closed"))
+    )
+
+
 def payments_without_operation(payments: DataFrame, operations: DataFrame) -> DataFrame:
     """Payments that no operation refers to, whatever its kind or status."""
     keys = operations.select(F.col("document_key").alias("__doc_key"))
@@ -172,6 +196,25 @@ def payment_parties(payments: DataFrame, known_only: bool = False) -> DataFrame:
     return parties.distinct()
 
 
+def is_client(party: str) -> Column:
+    """The party is known and not the bank itself; false for null."""
+    return F.coalesce(~F.col(party).isin(UNKNOWN_PARTY, BANK_PARTY), F.lit(False))
+
+
+def linked_client_groups(payments: DataFrame) -> DataFrame:
+    """``party_id, group_id, group_size`` of the clients that ``payments``
+    connect, directly or through others; a group is named by its lowest party.
+
+    Direction, amount and number of payments don't matter.  Unknown parties
+    and the bank itself link nobody."""
+    links = payments.where(is_client("payer_id") & is_client("receiver_id")).select(
+        F.col("payer_id").alias("a"), F.col("receiver_id").alias("b")
+    )
+    return grouped_members(links).select(
+        F.col("node").alias("party_id"), F.col("root").alias("group_id"), F.col("size").alias("group_size")
+    )
+
+
 def client_codes(codes: DataFrame, object_type: int = PARTY_OBJECT_TYPE, code_kind: int = CLIENT_CODE_KIND) -> DataFrame:
     return codes.where((F.col("object_type") == object_type) & (F.col("code_kind") == code_kind)).select(
         F.col("object_id").alias("party_id"), "code"

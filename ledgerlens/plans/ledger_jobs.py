@@ -270,6 +270,11 @@ def account_turnover_by_month(
     return ledger.account_turnover_by_month(accounts, postings, first, last)
 
 
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting of every account in order, with the balance after it."""
+    return ledger.account_statements(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "postings"))
+
+
 # ------------------------------------------------------------------ SQL
 # The same questions in DuckDB SQL over views named after the tables.
 
@@ -529,3 +534,11 @@ SELECT account_id, month, CAST(closing - inflow + outflow AS DECIMAL(38,4)) AS o
        CAST(closing AS DECIMAL(38,4)) AS closing_balance
 FROM m
 """
+
+ACCOUNT_STATEMENTS_SQL = """
+WITH p AS (SELECT DISTINCT posting_id, account_no, chapter, posting_date, amount FROM postings)
+SELECT account_id, row_number() OVER w AS line_no, posting_id, posting_date, amount,
+       CAST(coalesce(sum(amount) OVER w, 0) AS DECIMAL(38,4)) AS balance_after
+FROM p JOIN accounts a ON a.account_no = p.account_no AND a.chapter = p.chapter
+WINDOW w AS (PARTITION BY account_id ORDER BY posting_date, posting_id ROWS UNBOUNDED PRECEDING)
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import lookups, payments as pay
+from ledgerlens.operators import lookups, mart, payments as pay, swift
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources.sinks import write_parquet
 from ledgerlens.sources.tables import read_table, read_tables
@@ -141,6 +141,36 @@ def screened_party_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.screened_party_exposure(screened_payments(spark, data_dir))
 
 
+def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients connected by loan-repayment payments, to review borrowers together."""
+    return pay.linked_client_groups(screened_payments(spark, data_dir))
+
+
+def payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide payment table by value month; return it as written."""
+    names = ("payments", "payment_texts", "operations", "operation_statuses", "object_categories", "notes")
+    wide = mart.payment_mart(*read_tables(spark, data_dir, *names))
+    path = write_parquet(wide, f"{new_run_dir(spark, 'payment_mart')}/payments", [mart.MONTH])
+    return spark.read.schema(wide.schema).parquet(path).drop(mart.MONTH)
+
+
+def reconcile_payments_with_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments closed but not booked, booked but not closed, or out of balance."""
+    return mart.reconcile_payments_with_ledger(
+        *read_tables(spark, data_dir, "payments", "postings", "operations", "operation_statuses")
+    )
+
+
+def reconcile_swift_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value date and amount of every payment's SWIFT note, and whether they agree."""
+    return swift.reconcile_swift_notes(*read_tables(spark, data_dir, "payments", "notes"))
+
+
+def swift_note_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SWIFT note, field by field, in readable text."""
+    return swift.note_fields(read_table(spark, data_dir, "notes"))
+
+
 # ------------------------------------------------------------------ SQL
 
 
@@ -267,3 +297,32 @@ SELECT party_id, currency,
        count(DISTINCT payment_id) AS payments
 FROM sides WHERE party_id IS NOT NULL AND party_id <> -1 GROUP BY party_id, currency
 """
+
+LINKED_CLIENT_GROUPS_SQL = f"""
+WITH RECURSIVE {_SCREENED},
+l AS (SELECT payer_id AS a, receiver_id AS b FROM screened
+      WHERE payer_id NOT IN (-1, 1) AND receiver_id NOT IN (-1, 1) AND payer_id <> receiver_id),
+e AS (SELECT a, b FROM l UNION SELECT b, a FROM l),
+r AS (SELECT a AS party_id, a AS other FROM e UNION SELECT r.party_id, e.b FROM r JOIN e ON e.a = r.other)
+SELECT party_id, min(other) AS group_id, count(*) AS group_size FROM r GROUP BY party_id
+"""
+
+_STATES = """
+ops AS (SELECT o.document_key, count(*) AS n,
+               bool_or(EXISTS (SELECT 1 FROM operation_statuses s WHERE s.operation_id = o.operation_id
+                                 AND s.status_kind = 291 AND s.status_value = 3)) AS closed
+        FROM operations o GROUP BY 1)
+"""
+
+RECONCILE_PAYMENTS_WITH_LEDGER_SQL = f"""
+WITH {_STATES},
+b AS (SELECT document_id, count(*) AS n, coalesce(sum(amount), 0) AS net
+      FROM (SELECT DISTINCT posting_id, document_id, amount FROM postings) GROUP BY 1),
+j AS (SELECT p.payment_id, coalesce(ops.closed, false) AS closed, coalesce(b.n, 0) AS n, coalesce(b.net, 0) AS net
+      FROM payments p LEFT JOIN b ON b.document_id = p.payment_id
+      LEFT JOIN ops ON ops.document_key = lpad(CAST(p.payment_id AS VARCHAR), 34, '0')),
+f AS (SELECT payment_id, CASE WHEN closed AND n = 0 THEN 'not_booked' WHEN NOT closed AND n > 0 THEN 'not_closed'
+                              WHEN closed AND net <> 0 THEN 'unbalanced' END AS finding,
+             n AS posting_count, CAST(net AS DECIMAL(38,4)) AS net_amount FROM j)
+SELECT * FROM f WHERE finding IS NOT NULL
+"""

@@ -6,6 +6,7 @@ with a processing-time trigger against a landing folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import ledger_jobs, note_jobs, payment_jobs
 from ledgerlens.session import new_run_dir
@@ -19,9 +20,12 @@ from ledgerlens.streaming.batches import (
     streamed_packs,
 )
 from ledgerlens.streaming.notes import (
+    compact_changes,
+    newest_base,
     notes_with_changes,
     read_changes,
     start_audit_commands,
+    start_base,
     start_note_changes,
     start_note_rejects,
 )
@@ -82,6 +86,26 @@ def stream_note_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return notes_with_changes(read_table(spark, data_dir, "notes"), read_changes(spark, f"{run}/changes"))
 
 
+def compact_note_changes(spark: SparkSession, data_dir: str, batches: int = 4, compact_every: int = 2) -> DataFrame:
+    """Stream the command log in several batches, folding the changes into a new
+    base every ``compact_every`` batches and at the end; the last base's notes."""
+    run = new_run_dir(spark, "compact_note_changes")
+    bases, changes = f"{run}/bases", f"{run}/changes"
+    start_base(read_table(spark, data_dir, "notes"), bases)
+    in_order = read_table(spark, data_dir, "note_commands").withColumn("row", F.monotonically_increasing_id())
+    in_order.repartitionByRange(batches, "row").sortWithinPartitions("row").drop("row").write.parquet(f"{run}/log")
+
+    def compact(batch_id: int) -> None:
+        if batch_id % compact_every == compact_every - 1:
+            compact_changes(spark, bases, changes, batch_id)
+
+    log = read_stream(spark, f"{run}/log", "note_commands", file_glob="*.parquet", max_files_per_trigger=1)
+    query = start_note_changes(log, changes, f"{run}/checkpoint", after_batch=compact)
+    run_to_end(query)
+    compact_changes(spark, bases, changes, read_changes(spark, changes).agg(F.max("batch_id")).first()[0])
+    return newest_base(spark, bases).notes
+
+
 def stream_note_command_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejects output of the streaming note job."""
     run = _note_stream_run(spark, data_dir)
@@ -142,6 +166,7 @@ FROM p GROUP BY account_no, chapter
 
 STREAM_SCREEN_PAYMENTS_SQL = payment_jobs.SCREEN_PAYMENTS_SQL
 STREAM_NOTE_COMMANDS_SQL = note_jobs.APPLY_NOTE_COMMANDS_SQL
+COMPACT_NOTE_CHANGES_SQL = note_jobs.APPLY_NOTE_COMMANDS_SQL
 STREAM_NOTE_COMMAND_REJECTS_SQL = note_jobs.APPLY_NOTE_COMMAND_REJECTS_SQL
 STREAM_AUDIT_NOTE_COMMANDS_SQL = note_jobs.AUDIT_NOTE_COMMANDS_SQL
 

@@ -3,6 +3,9 @@ if it does, so a job never overwrites (and thereby deletes) existing data."""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +46,15 @@ def write_quoted_csv(lines: DataFrame, path: str, order_by: list[str]) -> str:
     return path
 
 
+def append_dump(dump: DataFrame, log_path: str) -> DataFrame:
+    """Append ``dump`` to the log in ``log_path``, under a ``dump`` name of its
+    own, and return it as written; earlier dumps stay as they are."""
+    spark, name = dump.sparkSession, f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    path = f"{log_path}/dump={name}"
+    dump.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(dump.schema).parquet(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, line) of the text files in ``path``, numbered in file order.
 

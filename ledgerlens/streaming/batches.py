@@ -42,20 +42,25 @@ def start_assign_packs(
     """Emit each request with its pack_id, and again when a late request changes it.
 
     Every batch takes up the requests that still wait for a closing request,
-    and the stored packs that end at or after the lowest new ``seq``: only
-    those can gain or lose rows.  When requests arrive in order there are none
-    of the latter, and file statistics skip the older batches."""
+    and the stored packs that a new request of their session can reach: those
+    from its lowest new ``seq`` to the first that ends at or after its highest.
+    When requests arrive in order there are none of the latter, and file
+    statistics skip the older batches."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         names = STEP_REQUESTS.fieldNames()
         pending = batch.select(*names)
+        sessions = pending.groupBy("session_id").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
         lowest = pending.agg(F.min("seq")).first()[0]
         if batch_id > 0:
             table = spark.read.schema(_stored(PACKED, OPEN)).parquet(out_path).where(F.col(BATCH) < batch_id)
             waiting = F.col(OPEN) & (F.col(BATCH) == batch_id - 1)
-            reached = ~F.col(OPEN) & (F.col("pack_id") >= F.lit(lowest)) & (F.col("pack_mode") != RUN_ALONE)
-            pending = table.where(waiting).unionByName(table.where(reached)).select(*names).unionByName(pending).distinct()
+            later = ~F.col(OPEN) & (F.col("pack_id") >= F.lit(lowest)) & (F.col("pack_mode") != RUN_ALONE)
+            packed = table.where(later).join(sessions, "session_id").where(F.col("pack_id") >= F.col("low"))
+            ends = packed.where(F.col("pack_id") >= F.col("high")).groupBy("session_id").agg(F.min("pack_id").alias("last"))
+            reached = packed.join(ends, "session_id", "left").where("last is null or pack_id <= last").select(*names)
+            pending = table.where(waiting).select(*names).unionByName(reached).unionByName(pending).distinct()
         still_open = (F.col("pack_mode") == ADD_TO_PACK) & F.col("pack_id").isNull()
         _append(assign_packs(pending).withColumn(OPEN, F.coalesce(still_open, F.lit(False))), out_path, batch_id, OPEN)
 
