@@ -11,6 +11,7 @@ from ledgerlens.llm import (
     decontamination,
     line_templates,
     near_duplicates,
+    packing,
     personal_data,
     quality,
     repeated_passages,
@@ -88,3 +89,13 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document in full training sequences, with its length and checksum."""
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        packed = packing.pack_documents(read(spark, folder, "documents"), file.read())
+    length = F.octet_length("ids") / 4
+    return packed.select(
+        "doc_id", "start", length.cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step"
+    )

@@ -30,8 +30,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import components
 from ledgerlens.llm.words import mix, slices, text_bytes, word_table
+from ledgerlens.operators.components import components
 from ledgerlens.session import new_run_dir
 
 COORDINATES, TREES, DEPTH, SECOND_CHILD = 128, 12, 3, 0.25

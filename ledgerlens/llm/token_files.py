@@ -82,12 +82,13 @@ class WordwiseTokenizer:
 
     Byte-level pre-tokenization always starts a new token at a single blank
     between two words, so a text without runs of blanks can be encoded word by
-    word with the same ids.  Other texts go to the tokenizer whole.
+    word with the same ids.  Other texts, and those that contain the string of
+    a special token, go to the tokenizer whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one character per byte
@@ -121,7 +122,7 @@ class WordwiseTokenizer:
         """Ids of each text, given in UTF-8."""
         if len(self.hashes) > CACHED_WORDS:
             self._forget()
-        plain = [b"  " not in t and not t.startswith(b" ") and not t.endswith(b" ") for t in texts]
+        plain = [b"  " not in t and not t.startswith(b" ") and not t.endswith(b" ") and not any(s in t for s in self.special) for t in texts]
         table = word_table([t if p else b"" for t, p in zip(texts, plain, strict=True)], blank_only=True)
         opening = table.first[:-1][np.diff(table.first) > 0]
         table.hashes[opening] = mix(table.hashes[opening])  # a text's first word has no blank before it, hence other ids
@@ -146,7 +147,7 @@ class WordwiseTokenizer:
 
 
 @lru_cache(1)
-def _tokenizer(definition: str) -> WordwiseTokenizer:
+def worker_tokenizer(definition: str) -> WordwiseTokenizer:
     """One tokenizer per Python worker."""
     return WordwiseTokenizer(definition)
 
@@ -172,7 +173,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         part, total, out = TaskContext.get().partitionId(), 0, None
         store, root = fs.FileSystem.from_uri(folder)
         own = f"{root}/.{uuid.uuid4().hex}"
-        tokenizer = _tokenizer(definition)
+        tokenizer = worker_tokenizer(definition)
         end = np.array([end_id], "<u4")
         for batch in slices(batches, 4 << 20):
             if out is None:

@@ -66,7 +66,6 @@ def test_token_files_match_the_tokenizer(spark, vocabulary, scratch_dir):
         manifest = tf.write_token_files(documents(spark, ODD), file.read(), f"{scratch_dir}/ids")
     rows = sorted(tf.read_token_files(manifest, f"{scratch_dir}/ids", with_ids=True).collect())
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     for row, text in zip(rows, ODD, strict=True):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         assert row.ids == ids and row.start == start and row.n_tokens == len(ids)

@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from ledgerlens.llm import near_duplicates as nd
-from ledgerlens.llm.components import components
+from ledgerlens.operators.components import components
 from tests.llm.odd_texts import ODD, documents
 
 
