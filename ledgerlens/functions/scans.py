@@ -19,6 +19,8 @@ range partitioned by group and order, so partitions take the place of blocks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,34 @@ from ledgerlens.session import new_run_dir
 DEFAULT_BLOCK = 1 << 16
 
 
+def _running(
+    df: DataFrame, group_cols: list[str], order_cols: list, values: dict[str, Column], combine: Callable, merge: Callable, upto: int
+) -> DataFrame:
+    """Add each of ``values`` combined over the rows of the same group up to ``upto`` rows from this one.
+
+    ``merge`` joins what earlier partitions and this one give; see ``running_totals``."""
+    spark, path, part = df.sparkSession, new_run_dir(df.sparkSession, "running"), "__part"
+    own = {f"__own_{name}": value for name, value in values.items()}
+    laid_out = df.withColumns(own).repartitionByRange(*group_cols, *order_cols)
+    laid_out.withColumn(part, F.spark_partition_id()).write.parquet(path)
+    placed = spark.read.parquet(path)
+
+    before = Window.partitionBy(*group_cols).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        placed.groupBy(*group_cols, part)
+        .agg(*[combine(c).alias(c) for c in own])
+        .select(*group_cols, part, F.count(part).over(before).alias("__earlier"), *[combine(c).over(before).alias(f"{c}_before") for c in own])
+        .where("__earlier > 0")
+        .drop("__earlier")
+    )
+    rows = Window.partitionBy(part, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upto)
+    joined = placed.join(F.broadcast(carried), [*group_cols, part], "left")
+    for name, c in zip(values, own, strict=True):
+        kind = placed.select(combine(c).alias(c)).schema[c].dataType
+        joined = joined.withColumn(name, merge(combine(c).over(rows), F.col(f"{c}_before"), F.lit(0)).cast(kind))
+    return joined.select(*df.columns, *values)
+
+
 def running_totals(
     df: DataFrame, group_cols: list[str], order_cols: list[str], totals: dict[str, Column]
 ) -> DataFrame:
@@ -40,29 +70,21 @@ def running_totals(
     its first group reached in earlier ones.  Only that one group per partition
     continues an earlier one, so the carried sums have at most one row per
     partition and are broadcast."""
-    spark, path, part = df.sparkSession, new_run_dir(df.sparkSession, "running_totals"), "__part"
-    own = {f"__own_{name}": value for name, value in totals.items()}
-    laid_out = df.withColumns(own).repartitionByRange(*group_cols, *order_cols)
-    laid_out.withColumn(part, F.spark_partition_id()).write.parquet(path)
-    placed = spark.read.parquet(path)
+    merge = lambda here, earlier, nothing: F.coalesce(here, nothing) + F.coalesce(earlier, nothing)
+    return _running(df, group_cols, order_cols, totals, F.sum, merge, Window.currentRow)
 
-    before = Window.partitionBy(*group_cols).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        placed.groupBy(*group_cols, part)
-        .agg(*[F.sum(c).alias(c) for c in own])
-        .select(*group_cols, part, F.count(part).over(before).alias("__earlier"), *[F.sum(c).over(before).alias(f"{c}_before") for c in own])
-        .where("__earlier > 0")
-        .drop("__earlier")
-    )
-    upto = Window.partitionBy(part, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = placed.join(F.broadcast(carried), [*group_cols, part], "left")
-    for name, c in zip(totals, own, strict=True):
-        kind = placed.select(F.sum(c).alias(c)).schema[c].dataType
-        nothing = F.lit(0).cast(kind)
-        joined = joined.withColumn(
-            name, (F.coalesce(F.sum(c).over(upto), nothing) + F.coalesce(f"{c}_before", nothing)).cast(kind)
-        )
-    return joined.select(*df.columns, *totals)
+
+def earlier_maximum(df: DataFrame, group_cols: list[str], order_cols: list, name: str, value: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` of the rows of the same group before
+    this one in ``order_cols`` order (names or sorted columns); null when there
+    is none.  Conditions and work are those of ``running_totals``."""
+    return _running(df, group_cols, order_cols, {name: F.col(value)}, F.max, lambda here, earlier, _: F.greatest(here, earlier), -1)
+
+
+def later_minimum(df: DataFrame, group_cols: list[str], order_col: str, name: str, value: str) -> DataFrame:
+    """Add ``name``: the smallest ``value`` of the rows of the same group after
+    this one in ``order_col`` order; null when there is none."""
+    return _running(df, group_cols, [F.desc(order_col)], {name: F.col(value)}, F.min, lambda here, later, _: F.least(here, later), -1)
 
 
 def running_count(

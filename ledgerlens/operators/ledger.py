@@ -250,9 +250,10 @@ def pnl_report(
     return report.withColumn("total_amount", (F.col("local_amount") + F.col("foreign_amount")).cast(REPORT))
 
 
-def report_lines(report: DataFrame) -> DataFrame:
+def report_lines(report: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The report as the text fields written to the file, in symbol order."""
     return report.select(
+        *by,
         F.col("symbol").cast("string").alias("symbol"),
         *[
             plain_text(F.col(c), report.schema[c].dataType.scale).alias(c)

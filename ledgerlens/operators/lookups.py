@@ -269,6 +269,26 @@ def category_changes_between(
     return out.where(~F.col("before").eqNullSafe(F.col("after")))
 
 
+def category_correction_impact(
+    df: DataFrame, categories: DataFrame, cutoff: dt.datetime, id_col: str, date_col: str, group_id: int = 1
+) -> DataFrame:
+    """Rows of ``df`` whose party's category on ``date_col`` changed because of
+    history rows recorded at ``cutoff`` or later, with ``before`` and ``after``.
+
+    The lookup runs backwards first: only rows whose date lies in the validity
+    of such a correction can have changed, and only these are looked up in the
+    history without and with the corrections."""
+    ensure_checkpoint_dir(df.sparkSession)
+    moment = recording_moment()
+    limit = F.lit((cutoff.date() - dt.date(1970, 1, 1)).days * 86400 + cutoff.hour * 3600 + cutoff.minute * 60 + cutoff.second)
+    corrections = categories.where(moment >= limit)
+    reached = category_as_of(df, corrections, id_col, date_col, group_id=group_id, out="__any", with_winners=True)
+    touched = reached.where("winners is not null").drop("winners", "__any").checkpoint()
+    old = category_as_of(touched, categories.where(moment < limit), id_col, date_col, group_id=group_id, out="before", only_probed=True)
+    both = category_as_of(old, categories, id_col, date_col, group_id=group_id, out="after", only_probed=True)
+    return both.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
 DAYS_PER_BLOCK = 1024
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.scans import earlier_maximum, later_minimum
 from ledgerlens.functions.times import wall_clock_micros
 
 SET, DELETE = 1, 2
@@ -105,6 +106,27 @@ def apply_note_commands(notes: DataFrame, commands: DataFrame) -> tuple[DataFram
     return apply_winners(notes, winning_commands(valid_commands(commands))), command_rejects(commands)
 
 
+def note_history(notes: DataFrame, commands: DataFrame) -> DataFrame:
+    """Every note there ever was, with the time it was in force: ``valid_from``
+    (null for the rows of ``notes``) and ``valid_to`` (null while in force).
+
+    A valid command takes effect when it is issued, unless one of the same key
+    with a higher ``seq`` was issued by then.  It ends the key's notes, and a set
+    starts a new one.  The commands that take effect rise in both time and
+    ``seq``, so each is found from the highest ``seq`` before it and ended by the
+    next.  Both scans spread a hot key over several tasks."""
+    latest = F.max_by(F.struct("seq", "op", "note_value"), "seq").alias("c")
+    issued = valid_commands(commands).groupBy(*NOTE_KEY, "ts").agg(latest).select(*NOTE_KEY, "ts", "c.*")
+    effective = earlier_maximum(issued, NOTE_KEY, ["ts"], "__known", "seq").where("__known is null or seq > __known").drop("__known")
+    ended = later_minimum(effective, NOTE_KEY, "ts", "valid_to", "ts")
+    added = ended.where(F.col("op") == SET).select(
+        F.col("seq").alias("note_id"), *NOTE_KEY, F.encode("note_value", "UTF-8").alias("payload"), F.col("ts").alias("valid_from"), "valid_to"
+    )
+    first = effective.groupBy(*NOTE_KEY).agg(F.min("ts").alias("valid_to"))
+    base = notes.join(first, NOTE_KEY, "left").select(*NOTE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to")
+    return base.unionByName(added)
+
+
 # Two opposite commands for one key issued this close together race: the
 # outcome depends on which sender got the higher seq.  Commands are settled
 # per business day, so the default window is one day.

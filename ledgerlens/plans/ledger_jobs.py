@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import ledger
+from ledgerlens.operators import closing, ledger, snapshots
 from ledgerlens.session import ensure_checkpoint_dir, new_run_dir
 from ledgerlens.sources.sinks import read_lines, write_parquet, write_quoted_csv
 from ledgerlens.sources.tables import read_table
@@ -270,6 +270,27 @@ def account_turnover_by_month(
     return ledger.account_turnover_by_month(accounts, postings, first, last)
 
 
+def balance_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end balances with every later correction, from a store refreshed
+    until all postings are recorded; here a year's refreshes at a time."""
+    accounts, postings = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "postings")
+    store = f"{new_run_dir(spark, 'balance_snapshots')}/snapshots"
+    last = max(LAST_MONTH, postings.agg(F.max(snapshots.due_on())).first()[0] or LAST_MONTH)
+    for i, year in enumerate(range(FIRST_MONTH.year, last.year + 1)):
+        upto = min(last, dt.date(year, 12, 31))
+        snapshots.refresh_snapshots(spark, store, accounts, postings, ledger.month_ends(FIRST_MONTH, FIRST_MONTH)[0], LAST_MONTH, upto, started=i > 0)
+    return snapshots.read_snapshots(spark, store)
+
+
+def close_months(spark: SparkSession, data_dir: str, first: dt.date = FIRST_MONTH, last: dt.date = LAST_MONTH) -> DataFrame:
+    """Close all months: store ledger, quarantine and reports; return the control totals."""
+    accounts, postings = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "postings")
+    store = new_run_dir(spark, "close_months")
+    closing.start_closes(spark, store)
+    closing.close_months(spark, store, accounts, postings, ledger.month_ends(first, last))
+    return closing.read_closes(spark, store).select(closing.TOTALS)
+
+
 def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting of every account in order, with the balance after it."""
     return ledger.account_statements(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "postings"))
@@ -542,3 +563,47 @@ SELECT account_id, row_number() OVER w AS line_no, posting_id, posting_date, amo
 FROM p JOIN accounts a ON a.account_no = p.account_no AND a.chapter = p.chapter
 WINDOW w AS (PARTITION BY account_id ORDER BY posting_date, posting_id ROWS UNBOUNDED PRECEDING)
 """
+
+BALANCE_SNAPSHOTS_SQL = f"""
+WITH {_MONTH_ENDS},
+p AS (SELECT DISTINCT posting_id, account_no, chapter, posting_date, recorded_at, amount FROM postings),
+r AS (SELECT CAST(last_day(CAST(d AS DATE)) AS DATE) AS refreshed_on
+      FROM range(TIMESTAMP '2019-01-01', (SELECT max(greatest(recorded_at, posting_date, TIMESTAMP '2022-12-01'))
+                                          + INTERVAL 1 MONTH FROM p), INTERVAL 1 MONTH) t(d)),
+c AS (SELECT a.account_id, greatest(posting_date, DATE '2019-01-31') AS dated,
+             last_day(greatest(posting_date, CAST(recorded_at AS DATE))) AS due, sum(amount) AS amount
+      FROM p JOIN accounts a ON a.account_no = p.account_no AND a.chapter = p.chapter GROUP BY 1, 2, 3),
+b AS (SELECT g.account_id, g.month_end, g.refreshed_on, coalesce(sum(c.amount), 0) AS balance
+      FROM (SELECT account_id, month_end, refreshed_on FROM accounts, me, r WHERE refreshed_on >= month_end
+              AND (refreshed_on = month_end OR refreshed_on IN (SELECT due FROM c WHERE c.account_id = accounts.account_id))) g
+      LEFT JOIN c ON c.account_id = g.account_id AND c.dated <= g.month_end AND c.due <= g.refreshed_on
+      GROUP BY ALL),
+v AS (SELECT *, lag(balance) OVER (PARTITION BY account_id, month_end ORDER BY refreshed_on) AS earlier FROM b)
+SELECT account_id, month_end, refreshed_on, CAST(balance AS DECIMAL(38,4)) AS balance
+FROM v WHERE refreshed_on = month_end OR balance <> earlier
+"""
+
+CLOSE_MONTHS_SQL = f"""
+WITH {_MONTH_ENDS},
+acc AS ({_PNL_ACCOUNTS}),
+p AS (SELECT *, EXISTS (SELECT 1 FROM accounts a WHERE a.account_no = q.account_no AND a.chapter = q.chapter)
+                  AND amount IS NOT NULL AS good,
+             (SELECT min(month_end) FROM me WHERE q.posting_date <= month_end
+                AND q.recorded_at < month_end + INTERVAL 10 DAY) AS close
+      FROM (SELECT DISTINCT * FROM postings) q),
+g AS (SELECT * FROM p WHERE good AND close IS NOT NULL),
+amt AS (SELECT me.month_end, acc.account_id,
+               CAST(CAST(abs(coalesce(sum(g.amount), 0)) AS DECIMAL(28,4)) * CAST(0.001 AS DECIMAL(4,3))
+                    AS DECIMAL(28,7)) AS amount
+        FROM acc CROSS JOIN me
+        LEFT JOIN g ON g.account_no = acc.account_no AND g.chapter = acc.chapter AND g.close <= me.month_end
+        GROUP BY ALL)
+SELECT month_end,
+       (SELECT count(*) FROM g WHERE close = month_end) AS loaded,
+       (SELECT count(*) FROM p WHERE close = month_end AND NOT good) AS rejected,
+       (SELECT count(*) FROM g WHERE close = month_end AND posting_date < date_trunc('month', month_end)) AS late,
+       CAST((SELECT coalesce(sum(amount), 0) FROM g WHERE close <= month_end) AS DECIMAL(38,4)) AS ledger_total,
+       CAST((SELECT coalesce(sum(amount), 0) FROM amt WHERE amt.month_end = me.month_end) AS DECIMAL(38,7))
+         AS report_total
+FROM me
+"""

@@ -17,6 +17,8 @@ from ledgerlens.sources.tables import read_table, read_tables
 CATEGORY_GROUP = 1
 YEAR_END_BEFORE, YEAR_END_AFTER = dt.date(2020, 12, 31), dt.date(2021, 12, 31)
 FLAPPING_CHANGES = 2
+# Reports up to this moment were made without the corrections recorded since.
+REPORT_CUTOFF = dt.datetime(2022, 1, 10)
 
 
 def _receiver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,13 @@ def swift_note(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.swift_note(payments.select("payment_id"), notes, "payment_id")
 
 
+def category_correction_impact(spark: SparkSession, data_dir: str, cutoff: dt.datetime = REPORT_CUTOFF) -> DataFrame:
+    """Payments whose receiver category changed through rows recorded after the report cutoff."""
+    payments, categories = read_tables(spark, data_dir, "payments", "object_categories")
+    dated = payments.select("payment_id", "receiver_id", "value_date")
+    return lookups.category_correction_impact(dated, categories, cutoff, "receiver_id", "value_date", CATEGORY_GROUP)
+
+
 # ------------------------------------------------------------------ SQL
 
 _CANDIDATES = """
@@ -139,3 +148,19 @@ cats AS (
   FROM parties p)
 SELECT object_id, before, after FROM cats WHERE before IS DISTINCT FROM after
 """
+
+
+def _payment_categories(history: str) -> str:
+    """payment_id and category from the rows of the history that ``history`` allows."""
+    body = CATEGORY_AS_OF_SQL.replace("WHERE general_flag = 'X'", f"WHERE {history} AND general_flag = 'X'")
+    return f"SELECT payment_id, category FROM ({body})"
+
+
+_BEFORE_CUTOFF = "sys_date < DATE '2022-01-10'"  # the cutoff is at midnight
+
+CATEGORY_CORRECTION_IMPACT_SQL = f"""
+SELECT p.payment_id, p.receiver_id, p.value_date, b.category AS before, a.category AS after
+FROM payments p JOIN ({_payment_categories(_BEFORE_CUTOFF)}) b ON b.payment_id = p.payment_id
+JOIN ({_payment_categories("true")}) a ON a.payment_id = p.payment_id
+WHERE a.category IS DISTINCT FROM b.category
+"""

@@ -61,6 +61,11 @@ def notes_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = NOTES_
     return nt.apply_note_commands(notes, commands.where(F.col("ts") < wall_clock(moment)))[0]
 
 
+def note_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every note with the time it was in force, so that any moment can be looked up."""
+    return nt.note_history(*read_tables(spark, data_dir, "notes", "note_commands"))
+
+
 def note_command_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Note keys that received a set and a delete within one day of each
     other, with the winning command, to audit racing senders."""
@@ -172,3 +177,17 @@ SELECT object_type, object_key, note_kind,
 FROM r GROUP BY object_type, object_key, note_kind
 HAVING count(*) FILTER (WHERE racing) > 0
 """
+
+NOTE_HISTORY_SQL = f"""
+WITH c AS (SELECT DISTINCT seq, ts, op, object_type, object_key, note_kind, note_value FROM note_commands),
+v AS (SELECT * FROM c WHERE ({_REASON}) IS NULL),
+e AS (SELECT * FROM v WHERE NOT EXISTS (SELECT 1 FROM v o WHERE o.object_type = v.object_type
+        AND o.object_key = v.object_key AND o.note_kind = v.note_kind AND o.seq > v.seq AND o.ts <= v.ts)),
+h AS (SELECT *, lead(ts) OVER (PARTITION BY object_type, object_key, note_kind ORDER BY ts) AS valid_to FROM e)
+SELECT n.note_id, n.object_type, n.object_key, n.note_kind, n.payload, CAST(NULL AS TIMESTAMP) AS valid_from,
+       (SELECT min(ts) FROM e WHERE e.object_type = n.object_type AND e.object_key = n.object_key
+                                AND e.note_kind = n.note_kind) AS valid_to
+FROM notes n
+UNION ALL
+SELECT seq, object_type, object_key, note_kind, encode(note_value), ts, valid_to FROM h WHERE op = 1
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import lookups, mart, payments as pay, swift
+from ledgerlens.operators import lookups, mart, payments as pay, swift, text_search, tracing
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources.sinks import write_parquet
 from ledgerlens.sources.tables import read_table, read_tables
@@ -16,6 +16,7 @@ from ledgerlens.sources.tables import read_table, read_tables
 KEYWORD = "возврат займа"
 PERIOD_FROM, PERIOD_TO = dt.date(2020, 1, 1), dt.date(2021, 12, 31)
 KEYWORDS = ["возврат займа", "loan repayment", "заработной платы", "налог", "o'neil\\co"]
+SEARCHED_KEYWORDS = ["возврат_займа", "договор_ № 7", "НДС 20%руб.", "O'Neil\\Co", "VAT included", "№7"]
 VIEW_AFTER, VIEW_BEFORE = dt.date(2021, 3, 1), dt.date(2021, 4, 1)
 PAYMENT_COLUMNS = [
     "payment_id",
@@ -146,12 +147,36 @@ def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.linked_client_groups(screened_payments(spark, data_dir))
 
 
-def payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide payment table by value month; return it as written."""
+def new_payment_mart(spark: SparkSession, data_dir: str) -> str:
+    """Build and store the mart; the folder it is in."""
     names = ("payments", "payment_texts", "operations", "operation_statuses", "object_categories", "notes")
-    wide = mart.payment_mart(*read_tables(spark, data_dir, *names))
-    path = write_parquet(wide, f"{new_run_dir(spark, 'payment_mart')}/payments", [mart.MONTH])
-    return spark.read.schema(wide.schema).parquet(path).drop(mart.MONTH)
+    store = new_run_dir(spark, "payment_mart")
+    mart.store_mart(mart.payment_mart(*read_tables(spark, data_dir, *names)), store)
+    return store
+
+
+def trace_repaid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients that repaid loan money may have reached through later payments, and when."""
+    payments, operations, statuses = read_tables(spark, data_dir, "payments", "operations", "operation_statuses")
+    return tracing.trace_onward(screened_payments(spark, data_dir), pay.payments_in_status(payments, operations, statuses))
+
+
+def search_payment_texts(spark: SparkSession, data_dir: str, keywords: list[str] | None = None) -> DataFrame:
+    """Search all purpose texts for several keywords, from a stored index.
+
+    The index is made from the older payments' texts, then the newer ones' are added."""
+    texts = read_table(spark, data_dir, "payment_texts")
+    store = f"{new_run_dir(spark, 'search_payment_texts')}/index"
+    newest = texts.agg(F.percentile_approx("payment_id", 0.9)).first()[0]
+    older = F.col("payment_id") <= F.lit(newest)
+    text_search.add_texts(texts.where(older), store)
+    text_search.add_texts(texts.where(~older), store)
+    return text_search.search(spark, store, keywords or SEARCHED_KEYWORDS)
+
+
+def payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the wide payment table by value month; return it as stored."""
+    return mart.read_mart(spark, new_payment_mart(spark, data_dir)).drop(mart.MONTH)
 
 
 def reconcile_payments_with_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,3 +351,19 @@ f AS (SELECT payment_id, CASE WHEN closed AND n = 0 THEN 'not_booked' WHEN NOT c
              n AS posting_count, CAST(net AS DECIMAL(38,4)) AS net_amount FROM j)
 SELECT * FROM f WHERE finding IS NOT NULL
 """
+
+SEARCH_PAYMENT_TEXTS_SQL = f"""
+WITH k AS (SELECT unnest([{', '.join(map(_quote, SEARCHED_KEYWORDS))}]) AS keyword)
+SELECT DISTINCT keyword, payment_id FROM payment_texts t, k WHERE {_matches('t.ground', 'k.keyword')}
+"""
+
+TRACE_REPAID_LOANS_SQL = f"""
+WITH RECURSIVE {_SCREENED},
+s AS (SELECT receiver_id AS party_id, min(value_date) AS reached_on FROM screened
+      WHERE receiver_id NOT IN (-1, 1) GROUP BY 1),
+l AS (SELECT DISTINCT payer_id, receiver_id, value_date FROM in_status
+      WHERE payer_id NOT IN (-1, 1) AND receiver_id NOT IN (-1, 1) AND value_date IS NOT NULL),
+r AS (SELECT party_id, reached_on FROM s
+      UNION SELECT l.receiver_id, l.value_date FROM r JOIN l ON l.payer_id = r.party_id AND l.value_date >= r.reached_on)
+SELECT party_id, min(reached_on) AS reached_on, party_id IN (SELECT party_id FROM s) AS direct FROM r GROUP BY party_id
+"""
