@@ -18,6 +18,7 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
+SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Mean log-likelihood ratio per transition from which a token counts as random.
@@ -25,8 +26,11 @@ THRESHOLD = 0.5
 
 
 def _spans(kind: int, pieces: Column, found: Column, keep: Column) -> Column:
-    """Spans of matches from the texts between them (``pieces``) and the matches themselves."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("spans"))
+    """Spans of matches from the texts between them (``pieces``) and the matches themselves.
+
+    The three arrays are zipped first: read by position, they would be computed
+    again for every match."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(done: Column, item: Column) -> Column:
         begin = done["at"] + F.length(item["piece"])
@@ -34,8 +38,31 @@ def _spans(kind: int, pieces: Column, found: Column, keep: Column) -> Column:
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(item["keep"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    items = F.transform(found, lambda x, i: F.struct(F.get(pieces, i).alias("piece"), x.alias("found"), F.get(keep, i).alias("keep")))
-    return F.aggregate(items, start, step, lambda done: done["spans"])
+    matches = F.zip_with(found, keep, lambda x, kept: F.struct(x.alias("found"), kept.alias("keep")))
+    items = F.zip_with(pieces, matches, lambda piece, m: F.struct(piece.alias("piece"), m["found"].alias("found"), m["keep"].alias("keep")))
+    return F.coalesce(F.aggregate(items, start, step, lambda done: done["spans"]), F.array().cast(SPANS))
+
+
+def _clear_tokens(spans: Column) -> Column:
+    """Those tokens among sorted ``spans`` that no other span overlaps.
+
+    One pass: a token waits until the next span shows that it starts after it."""
+    span = "struct<start:int,kind:int,end:int>"
+    start = F.struct(F.lit(0).alias("reach"), F.lit(None).cast(span).alias("waiting"), F.array().cast(SPANS).alias("clear"))
+    settled = lambda now: F.when(now["waiting"].isNull(), now["clear"]).otherwise(F.concat(now["clear"], F.array(now["waiting"])))
+
+    def step(now: Column, s: Column) -> Column:
+        token = F.struct(
+            now["reach"].alias("reach"), F.when(s["start"] >= now["reach"], s).cast(span).alias("waiting"), settled(now).alias("clear")
+        )
+        other = F.struct(
+            F.greatest(now["reach"], s["end"]).alias("reach"),
+            F.when(now["waiting"]["end"] <= s["start"], now["waiting"]).cast(span).alias("waiting"),
+            now["clear"].alias("clear"),
+        )
+        return F.when(s["kind"] == KINDS.index("random"), token).otherwise(other)
+
+    return F.aggregate(spans, start, step, settled)
 
 
 def _found(pattern: str, group: int = 0) -> Column:
@@ -54,15 +81,27 @@ def _ratio(token: Column, model: Column) -> Column:
 
 
 def labelled_samples(docs: DataFrame, documents: int = 2_000) -> DataFrame:
-    """``token, random``: ordinary long words of at most ``documents`` documents, and as many random strings.
+    """``token, random``: ordinary words and identifiers of at most ``documents`` documents, and random strings.
 
-    The documents are those with the smallest hash of their id.  Random
-    strings are digests of the same ids, written as base64, hex and capitals
-    with digits, which is how keys usually look.
+    The documents are those with the smallest hash of their id.  Identifiers
+    are words of a text joined with a date and a counter, and plain numbers.
+    Random strings are digests of the same ids, written as base64, hex and
+    capitals with digits, which is how keys usually look.
     """
     chosen = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9+/_-])[A-Za-z_-]{6,}(?![A-Za-z0-9+/_-])"), F.lit(0))).alias("token"))
+    found = texts.select("doc_id", F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9+/_-])[A-Za-z_-]{6,}(?![A-Za-z0-9+/_-])"), F.lit(0)).alias("words"))
+    words = found.select(F.explode("words").alias("token"))
+    number = F.abs(F.xxhash64("doc_id"))
+    date = F.date_add(F.lit("1990-01-01").cast("date"), (number % 18_000).cast("int"))
+    name = lambda i: F.coalesce(F.lower(F.get("words", F.lit(i))), F.lit("file"))
+    named = F.array(
+        F.concat_ws("_", name(0), name(1), F.year(date), F.lpad((number % 100).cast("string"), 2, "0")),
+        F.concat_ws("-", name(1), date.cast("string"), (number % 10).cast("string")),
+        F.concat(name(2), F.date_format(date, "yyyyMMdd"), F.lit("_"), (number % 1000).cast("string")),
+        number.cast("string"),
+    )
+    words = words.unionAll(found.select(F.explode(named).alias("token")))
     digest = lambda part: F.sha2(F.concat_ws(":", F.lit(part), "doc_id"), 256)
     random = F.array(
         F.regexp_replace(F.base64(F.unhex(digest("a"))), "=", ""),
@@ -116,7 +155,7 @@ def find_secrets(docs: DataFrame, model: list[float], threshold: float = THRESHO
     spans = {k: _spans(i, F.col(f"{k}_between"), F.col(k), kept[k]) for i, k in enumerate(kept)}
     each = found.withColumns(between).select("doc_id", *(spans[k].alias(k) for k in spans))
     base = each.select("doc_id", F.concat("assign", "access", "hex").alias("base"), "token")
-    clear = F.filter("token", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    clear = F.when(F.size("token") > 0, _clear_tokens(F.array_sort(F.concat("base", "token")))).otherwise(F.col("token"))
     return base.select("doc_id", F.array_sort(F.concat("base", clear)).alias("spans"))
 
 
