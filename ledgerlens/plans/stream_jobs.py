@@ -99,7 +99,8 @@ def compact_note_changes(spark: SparkSession, data_dir: str, batches: int = 4, c
         if batch_id % compact_every == compact_every - 1:
             compact_changes(spark, bases, changes, batch_id)
 
-    log = read_stream(spark, f"{run}/log", "note_commands", file_glob="*.parquet", max_files_per_trigger=1)
+    files = len(spark.read.parquet(f"{run}/log").inputFiles())  # Spark may have written more than asked for
+    log = read_stream(spark, f"{run}/log", "note_commands", file_glob="*.parquet", max_files_per_trigger=-(-files // batches))
     query = start_note_changes(log, changes, f"{run}/checkpoint", after_batch=compact)
     run_to_end(query)
     compact_changes(spark, bases, changes, read_changes(spark, changes).agg(F.max("batch_id")).first()[0])
