@@ -2,11 +2,11 @@
 
 Texts are cut into overlapping passages of hashed words weighted by TF-IDF, with
 frequencies counted over the whole corpus.  A
-randomised SVD of benchmark and corpus passages gives a latent space; passages
-whose cosine with a benchmark item is high there are candidates, in texts that
-hold enough of the item's words at all.  A candidate is
-confirmed if the longest common subsequence of distinctive words covers enough
-of the item, and of its last words, where its answer stands.
+randomised SVD of benchmark and corpus passages gives a latent space.  Every
+passage of every text is compared with every benchmark item there, and those of
+high cosine are the candidates.  A candidate is confirmed if the longest common
+subsequence of distinctive words covers enough of the item, and of its last
+words, where its answer stands.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from ledgerlens.llm.words import WordTable, slices, text_bytes, word_table
 FEATURES, LATENT, OVERSAMPLING = 1 << 14, 96, 8
 STEP = 16  # words; a passage is two steps long
 TASKS_PER_CORE, ROWS_PER_BLOCK, ROUNDS = 4, 256, 32
+PARTS_PER_SUM, PASSAGES_PER_PRODUCT = 64, 4096
 ITEMS_PER_BLOCK = 5_000
 #: Words in over this share of passages are common; an item with fewer distinctive ones must be covered almost wholly.
 COMMON_SHARE, LEAST_DISTINCTIVE, ORDINARY_OVERLAP = 0.01, 5, 0.95
@@ -75,7 +76,10 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
 def _lengths(table: WordTable, idf: np.ndarray) -> np.ndarray:
     """TF-IDF norm of every passage."""
     passage, feature = _passages(table)
-    keys, tf = np.unique(passage * FEATURES + feature, return_counts=True)
+    keys = passage * FEATURES + feature
+    if len(keys) and keys[-1] < 2**32 - FEATURES:  # half as wide, twice as fast to sort
+        keys = keys.astype(np.uint32)
+    keys, tf = np.unique(keys, return_counts=True)
     return np.sqrt(np.bincount(keys // FEATURES, (idf[keys % FEATURES] * tf) ** 2))
 
 
@@ -132,10 +136,11 @@ def _add_product(out: np.ndarray, table: WordTable, idf: np.ndarray, weighted: n
 
 
 def _summed(key: tuple, table: pa.Table) -> pa.Table:
-    """One block of rows of a matrix, added up over all tasks in a fixed order."""
+    """One block of rows of a matrix, added up over some tasks in a fixed order."""
     parts = sorted(zip(table["task"].to_pylist(), table["sums"].to_pylist(), table["passages"].to_pylist(), strict=True))
     total = np.sum([np.frombuffer(sums, np.float32) for _, sums, _ in parts], axis=0, dtype=np.float64).astype(np.float32)
-    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "sums": pa.array([total.tobytes()], pa.binary()), "passages": pa.array([sum(n for *_, n in parts)], pa.int64())})
+    columns = [pa.array([key[0].as_py()], pa.int32()), pa.array([parts[0][0]], pa.int32()), pa.array([total.tobytes()], pa.binary()), pa.array([sum(n for *_, n in parts)], pa.int64())]
+    return pa.table(columns, names=["block", "task", "sums", "passages"])
 
 
 def latent_space(texts: DataFrame, items: list[bytes], idf: np.ndarray, seed: int = 7) -> np.ndarray:
@@ -144,8 +149,9 @@ def latent_space(texts: DataFrame, items: list[bytes], idf: np.ndarray, seed: in
     Benchmark rows are weighted to carry as much as the corpus, so that the
     space represents them.  The first pass over the texts multiplies a random
     matrix by A'A, the second projects A on the range found.  Each task sends
-    one partial product in blocks of rows, which are added up by block; few
-    tasks per core keep the partial products few.
+    one partial product in blocks of rows, which are added up by block in two
+    steps, so that no group holds the parts of all tasks; few tasks per core keep
+    the partial products few.
     """
     spark = texts.sparkSession
     source = texts.select(F.col("text").cast("string").alias("text")).coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
@@ -167,8 +173,9 @@ def latent_space(texts: DataFrame, items: list[bytes], idf: np.ndarray, seed: in
                 columns = [pa.array(range(n), pa.int32()), pa.array([task] * n, pa.int32()), pa.array(blocks, pa.binary()), pa.array([passages] * n, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "task", "sums", "passages"])
 
-        parts = source.mapInArrow(run, "block int, task int, sums binary, passages long")
-        sums = sorted(parts.groupBy("block").applyInArrow(_summed, "block int, sums binary, passages long").collect())
+        schema = "block int, task int, sums binary, passages long"
+        some = source.mapInArrow(run, schema).groupBy("block", F.floor(F.col("task") / PARTS_PER_SUM)).applyInArrow(_summed, schema)
+        sums = sorted(some.groupBy("block").applyInArrow(_summed, schema).collect())
         out = np.zeros(shape, np.float32)
         _add_product(out, own, idf, weighted)
         if not sums:
@@ -189,15 +196,19 @@ class SharedWords:
         self.least, self.n = np.array(least) * sizes - 1e-9, len(words)
         self.known, word = np.unique(np.concatenate(words), return_inverse=True)
         keys, self.times = np.unique(word * self.n + np.repeat(np.arange(self.n), sizes), return_counts=True)
+        self.ends = np.zeros(1 << 20, bool)  # last bits of the known words, to pass over most others quickly
+        self.ends[self.known & np.uint64(len(self.ends) - 1)] = True
         word, self.item = np.divmod(keys, self.n)
         self.size = np.bincount(word)
         self.first = np.cumsum(self.size) - self.size
 
     def pairs(self, table: WordTable) -> tuple[np.ndarray, np.ndarray]:
         """Text and item, in order of texts."""
-        at = np.minimum(np.searchsorted(self.known, table.hashes), len(self.known) - 1)
-        hit = self.known[at] == table.hashes
-        doc, word = np.divmod(np.unique(table.doc[hit] * len(self.known) + at[hit]), len(self.known))
+        likely = np.flatnonzero(self.ends[table.hashes & np.uint64(len(self.ends) - 1)])
+        hashes = table.hashes[likely]
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        hit = self.known[at] == hashes
+        doc, word = np.divmod(np.unique(table.doc[likely[hit]] * len(self.known) + at[hit]), len(self.known))
         size = self.size[word]
         listed = np.arange(size.sum()) + np.repeat(self.first[word] - np.cumsum(size) + size, size)
         keys, group = np.unique(np.repeat(doc, size) * self.n + self.item[listed], return_inverse=True)
@@ -224,19 +235,26 @@ class Benchmark:
     common_idf: float
     shared: SharedWords
 
-    def candidates(self, table: WordTable) -> Iterator[tuple[int, int, int, float]]:
-        """Text, first word of the passage, item and cosine, for texts that hold enough of the item's words."""
-        doc, item = self.shared.pairs(table)
-        for d in np.unique(doc).tolist():
-            items = item[slice(*np.searchsorted(doc, [d, d + 1]))]
-            words = slice(table.first[d], table.first[d + 1])
-            feature = (table.hashes[words] % np.uint64(FEATURES)).astype(np.int64)
-            begins = np.arange(0, len(feature), STEP)
-            passages = _projected(self.weighted, feature, begins, np.arange(len(begins)) < len(begins) - 1)
-            passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-            cosine = passages @ self.queries[items].T
-            for p, i in np.argwhere(cosine >= self.cosine).tolist():
-                yield d, int(words.start + begins[p]), int(items[i]), float(cosine[p, i])
+    def candidates(self, table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text, first word of the passage, item and cosine of all passages close to an item in the latent space."""
+        begins, doc, goes_on = _steps(table)
+        passages = _projected(self.weighted, (table.hashes % np.uint64(FEATURES)).astype(np.uint16), begins, goes_on)
+        passages /= np.maximum(np.sqrt(np.einsum("ij,ij->i", passages, passages)), 1e-9)[:, None]
+        found = []
+        for first in range(0, len(begins), PASSAGES_PER_PRODUCT):
+            cosine = passages[first : first + PASSAGES_PER_PRODUCT] @ self.queries.T
+            passage, item = np.divmod(np.flatnonzero(cosine >= self.cosine), cosine.shape[1])
+            found.append((passage + first, item, cosine[passage, item]))
+        passage, item, cosine = (np.concatenate(x) for x in zip(*found, strict=True))
+        return doc[passage], begins[passage], item, cosine
+
+    def possible(self, table: WordTable) -> Iterator[tuple[int, int, int, float]]:
+        """The candidates whose text holds enough of the item's words for any subsequence to cover it."""
+        doc, begin, item, cosine = self.candidates(table)
+        if len(doc):
+            held, of = self.shared.pairs(table)
+            enough = np.isin(doc * len(self.ids) + item, held * len(self.ids) + of)
+            yield from zip(*(x[enough].tolist() for x in (doc, begin, item, cosine)), strict=True)
 
     def find(self, texts: list[bytes | None]) -> list[tuple[int, int, float, float, float]]:
         """Number of the text, item id, best cosine, covered share of the item and of its last words."""
@@ -246,7 +264,7 @@ class Benchmark:
         weight = self.idf[(table.hashes % np.uint64(FEATURES)).astype(np.int64)]
         listed = [w.tolist() for w in self.words]
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for d, begin, i, cosine in self.candidates(table):
+        for d, begin, i, cosine in self.possible(table):
             words, reach = self.words[i], self.reach[i]
             near = slice(max(table.first[d], begin - reach), min(table.first[d + 1], begin + 2 * STEP + reach))
             around = table.hashes[near]
@@ -274,7 +292,7 @@ def covered(words: np.ndarray, text: np.ndarray) -> float:
     return (full ^ free).bit_count() / len(words)
 
 
-def prepare(docs: DataFrame, items: DataFrame, cosine: float = 0.2, overlap: float = 0.6, answer_words: int = 5, answer_overlap: float = 0.4) -> Iterator[Benchmark]:
+def prepare(docs: DataFrame, items: DataFrame, cosine: float = 0.5, overlap: float = 0.6, answer_words: int = 5, answer_overlap: float = 0.4) -> Iterator[Benchmark]:
     """Benchmarks of at most ITEMS_PER_BLOCK items each, ready to search for.
 
     Frequencies and the latent space come from all documents.  Items without
@@ -334,7 +352,12 @@ def contaminated(docs: DataFrame, items: DataFrame, **rules) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **rules) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found, with all their columns."""
+    """The rows of ``docs`` in which no benchmark item is found, with all their columns.
+
+    Rows with a null text stay; those with a null id are judged like others.
+    Repeated rows go or stay together, texts are searched whole, and an empty
+    table on either side gives ``docs`` back.
+    """
 
     def clean(benchmark: Benchmark):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@ from functools import lru_cache
 
 import numpy as np
 
+from ledgerlens.llm import decontamination as dc
 from ledgerlens.llm.decontamination import contaminated, covered, drop_contaminated
 from tests.llm.odd_texts import ODD, documents
 
@@ -56,6 +57,47 @@ def test_large_benchmark_finds_every_verbatim_copy(spark):
     assert found == {(i, i) for i in range(1, 401)}
 
 
+def exhaustive(benchmark, texts):
+    """Texts and items that the subsequence check confirms, over every passage and item."""
+    table, found = dc._table(texts), set()
+    common = benchmark.idf[(table.hashes % np.uint64(dc.FEATURES)).astype(np.int64)] < benchmark.common_idf
+    for begin, doc in zip(*(x.tolist() for x in dc._steps(table)[:2]), strict=True):
+        for item, words in enumerate(benchmark.words):
+            low, high = max(table.first[doc], begin - benchmark.reach[item]), min(table.first[doc + 1], begin + 2 * dc.STEP + benchmark.reach[item])
+            near = table.hashes[low:high]
+            near = near[~common[low:high]] if benchmark.distinctive[item] else near
+            least = benchmark.overlap if benchmark.distinctive[item] else dc.ORDINARY_OVERLAP
+            if covered(words, near) >= least and covered(words[-benchmark.answer_words :], near) >= benchmark.answer_overlap:
+                found.add((doc, benchmark.ids[item]))
+    return found
+
+
+def test_latent_search_finds_paraphrases_and_leaves_scattered_words(spark):
+    rng = random.Random(5)
+    common = ["the", "of", "and", "to", "in", "is", "that", "was"]
+    prose = lambda n: [rng.choice(common) if rng.random() < 0.4 else f"w{int(20000 * rng.random() ** 2)}" for _ in range(n)]
+    items = [prose(rng.randint(18, 50)) for _ in range(25)]
+    texts = []
+    for i in range(200):
+        words, item = prose(rng.randint(30, 120)), items[i % 25]
+        if i % 4 == 0:  # its words in order, but far apart
+            passage = [x for w in item for x in (w, *prose(3))]
+        else:  # a paraphrase with up to a third of the words replaced
+            passage = [f"x{rng.randrange(9999)}" if rng.random() < rng.choice([0.1, 0.2, 0.33]) else w for w in item]
+        at = rng.randrange(len(words))
+        texts.append(" ".join([*words[:at], *passage, *words[at:]]))
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    (benchmark,) = dc.prepare(documents(spark, texts), rows)
+    raw = [t.encode() for t in texts]
+    everything = exhaustive(benchmark, raw)
+    found = {(d, i) for d, i, *_ in benchmark.find(raw)}
+    paraphrased = {(d, i) for d, i in everything if d % 4}
+    assert len(paraphrased) > 100 and found <= everything
+    assert len(found & paraphrased) >= 0.9 * len(paraphrased)
+    benchmark.cosine = -1.1  # every passage a candidate: the search decides nothing
+    assert {(d, i) for d, i, *_ in benchmark.find(raw)} == everything != found
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["some words here"])
     items = spark.createDataFrame([(1, "other words there")], "item_id long, text string")
