@@ -10,7 +10,8 @@ from a document if the same run also starts in a document with a smaller id.
    phrases of its share into an Aho-Corasick automaton and streams its texts
    through it, which locates every occurrence.
 3. Only windows around an occurrence are compared across documents, by hash.
-   The smallest document of each owns it, the others lose the words.
+   The smallest document of each owns it, the others lose the words.  The owners
+   of very common passages are broadcast, so no task reads all their windows.
 
 Texts equal word by word are one text throughout: the smallest id owns it.
 """
@@ -31,6 +32,8 @@ from ledgerlens.llm.words import WordTable, run_hashes, slices, text_bytes, word
 from ledgerlens.session import new_run_dir
 
 WINDOW, PHRASE = 50, 8
+#: A passage in over one of this many located windows is common; so there are fewer common passages than this.
+COMMON = 1_000
 
 #: One table for all that the first pass finds: texts (document, text id, words, hash of all words) and phrases (phrase, text id).
 _ROW = "x long, text_id long, n_words long, all_sha256 string"
@@ -152,6 +155,17 @@ def _remove(window: int):
     return run
 
 
+def lost_windows(passages: DataFrame, common: int = COMMON) -> DataFrame:
+    """The rows of ``passages`` (passage, doc_id, ...) whose passage a smaller document has too.
+
+    ``passages`` is read several times and should be stored.
+    """
+    owners = passages.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last")
+    often = F.broadcast(owners.where(F.col("n") * common > passages.count()).select("passage", "first"))
+    rare = passages.join(often, "passage", "left_anti").join(owners.select("passage", "first"), "passage")
+    return passages.join(often, "passage").unionByName(rare).where("doc_id > first").drop("first")
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256, kept_text`` for every document.
 
@@ -180,8 +194,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, phrase: int
     affected = stored(source.join(wanted, "doc_id"), "affected")
 
     passages = stored(affected.mapInArrow(_locate(window, phrase), "passage long, doc_id long, text_id long, start int"), "passages")
-    first = passages.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    lost = passages.join(first, "passage").where("doc_id > first").groupBy("text_id").agg(F.collect_set("start").alias("starts"))
+    lost = lost_windows(passages).groupBy("text_id").agg(F.collect_set("start").alias("starts"))
     left = affected.select("text_id", "text").join(lost, "text_id").mapInArrow(_remove(window), "text_id long, n_removed long, kept_text string").distinct()
 
     copy = F.coalesce((F.col("doc_id") > F.col("owner")) & (F.col("n_words") >= window), F.lit(False))

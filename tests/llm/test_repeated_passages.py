@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from ledgerlens.llm.repeated_passages import remove_repeated_passages
+from ledgerlens.llm.repeated_passages import lost_windows, remove_repeated_passages
 from tests.llm.odd_texts import ODD, documents
 
 
@@ -39,6 +39,18 @@ def test_removal_matches_all_windows(spark):
     assert any(0 < r.n_removed < r.n_words for r in rows)
 
 
+def test_common_and_rare_passages_have_the_same_owners(spark):
+    rng = random.Random(4)
+    rows = [(7, rng.randrange(50, 999), k) for k in range(300)] + [(rng.randrange(100, 200), rng.randrange(999), k) for k in range(300)]
+    first = {}
+    for passage, doc, _ in rows:
+        first[passage] = min(doc, first.get(passage, doc))
+    passages = spark.createDataFrame(rows, "passage long, doc_id long, start int")
+    want = sorted(r for r in rows if r[1] > first[r[0]])
+    for common in (1, 10, 10_000):  # none, one and all of them common
+        assert sorted(tuple(r) for r in lost_windows(passages, common).collect()) == want
+
+
 def test_null_ids_repeated_rows_and_no_rows(spark):
     text = " ".join(f"w{i}" for i in range(80))
     docs = spark.createDataFrame([(3, text), (3, text), (None, text), (5, "x " + text), (None, None)], "doc_id long, text string")
