@@ -5,7 +5,8 @@ that a variable field may stand anywhere, also at the beginning, there are two m
 trees, which descend by the trailing half and by the outer tokens, and one by all
 tokens.  A leaf holds the lines that agree in that half.  Over all documents of a
 leaf, each open position keeps the token that most of them have there, or becomes a
-variable field; tokens with digits count as equal.  A line follows the leaf's
+variable field; tokens with digits count as equal, but not in rows of data, where
+they are over half of the line.  A line follows the leaf's
 template if it agrees with it in three quarters of its tokens, so lines that merely
 begin alike don't.  Templates that enough documents follow are boilerplate.
 
@@ -63,7 +64,9 @@ def tabulate_lines(texts: list[bytes | None]) -> Lines:
     begin = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (table.doc[1:] != table.doc[:-1])))
     count = np.diff(np.append(begin, len(line)))
     place = np.arange(len(line)) - np.repeat(begin, count)
-    token = np.where(digits[table.ends - 1] > digits[table.starts - 1], _DIGITS, table.hashes)
+    numeric = digits[table.ends - 1] > digits[table.starts - 1]
+    few = 2 * np.add.reduceat(numeric, begin, dtype=np.int64) <= count
+    token = np.where(numeric & np.repeat(few, count), _DIGITS, table.hashes)
     token = mix(token + place.astype(np.uint64) * _DIGITS)
 
     # Sums over ranges of tokens are differences of running sums.

@@ -96,12 +96,23 @@ def test_prose_that_begins_or_ends_alike_stays(spark):
     assert [got[i] for i in range(1, 61)] == texts
 
 
+def test_rows_of_data_stay_unless_they_recur(spark):
+    rng = random.Random(10)
+    row = lambda: f"{rng.choice(FIRST)} " + " ".join(str(rng.randrange(10**6)) for _ in range(6))
+    own = ["\n".join([prose(rng, 40), *(row() for _ in range(5))]) for _ in range(40)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, [f"{t}\n2020 2021 2022" for t in own])).collect()}
+    assert [got[i] for i in range(1, 41)] == own
+
+
 def plain(texts, least=5):
     """The same tree with dictionaries, for texts that are no copies of each other."""
     leaves, lines = defaultdict(list), []
     for doc, text in enumerate(texts):
         for number, line in enumerate(text.split("\n")):
-            tokens = ["0" if re.search("[0-9]", t) else t for t in line.split()]
+            tokens = line.split()
+            numeric = [bool(re.search("[0-9]", t)) for t in tokens]
+            if 2 * sum(numeric) <= len(tokens):
+                tokens = ["0" if digit else t for digit, t in zip(numeric, tokens, strict=True)]
             n, half = len(tokens), len(tokens) // 2
             for tree, low, size in [(0, n, 0), (1, n - half, half), (2, 0, half), (3, n // 4, half)]:
                 if tokens and (size or not tree):
