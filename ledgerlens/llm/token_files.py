@@ -188,7 +188,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
             store.move(own, path := f"{root}/part-{part:06d}.ids")
             yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "n_ids": total}])
 
-    ordered = source.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    ordered = source.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(run, "part long, path string, n_ids long").write.parquet(f"{folder}/manifest")
     return read_manifest(docs.sparkSession, folder)
 

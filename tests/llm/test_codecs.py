@@ -73,6 +73,16 @@ def test_token_files_match_the_tokenizer(spark, vocabulary, scratch_dir):
         start += len(ids)
 
 
+def test_rows_of_one_id_are_written_in_order_of_their_texts(spark, vocabulary, scratch_dir):
+    texts = [f"text {i:02}" for i in range(30)]
+    docs = spark.createDataFrame([(5, t) for t in reversed(texts)], "doc_id long, text string").repartition(7)
+    path = vocabulary("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        manifest = tf.write_token_files(docs, file.read(), f"{scratch_dir}/same")
+    rows = sorted(tf.read_token_files(manifest, f"{scratch_dir}/same", with_ids=True).collect(), key=lambda r: r.start)
+    assert [Tokenizer.from_file(path).decode(r.ids[:-1]) for r in rows] == texts
+
+
 def test_empty_table_writes_no_file(spark, vocabulary, scratch_dir):
     with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
         manifest = tf.write_token_files(documents(spark, ["x"]).where("false"), file.read(), f"{scratch_dir}/none")
