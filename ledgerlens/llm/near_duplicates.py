@@ -325,8 +325,9 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) ->
     Rows with a null id are compared too, as if their ids followed all others;
     of those with the same text one can stay.  Rows that repeat a kept id all stay.
     """
+    own = max(docs.columns, key=len) + "_"  # longer than any column of the input
     last = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), last))
-    gone = near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"), size, threshold).where("not kept").select(F.col("doc_id").alias("_gone"))
-    rows = named.where("doc_id is not null").unionAll(named.where("doc_id is null").dropDuplicates(["_id"]))
-    return rows.join(gone, rows["_id"] == gone["_gone"], "left_anti").drop("_id")
+    named = docs.withColumn(own, F.coalesce(F.col("doc_id").cast("long"), last))
+    gone = near_duplicates(named.select(F.col(own).alias("doc_id"), "text"), size, threshold).where("not kept").select(F.col("doc_id").alias(own))
+    rows = named.where("doc_id is not null").unionAll(named.where("doc_id is null").dropDuplicates([own]))
+    return rows.join(gone, own, "left_anti").select(docs.columns)

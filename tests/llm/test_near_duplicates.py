@@ -93,6 +93,7 @@ def test_components_of_a_random_graph(spark):
 def test_stage_keeps_columns_and_handles_no_rows(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = documents(spark, [text, text, text + " more", None, "other"])
+    docs = docs.withColumn("_id", docs.doc_id).withColumn("_gone", docs.doc_id)
     kept = nd.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4, 5]
     assert nd.near_duplicates(docs.where("false")).count() == 0
