@@ -9,12 +9,18 @@ documents tend to take the same paths, others part after a step or two.
 2. Items that meet in a node are compared by 128-bit sketches.  An item close
    to an earlier one (a leader) is represented by it, within a batch before
    the shuffle and within a node after it, so a large group of copies costs
-   one comparison per item, not one per pair.
+   one comparison per item, not one per pair.  Nodes that stay crowded, as
+   those of pages from one template do, are not compared: their items are
+   joined as they are, for step 4 to part them.
 3. Items connected by these candidate links form clusters, which contain every
    true component.  Inside a cluster the links are confirmed on full sets:
    first every item against the cluster's root, then the items without such a
    link against the whole cluster, in blocks of bounded size.
-4. Components of the confirmed links are the duplicates.
+4. A large cluster branches again before that.  Of two similar sets, each has a
+   common shingle among its first few, in whatever order all sets are sorted.
+   With the cluster's common shingles last, pages that share only their
+   template have none there and part, while true links stay inside a branch.
+5. Components of the confirmed links are the duplicates.
 
 The probability that a pair at the threshold never meets is below 1e-5 with
 the default twelve trees of depth three.
@@ -23,6 +29,7 @@ the default twelve trees of depth three.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +46,9 @@ COORDINATES, TREES, DEPTH, SECOND_CHILD = 128, 12, 3, 0.25
 #: Jaccard distances add up along a path at most, so what is within 0.2 of a covered item is within 0.5 of its leader.
 CANDIDATE, COVERED = 0.45, 0.7
 BLOCK = 1_000  # items of a cluster that are compared in one task
+CROWDED = 5_000  # items of a node from which on they are joined without a comparison
+#: A shingle in over one of this many items of a cluster is common; so a cluster has at most this many times the shingles of a mean item.
+COMMON = 20
 _RANDOM = np.random.default_rng(20240229).integers(1, 2**63, (2, COORDINATES), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -204,8 +214,18 @@ def _link_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidate_links(found: DataFrame) -> DataFrame:
     """``a, b``: set ids that met in a node and have similar sketches."""
     nodes = found.where(F.col("kind") == _NODE).select(F.col("x").alias("node"), F.col("y").alias("item"), "s0", "s1")
-    met = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_link_nodes, "a long, b long")
-    return met.unionAll(found.where(F.col("kind") == _LINK).select(F.col("x").alias("a"), F.col("y").alias("b")))
+    sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("item").alias("first")).where(F.col("n") > CROWDED)
+    crowded = _stored(sizes.select("node", "first"), "crowded_nodes")  # its size then decides how it is joined
+    joined = nodes.join(crowded, "node").where("item <> first").select(F.col("item").alias("a"), F.col("first").alias("b"))
+    rest = nodes.join(crowded, "node", "left_anti")
+    met = rest.repartition("node").sortWithinPartitions("node").mapInArrow(_link_nodes, "a long, b long")
+    return met.unionAll(joined).unionAll(found.where(F.col("kind") == _LINK).select(F.col("x").alias("a"), F.col("y").alias("b")))
+
+
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    """The frame, written to the shared folder and read back."""
+    frame.write.parquet(path := new_run_dir(frame.sparkSession, name))
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _confirm(threshold: int):
@@ -241,30 +261,61 @@ def confirmed_links(members: DataFrame, threshold: int) -> DataFrame:
     """``a, b``: true links that connect each component inside each cluster.
 
     ``members`` has ``cluster, item, shingles``; the cluster's name is one of
-    its items, the root.
+    its items, the root.  Clusters of over ``BLOCK`` items branch as long as
+    that at least halves them.
     """
-    spark = members.sparkSession
+    links, members = [], members.withColumn("before", F.lit(None).cast("long"))
+    while True:
+        judged = _against_roots(members, threshold)
+        links.append(judged.where("not lone and item <> cluster").select(F.col("item").alias("a"), F.col("cluster").alias("b")))
+        sizes = judged.groupBy("cluster", "before").agg(F.count_if("lone").alias("n_lone"), F.count("*").alias("n")).where("n_lone > 0 and n > 2")
+        branches = (F.col("n") > BLOCK) & (F.col("before").isNull() | (2 * F.col("n") <= F.col("before")))
+        links.append(_links_in_blocks(judged, sizes.where(~branches), threshold))
+        large = _stored(sizes.where(branches).select("cluster", "n"), "large_clusters")
+        if large.isEmpty():
+            return reduce(DataFrame.unionAll, links)
+        members = branched_clusters(judged.join(large, "cluster").select("cluster", "n", "item", "shingles"), threshold)
+
+
+def _against_roots(members: DataFrame, threshold: int) -> DataFrame:
+    """``members`` with ``lone``: whether an item is not similar to its cluster's root."""
     root = members.where("item = cluster").select("cluster", F.col("shingles").alias("root"))
     both = F.size(F.array_intersect("shingles", "root"))
-    judged = members.join(root, "cluster").select(
-        "cluster", "item", "shingles", (100 * both < threshold * (F.size("shingles") + F.size("root") - both)).alias("lone")
-    )
-    judged.write.parquet(path := new_run_dir(spark, "judged_members"))
-    judged = spark.read.schema("cluster long, item long, shingles array<long>, lone boolean").parquet(path)
-    direct = judged.where("not lone and item <> cluster").select(F.col("item").alias("a"), F.col("cluster").alias("b"))
-
-    # Clusters with items that the root does not reach: those items, in blocks, against all items, in blocks.
-    sizes = judged.groupBy("cluster").agg(F.count_if("lone").alias("n_lone"), F.count("*").alias("n"))
-    open_ones = sizes.where("n_lone > 0 and n > 2").select(
-        "cluster", F.ceil(F.col("n_lone") / BLOCK).cast("int").alias("rows"), F.ceil(F.col("n") / BLOCK).cast("int").alias("columns")
-    )
-    rest = judged.join(open_ones, "cluster")
+    lone = 100 * both < threshold * (F.size("shingles") + F.size("root") - both)
+    return _stored(members.join(root, "cluster").select("cluster", "before", "item", "shingles", lone.alias("lone")), "judged_members")
+
+
+def _links_in_blocks(judged: DataFrame, sizes: DataFrame, threshold: int) -> DataFrame:
+    """Links of the items that their root does not reach: those items, in blocks, against all items, in blocks."""
+    blocks = sizes.select("cluster", F.ceil(F.col("n_lone") / BLOCK).cast("int").alias("rows"), F.ceil(F.col("n") / BLOCK).cast("int").alias("columns"))
+    rest = judged.join(blocks, "cluster")
     own = lambda n: F.pmod(F.xxhash64("item"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     row = ("item", "lone", "shingles")
     queries = rest.where("lone").select("cluster", own("rows").alias("i"), every("columns").alias("j"), F.lit(True).alias("query"), *row)
     targets = rest.select("cluster", every("rows").alias("i"), own("columns").alias("j"), F.lit(False).alias("query"), *row)
-    return direct.unionAll(queries.unionAll(targets).groupBy("cluster", "i", "j").applyInArrow(_confirm(threshold), "a long, b long"))
+    return queries.unionAll(targets).groupBy("cluster", "i", "j").applyInArrow(_confirm(threshold), "a long, b long")
+
+
+def branched_clusters(members: DataFrame, threshold: int) -> DataFrame:
+    """``cluster, before, item, shingles``: the clusters (cluster, n, item, shingles) in parts that no true link leaves.
+
+    Two sets that overlap by ``threshold`` percent share one of their first
+    ``100 - threshold`` percent of shingles, rounded down, plus one.  Items are
+    joined if they share one of these.  Items that share none are linked with
+    nothing and left out.  ``before`` is the size of the cluster they come from.
+    """
+    held = members.select("cluster", "n", F.explode("shingles").alias("shingle")).groupBy("cluster", "n", "shingle").count()
+    common = held.where(F.col("count") * COMMON > F.col("n")).groupBy("cluster").agg(F.collect_list("shingle").alias("common"))
+    last = F.coalesce("common", F.array().cast("array<long>"))
+    ordered = F.concat(F.array_except("shingles", last), F.array_intersect("shingles", last))
+    leading = F.slice(ordered, 1, F.floor((100 - threshold) * F.size("shingles") / 100).cast("int") + 1)
+    firsts = _stored(members.join(common, "cluster", "left").select("cluster", "item", F.explode(leading).alias("shingle")), "first_shingles")
+
+    shared = firsts.groupBy("cluster", "shingle").agg(F.min("item").alias("b"), F.max("item").alias("last")).where("b < last")
+    links = firsts.join(shared, ["cluster", "shingle"]).where("item > b").select(F.col("item").alias("a"), "b")
+    parts = _with_roots(components(links)).withColumnRenamed("root", "part")
+    return members.join(parts, "item").select(F.col("part").alias("cluster"), F.col("n").alias("before"), "item", "shingles")
 
 
 def _with_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:

@@ -61,6 +61,28 @@ def test_large_cluster_is_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_components(texts, 4, 80)
 
 
+def test_pages_of_one_template_part_before_they_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(nd, "CROWDED", 100)
+    monkeypatch.setattr(nd, "BLOCK", 200)
+    compared = []
+    blocks = nd._links_in_blocks
+
+    def counted(judged, sizes, threshold):
+        compared.append(sizes.agg({"n": "sum"}).first()[0] or 0)
+        return blocks(judged, sizes, threshold)
+
+    monkeypatch.setattr(nd, "_links_in_blocks", counted)
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(120)]
+    texts = [" ".join([*template, *(f"w{rng.randrange(10**7)}" for _ in range(90))]) for _ in range(1500)]
+    texts += [edited(rng, t.split(), 2) for t in texts[:40]]
+    rng.shuffle(texts)
+    rows = nd.near_duplicates(documents(spark, texts), 4, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_components(texts, 4, 80)
+    assert sum(r.component_id != r.doc_id for r in rows) == 40
+    assert sum(compared) < 100
+
+
 def test_pairs_at_the_threshold_meet():
     rng = np.random.default_rng(3)
     missed = 0
