@@ -16,7 +16,7 @@ documents tend to take the same paths, others part after a step or two.
    true component.  Inside a cluster the links are confirmed on full sets:
    first every item against the cluster's root, then the items without such a
    link against the whole cluster, in blocks of bounded size.
-4. A large cluster branches again before that.  Of two similar sets, each has a
+4. A cluster with many such items branches again before that.  Of two similar sets, each has a
    common shingle among its first few, in whatever order all sets are sorted.
    With the cluster's common shingles last, pages that share only their
    template have none there and part, while true links stay inside a branch.
@@ -261,15 +261,15 @@ def confirmed_links(members: DataFrame, threshold: int) -> DataFrame:
     """``a, b``: true links that connect each component inside each cluster.
 
     ``members`` has ``cluster, item, shingles``; the cluster's name is one of
-    its items, the root.  Clusters of over ``BLOCK`` items branch as long as
-    that at least halves them.
+    its items, the root.  Clusters with over ``BLOCK`` items that their root
+    does not reach branch as long as that at least halves them.
     """
     links, members = [], members.withColumn("before", F.lit(None).cast("long"))
     while True:
         judged = _against_roots(members, threshold)
         links.append(judged.where("not lone and item <> cluster").select(F.col("item").alias("a"), F.col("cluster").alias("b")))
         sizes = judged.groupBy("cluster", "before").agg(F.count_if("lone").alias("n_lone"), F.count("*").alias("n")).where("n_lone > 0 and n > 2")
-        branches = (F.col("n") > BLOCK) & (F.col("before").isNull() | (2 * F.col("n") <= F.col("before")))
+        branches = (F.col("n_lone") > BLOCK) & (F.col("before").isNull() | (2 * F.col("n") <= F.col("before")))
         links.append(_links_in_blocks(judged, sizes.where(~branches), threshold))
         large = _stored(sizes.where(branches).select("cluster", "n"), "large_clusters")
         if large.isEmpty():
