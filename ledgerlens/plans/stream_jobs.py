@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import ledger_jobs, note_jobs, payment_jobs
 from ledgerlens.session import new_run_dir
-from ledgerlens.sources.tables import read_stream, read_table, read_tables
+from ledgerlens.sources.tables import read_stream, read_table, read_tables, stream_table
 from ledgerlens.streaming import run_to_end
 from ledgerlens.streaming.batches import (
     start_assign_packs,
@@ -33,21 +33,17 @@ from ledgerlens.streaming.postings import current_balances, start_balances, star
 from ledgerlens.streaming.screening import start_screen_payments
 
 
-def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, data_dir, name, file_glob=f"{name}.parquet")
-
-
 def stream_route_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route streamed postings into folders; return the folders' content."""
     run = new_run_dir(spark, "stream_route_postings")
-    run_to_end(start_route_postings(_table_stream(spark, data_dir, "postings"), f"{run}/out", f"{run}/checkpoint"))
+    run_to_end(start_route_postings(stream_table(spark, data_dir, "postings"), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out").select("posting_id", "chapter", "route")
 
 
 def stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running balance per account and chapter after the whole stream."""
     run = new_run_dir(spark, "stream_balances")
-    run_to_end(start_balances(_table_stream(spark, data_dir, "postings"), f"{run}/changes", f"{run}/checkpoint"))
+    run_to_end(start_balances(stream_table(spark, data_dir, "postings"), f"{run}/changes", f"{run}/checkpoint"))
     return current_balances(spark, f"{run}/changes").select("account_no", "chapter", "balance")
 
 
@@ -56,7 +52,7 @@ def stream_screen_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     operations, statuses, texts = read_tables(spark, data_dir, "operations", "operation_statuses", "payment_texts")
     run = new_run_dir(spark, "stream_screen_payments")
     query = start_screen_payments(
-        _table_stream(spark, data_dir, "payments"),
+        stream_table(spark, data_dir, "payments"),
         operations,
         statuses,
         texts,
@@ -72,7 +68,7 @@ def stream_screen_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _note_stream_run(spark: SparkSession, data_dir: str) -> str:
     run = new_run_dir(spark, "stream_note_commands")
-    commands = _table_stream(spark, data_dir, "note_commands")
+    commands = stream_table(spark, data_dir, "note_commands")
     run_to_end(
         start_note_changes(commands, f"{run}/changes", f"{run}/checkpoint-changes"),
         start_note_rejects(commands, f"{run}/rejects", f"{run}/checkpoint-rejects"),
@@ -117,7 +113,7 @@ def stream_audit_note_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The note-command audit trail written from the command stream."""
     run = new_run_dir(spark, "stream_audit_note_commands")
     query = start_audit_commands(
-        _table_stream(spark, data_dir, "note_commands"),
+        stream_table(spark, data_dir, "note_commands"),
         f"{run}/out",
         f"{run}/checkpoint",
         note_jobs.AUDIT_MODULE,
@@ -131,7 +127,7 @@ def stream_audit_note_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_assign_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """pack_id of every streamed step request (null while its pack is open)."""
     run = new_run_dir(spark, "stream_assign_packs")
-    query = start_assign_packs(_table_stream(spark, data_dir, "step_requests"), f"{run}/out", f"{run}/checkpoint")
+    query = start_assign_packs(stream_table(spark, data_dir, "step_requests"), f"{run}/out", f"{run}/checkpoint")
     run_to_end(query)
     return streamed_packs(spark, f"{run}/out").select("seq", "session_id", "pack_id")
 
@@ -139,7 +135,7 @@ def stream_assign_packs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _order_stream_run(spark: SparkSession, data_dir: str) -> str:
     run = new_run_dir(spark, "stream_transfer_orders")
     query = start_transfer_orders(
-        _table_stream(spark, data_dir, "transfer_order_requests"), f"{run}/decisions", f"{run}/checkpoint"
+        stream_table(spark, data_dir, "transfer_order_requests"), f"{run}/decisions", f"{run}/checkpoint"
     )
     run_to_end(query)
     return f"{run}/decisions"

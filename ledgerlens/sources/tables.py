@@ -25,6 +25,14 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> tuple[DataFram
     return tuple(read_table(spark, folder, name) for name in names)
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Streaming read of what one table holds, be it a file or a folder of part files.
+
+    A streaming source takes a plain path for a folder, so the path is given as
+    a pattern that only this table matches."""
+    return spark.readStream.schema(TABLES[name]).parquet(table_path(folder, f"[{name[0]}]{name[1:]}"))
+
+
 def read_stream(
     spark: SparkSession,
     folder: str,
