@@ -14,6 +14,7 @@ from tests.conftest import assert_same_rows, table_folder
 JOBS = [
     "stream_assign_packs",
     "stream_audit_note_commands",
+    "stream_balances",
 ]
 
 
