@@ -15,6 +15,7 @@ JOBS = [
     "stream_assign_packs",
     "stream_audit_note_commands",
     "stream_balances",
+    "stream_note_command_rejects",
 ]
 
 
