@@ -16,6 +16,7 @@ JOBS = [
     "stream_audit_note_commands",
     "stream_balances",
     "stream_note_command_rejects",
+    "stream_note_commands",
 ]
 
 
