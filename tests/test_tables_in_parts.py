@@ -17,6 +17,7 @@ JOBS = [
     "stream_balances",
     "stream_note_command_rejects",
     "stream_note_commands",
+    "stream_route_postings",
 ]
 
 
