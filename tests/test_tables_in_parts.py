@@ -18,6 +18,7 @@ JOBS = [
     "stream_note_command_rejects",
     "stream_note_commands",
     "stream_route_postings",
+    "stream_screen_payments",
 ]
 
 
