@@ -19,6 +19,7 @@ JOBS = [
     "stream_note_commands",
     "stream_route_postings",
     "stream_screen_payments",
+    "stream_transfer_order_rejects",
 ]
 
 
