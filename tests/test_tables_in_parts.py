@@ -20,6 +20,7 @@ JOBS = [
     "stream_route_postings",
     "stream_screen_payments",
     "stream_transfer_order_rejects",
+    "stream_transfer_orders",
 ]
 
 
