@@ -14,7 +14,8 @@ MOST_STEPS = 100
 def components(edges: DataFrame, most_steps: int = MOST_STEPS) -> DataFrame:
     """``node, root`` for every node of ``edges`` (a, b) but the roots; a root is its component's smallest node.
 
-    Each step links nodes to the smallest neighbour.  Minima are aggregated
+    Each step links nodes to the smallest neighbour.  Links lead from the larger node
+    to the smaller, so one direction of each is enough.  Minima are aggregated
     before they are shuffled and joined back, so a node with very many
     neighbours is no single group.  Every step is stored in the shared folder,
     which cuts the lineage.  Null nodes and self-links are ignored.  Raises if
@@ -31,18 +32,24 @@ def components(edges: DataFrame, most_steps: int = MOST_STEPS) -> DataFrame:
     smaller_last = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     now, state = stored(smaller_last.where("a <> b").distinct(), 0)
     for step in range(1, most_steps + 1):
-        both = now.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        # Larger neighbours go to the smallest one; a node's link to its smallest neighbour stays.
-        large = _with_least(both).where("b > a or b = m").select(F.greatest("a", "b").alias("a"), F.least("a", "m").alias("b"))
-        # Smaller neighbours go to the smallest one, and so does the node itself.
-        small = _with_least(large).select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
-        now, after = stored(small.distinct(), step)
+        now, after = stored(_shortened(now), step)
         if after == state:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = after
     raise RuntimeError(f"components are not complete after {most_steps} steps")
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    """The links (a, b), a > b, after one step."""
+    # Larger neighbours go to the smallest one; a node's link to its smallest neighbour stays.
+    least = links.groupBy("a").agg(F.min("b").alias("b"))
+    smaller = least.select(F.col("a").alias("b"), F.col("b").alias("m"))
+    large = links.join(smaller, "b", "left").select("a", F.coalesce("m", "b").alias("b")).unionAll(least)
+    # Smaller neighbours go to the smallest one, and so does the node itself.
+    small = _with_least(large).select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
+    return small.distinct()
+
+
 def _with_least(links: DataFrame) -> DataFrame:
     """``a, b, m``: every link with the smallest neighbour of ``a``."""
     return links.join(links.groupBy("a").agg(F.min("b").alias("m")), "a")
