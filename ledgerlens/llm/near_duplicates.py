@@ -353,12 +353,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
     clusters = _with_roots(components(candidate_links(found))).join(items.where("first_id is not null"), "item")
     names = clusters.groupBy("root").agg(F.min("item").alias("cluster"))  # of the items whose text can be found by an id
     members = clusters.join(names, "root").select("cluster", "item", F.col("first_id").alias("doc_id"))
-    linked = _with_roots(components(confirmed_links(_with_sets(source, members, size), threshold)))
+    linked = components(confirmed_links(_with_sets(source, members, size), threshold)).withColumnRenamed("node", "item")
 
-    named = linked.join(items, "item")
+    named = items.join(linked, "item", "left").select("item", "first_id", F.coalesce("root", "item").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    renamed = named.join(smallest, "root").select("item", "component_id")
-    labels = items.join(renamed, "item", "left").select("item", F.coalesce("component_id", "first_id").alias("component_id"))
+    labels = named.join(smallest, "root").select("item", "component_id")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.join(labels, "item", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept")

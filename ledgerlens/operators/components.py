@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from ledgerlens.session import new_run_dir
 
 # The number of steps grows with the logarithm of the graph, so this is never near.
-MOST_STEPS = 100
+MOST_STEPS = 200
 
 
 def components(edges: DataFrame, most_steps: int = MOST_STEPS) -> DataFrame:
     """``node, root`` for every node of ``edges`` (a, b) but the roots; a root is its component's smallest node.
 
-    Each step links nodes to the smallest neighbour.  Links lead from the larger node
-    to the smaller, so one direction of each is enough.  Minima are aggregated
-    before they are shuffled and joined back, so a node with very many
-    neighbours is no single group.  Every step is stored in the shared folder,
-    which cuts the lineage.  Null nodes and self-links are ignored.  Raises if
-    ``most_steps`` were not enough, rather than return components in pieces.
+    Steps link the larger and the smaller neighbours of nodes to the smallest one,
+    by turns, until neither changes a link.  Links lead from the larger node to the
+    smaller, so one direction of each is enough.  Minima are aggregated before they
+    are shuffled and joined back, so a node with very many neighbours is no single
+    group.  Every step is one join and is stored in the shared folder, which cuts the
+    lineage.  Null nodes and self-links are ignored.  Raises if ``most_steps`` were
+    not enough, rather than return components in pieces.
     """
     spark, folder = edges.sparkSession, new_run_dir(edges.sparkSession, "components")
 
@@ -31,28 +32,27 @@ def components(edges: DataFrame, most_steps: int = MOST_STEPS) -> DataFrame:
 
     smaller_last = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     now, state = stored(smaller_last.where("a <> b").distinct(), 0)
+    unchanged = 0
     for step in range(1, most_steps + 1):
-        now, after = stored(_shortened(now), step)
-        if after == state:
+        now, after = stored(_raised(now) if step % 2 else _shortened(now), step)
+        unchanged = unchanged + 1 if after == state else 0
+        if unchanged == 2:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = after
     raise RuntimeError(f"components are not complete after {most_steps} steps")
 
 
+def _raised(links: DataFrame) -> DataFrame:
+    """The links (a, b), a > b, with each node's larger neighbours linked to its smallest one."""
+    smaller = links.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("b"), "m")
+    return links.join(smaller, "b", "left").select("a", F.coalesce("m", "b").alias("b"))
+
+
 def _shortened(links: DataFrame) -> DataFrame:
-    """The links (a, b), a > b, after one step."""
-    # Larger neighbours go to the smallest one; a node's link to its smallest neighbour stays.
-    least = links.groupBy("a").agg(F.min("b").alias("b"))
-    smaller = least.select(F.col("a").alias("b"), F.col("b").alias("m"))
-    large = links.join(smaller, "b", "left").select("a", F.coalesce("m", "b").alias("b")).unionAll(least)
-    # Smaller neighbours go to the smallest one, and so does the node itself.
-    small = _with_least(large).select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
-    return small.distinct()
-
-
-def _with_least(links: DataFrame) -> DataFrame:
-    """``a, b, m``: every link with the smallest neighbour of ``a``."""
-    return links.join(links.groupBy("a").agg(F.min("b").alias("m")), "a")
+    """The links (a, b), a > b, with each node and its smaller neighbours linked to its smallest one."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    turned = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+    return links.join(least, "a").select(turned.alias("a"), F.col("m").alias("b")).distinct()
 
 
 def grouped_members(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from ledgerlens.operators.components import _shortened, components
+from ledgerlens.operators.components import _raised, _shortened, components
 
 
 def plain(edges):
@@ -45,3 +45,10 @@ def test_a_step_does_not_double_its_links(spark):
     plan = _shortened(links)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan
     assert {tuple(r) for r in _shortened(links).collect()} == {(2, 1), (3, 1)}
+
+
+@pytest.mark.parametrize("step", [_raised, _shortened])
+def test_a_step_joins_once(spark, step):
+    links = spark.createDataFrame([(2, 1), (3, 1), (3, 2)], "a long, b long")
+    plan = step(links)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join " in line for line in plan.splitlines()) == 1
