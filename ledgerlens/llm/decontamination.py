@@ -24,7 +24,8 @@ from ledgerlens.llm.words import WordTable, slices, text_bytes, word_table
 
 FEATURES, LATENT, OVERSAMPLING = 1 << 14, 96, 8
 STEP = 16  # words; a passage is two steps long
-TASKS_PER_CORE, ROWS_PER_BLOCK, ROUNDS = 4, 256, 32
+TASKS_PER_CORE, ROWS_PER_BLOCK = 4, 256
+ROWS_AT_ONCE, ROUNDS, FEATURES_PER_PRODUCT = 2048, 256, 64
 PARTS_PER_SUM, PASSAGES_PER_PRODUCT = 64, 4096
 ITEMS_PER_BLOCK = 5_000
 #: Words in over this share of passages are common; an item with fewer distinctive ones must be covered almost wholly.
@@ -45,17 +46,6 @@ def _steps(table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, doc, np.append(doc[1:] == doc[:-1], False) if len(doc) else np.zeros(0, bool)
 
 
-def _passages(table: WordTable) -> tuple[np.ndarray, np.ndarray]:
-    """Every passage's words as pairs (passage, feature), in order of passages; passages start at each step."""
-    begins, _, goes_on = _steps(table)
-    ends = np.append(begins[1:], len(table.hashes))
-    ends = np.where(goes_on, np.append(ends[1:], len(table.hashes)), ends)
-    size = ends - begins
-    passage = np.repeat(np.arange(len(begins)), size)
-    word = np.arange(len(passage)) - np.repeat(np.cumsum(size) - size, size) + begins[passage]
-    return passage, (table.hashes[word] % np.uint64(FEATURES)).astype(np.int64)
-
-
 def word_frequencies(docs: DataFrame) -> np.ndarray:
     """How often each feature occurs in all documents."""
 
@@ -73,14 +63,17 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
     return total
 
 
-def _lengths(table: WordTable, idf: np.ndarray) -> np.ndarray:
+def _lengths(feature: np.ndarray, step: np.ndarray, goes_on: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """TF-IDF norm of every passage."""
-    passage, feature = _passages(table)
-    keys = passage * FEATURES + feature
-    if len(keys) and keys[-1] < 2**32 - FEATURES:  # half as wide, twice as fast to sort
-        keys = keys.astype(np.uint32)
-    keys, tf = np.unique(keys, return_counts=True)
-    return np.sqrt(np.bincount(keys // FEATURES, (idf[keys % FEATURES] * tf) ** 2))
+    narrow = len(goes_on) * FEATURES < 2**32  # half as wide, twice as fast to sort
+    keys = step.astype(np.uint32 if narrow else np.uint64) * FEATURES + feature
+    before = np.append(False, goes_on[:-1])[step]  # a step's words are in its own passage and in the one before
+    keys = np.concatenate([keys, keys[before] - FEATURES])
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    keys, tf = keys[first], np.diff(np.append(first, len(keys)))
+    passage = keys // FEATURES
+    return np.sqrt(np.bincount(passage.astype(np.int64), (idf[keys - passage * FEATURES] * tf) ** 2))
 
 
 def _weighted(dense: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -89,12 +82,17 @@ def _weighted(dense: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _projected(weighted: np.ndarray, feature: np.ndarray, begins: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
-    """Sum of the words' rows for each passage, added word by word over all steps at once."""
+    """Sum of the words' rows for each passage, added word by word over as many steps at once as fit a processor's cache."""
     ends = np.append(begins[1:], len(feature))
-    out, one = weighted[feature[begins]], np.empty((len(begins), weighted.shape[1]), np.float32)
-    for k in range(1, STEP):
-        at = np.where(begins + k < ends, feature[np.minimum(begins + k, len(feature) - 1)], FEATURES)
-        out += np.take(weighted, at, axis=0, out=one, mode="clip")
+    feature = np.append(feature, np.full(STEP, FEATURES, feature.dtype))
+    out, one = np.empty((len(begins), weighted.shape[1]), np.float32), np.empty((ROWS_AT_ONCE, weighted.shape[1]), np.float32)
+    for i in range(0, len(begins), ROWS_AT_ONCE):
+        some = slice(i, i + ROWS_AT_ONCE)
+        begin, end, sums = begins[some], ends[some], out[some]
+        np.take(weighted, feature[begin], axis=0, out=sums, mode="clip")
+        for k in range(1, STEP):
+            at = np.where(begin + k < end, feature[begin + k], FEATURES)
+            sums += np.take(weighted, at, axis=0, out=one[: len(sums)], mode="clip")
     out[:-1] += out[1:] * goes_on[:-1, None]
     return out
 
@@ -102,37 +100,42 @@ def _projected(weighted: np.ndarray, feature: np.ndarray, begins: np.ndarray, go
 def _add_by_feature(out: np.ndarray, feature: np.ndarray, step: np.ndarray, rows: np.ndarray) -> None:
     """Add to each feature's row of ``out`` the rows of the steps in which it occurs.
 
-    Frequent features take a matrix product, the others one round for each of their occurrences.
+    The few very frequent features take a matrix product, the others one round for each of their occurrences.
     """
     order = np.argsort(feature, kind="stable")
     step = step[order]
     size = np.bincount(feature, minlength=FEATURES)
-    by_size = np.argsort(-size, kind="stable")
+    by_size = np.argsort(-size, kind="stable")[: np.count_nonzero(size)]
     at, size = (np.cumsum(size) - size)[by_size], size[by_size]
     frequent = int(np.count_nonzero(size > ROUNDS))
-    number = np.full(FEATURES, frequent)
-    number[by_size[:frequent]] = np.arange(frequent)
-    pairs = number[feature[order]] * len(rows) + step
-    out[by_size[:frequent]] += np.bincount(pairs, minlength=(frequent + 1) * len(rows))[: frequent * len(rows)].reshape(frequent, len(rows)).astype(np.float32) @ rows
-    sums = np.zeros((np.count_nonzero(size) - frequent, rows.shape[1]), np.float32)
-    for k in range(ROUNDS):
-        have = int(np.count_nonzero(size > k)) - frequent
-        sums[:have] += rows[step[at[frequent : frequent + have] + k]]
-    out[by_size[frequent : frequent + len(sums)]] += sums
+    for i in range(0, frequent, FEATURES_PER_PRODUCT):
+        some = range(i, min(i + FEATURES_PER_PRODUCT, frequent))
+        times = np.stack([np.bincount(step[at[f] : at[f] + size[f]], minlength=len(rows)) for f in some])
+        out[by_size[some]] += times.astype(np.float32) @ rows
+    one = np.empty((ROWS_AT_ONCE, rows.shape[1]), np.float32)
+    for i in range(frequent, len(size), ROWS_AT_ONCE):
+        some = slice(i, i + ROWS_AT_ONCE)
+        begin, times = at[some], size[some]
+        sums = np.take(rows, step[begin], axis=0)
+        for k in range(1, times[0]):
+            have = np.count_nonzero(times > k)
+            sums[:have] += np.take(rows, step[begin[:have] + k], axis=0, out=one[:have], mode="clip")
+        out[by_size[some]] += sums
 
 
 def _add_product(out: np.ndarray, table: WordTable, idf: np.ndarray, weighted: np.ndarray) -> None:
     """With A the passages as rows of unit length and B the matrix in ``weighted``: add (AB)'AB to a square ``out``, else A'AB without the features' weights."""
     begins, _, goes_on = _steps(table)
     feature = (table.hashes % np.uint64(FEATURES)).astype(np.uint16)
-    length = _lengths(table, idf).astype(np.float32)[:, None]
+    step = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(feature))))
+    length = _lengths(feature, step, goes_on, idf).astype(np.float32)[:, None]
     rows = _projected(weighted, feature, begins, goes_on) / length
     if len(out) == rows.shape[1]:
         out += rows.T @ rows
         return
     rows /= length
     rows[1:] += rows[:-1] * goes_on[:-1, None]  # a step's words are in its own passage and in the one before
-    _add_by_feature(out, feature, np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(feature)))), rows)
+    _add_by_feature(out, feature, step, rows)
 
 
 def _summed(key: tuple, table: pa.Table) -> pa.Table:

@@ -16,10 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 
 SPACES = b" \t\n\v\f\r"
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(SPACES)] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MASK = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 LONG_WORD = 512
@@ -61,22 +58,23 @@ def word_table(texts: list[bytes | None], lower: bool = False, blank_only: bool
     ``lower`` maps A-Z to a-z first; with ``blank_only`` nothing but a blank ends a word.
     """
     data = b" " + b" ".join(t or b"" for t in texts) + b" " * 9
-    raw = np.frombuffer(data, np.uint8)
     if lower:
-        raw = _LOWER[raw]
-        data = raw.tobytes()
-    space = raw == 32 if blank_only else _IS_SPACE[raw]
+        data = data.translate(_LOWER)
+    raw = np.frombuffer(data, np.uint8)
+    space = raw == 32
+    if not blank_only:
+        space |= raw - np.uint8(9) < 5  # tab to carriage return; lower bytes wrap round
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     sizes = ends - starts
     eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    hashes = sizes.astype(np.uint64) * _B
-    live, at = np.arange(len(starts)), 0
+    hashes = mix(sizes.astype(np.uint64) * _B ^ (eight[starts] & _MASK[np.minimum(sizes, 8)]))
+    live, at = np.flatnonzero((sizes > 8) & (sizes <= LONG_WORD)), 8
     while len(live):
         part = eight[starts[live] + at] & _MASK[np.minimum(sizes[live] - at, 8)]
         hashes[live] = mix(hashes[live] ^ part)
         at += 8
-        live = live[(sizes[live] > at) & (sizes[live] <= LONG_WORD)]
+        live = live[sizes[live] > at]
     for i in np.flatnonzero(sizes > LONG_WORD).tolist():
         hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]])
     text_at = np.cumsum([1] + [len(t or b"") + 1 for t in texts])

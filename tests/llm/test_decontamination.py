@@ -1,4 +1,6 @@
 import random
+import tracemalloc
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -57,6 +59,33 @@ def test_large_benchmark_finds_every_verbatim_copy(spark):
     assert found == {(i, i) for i in range(1, 401)}
 
 
+def test_sums_by_feature_keep_their_working_arrays_small():
+    rng = np.random.default_rng(3)
+    feature, step = rng.permutation(np.repeat(np.arange(1000), 100)).astype(np.uint16), np.arange(100_000) // dc.STEP
+    feature[:3000] = 7  # one very frequent word
+    rows, out = rng.standard_normal((step[-1] + 1, 8)).astype(np.float32), np.zeros((dc.FEATURES, 8), np.float32)
+    tracemalloc.start()
+    dc._add_by_feature(out, feature, step, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    want = np.zeros(out.shape)
+    np.add.at(want, feature, rows[step])
+    assert np.allclose(out, want, atol=1e-3)
+    assert peak < 10_000_000
+
+
+def test_norm_of_every_passage():
+    rng = random.Random(4)
+    table = dc._table([" ".join(f"w{rng.randrange(12)}" for _ in range(n)).encode() for n in (0, 1, 15, 16, 17, 33, 100)])
+    feature = (table.hashes % np.uint64(dc.FEATURES)).astype(np.uint16)
+    begins, doc, goes_on = dc._steps(table)
+    idf = np.random.default_rng(4).random(dc.FEATURES).astype(np.float32)
+    step = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(feature))))
+    passages = [Counter(feature[b : min(b + 2 * dc.STEP, table.first[d + 1])].tolist()) for b, d in zip(begins.tolist(), doc.tolist(), strict=True)]
+    want = [sum((float(idf[f]) * n) ** 2 for f, n in words.items()) ** 0.5 for words in passages]
+    assert np.allclose(dc._lengths(feature, step, goes_on, idf), want)
+
+
 def exhaustive(benchmark, texts):
     """Texts and items that the subsequence check confirms, over every passage and item."""
     table, found = dc._table(texts), set()
