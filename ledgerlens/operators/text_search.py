search_payment_texts deals whole texts to index files, not their pieces

Symptom: Building the search index shuffled 24 times the bytes of the texts, since each character became a row before rows were dealt to files.
Evidence: On 390,000 texts, 213 of 237 MB of shuffle were pieces on their way to range partitions, and all texts were cut twice, once just to sample the ranges.
Fix: Texts are dealt to the files and then cut and sorted there; the number of files follows the characters to index, and small pages keep searches selective.
Effect: at 1 GB of input CPU 1470 -> 1104 s, shuffle 2.01 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 1.11 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 638 -> 101 MB; at 6 GB of input CPU 7292 -> 4737 s, shuffle 12.14 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 6.62 GB, longest task 168 -> 12 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 1423 -> 1063 s, shuffle 2.01 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 1.11 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 638 -> 101 MB.

@@ -3,9 +3,9 @@
 Texts are normalised as in payment screening and cut into pieces: the three
 characters from every position on, fewer at the end of the text.  The index holds
 one row per piece with its payment, its position and the number of characters from
-there to the end, sorted by piece, so that a search reads only the parts of the
-files that can hold its pieces.  A keyword is found from the positions of its pieces
-alone; no text is read again.
+there to the end.  Each file holds all pieces of its texts, sorted by piece, so that a
+search reads only the parts of the files that can hold its pieces.  A keyword is found
+from the positions of its pieces alone; no text is read again.
 """
 
 from __future__ import annotations
@@ -18,19 +18,26 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import normalised_text
 
 PIECE = 3
+# Pieces that one task sorts in memory and writes as one file, and those in a page,
+# the least that a search reads of a file.
+PIECES_PER_FILE, PIECES_PER_PAGE = 2**20, 2000
 INDEX = "piece string, payment_id long, at int, rest int"
 
 
 def add_texts(texts: DataFrame, store: str) -> None:
     """Add texts (payment_id, ground) to the index in ``store``, which is made if it is missing.
 
-    Null, empty and all-space texts have no pieces.  Adding a text again does no harm."""
+    Null, empty and all-space texts have no pieces.  Adding a text again does no harm.
+    Texts are dealt to the files before they are cut, since their pieces take many times the room."""
     cut = texts.select("payment_id", normalised_text("ground").alias("text")).where("text is not null").distinct()
+    characters = texts.agg(F.sum(F.length("ground"))).first()[0] or 0
+    files = characters // PIECES_PER_FILE + 1
     at = F.explode(F.sequence(F.lit(1), F.length("text")))
-    pieces = cut.select("payment_id", "text", at.alias("at")).select(
+    pieces = cut.repartition(files, "payment_id", "text").select("payment_id", "text", at.alias("at")).select(
         F.substring("text", F.col("at"), F.lit(PIECE)).alias("piece"), "payment_id", "at", (F.length("text") - F.col("at") + 1).alias("rest")
     )
-    pieces.repartitionByRange("piece", "payment_id", "at").sortWithinPartitions("piece", "payment_id", "at").write.mode("append").parquet(store)
+    in_order = pieces.sortWithinPartitions("piece", "payment_id", "at")
+    in_order.write.mode("append").option("parquet.page.row.count.limit", PIECES_PER_PAGE).parquet(store)
 
 
 class Part(NamedTuple):
