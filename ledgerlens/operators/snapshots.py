balance_snapshots sums postings once a refresh and reads only snapshots that can change

Symptom: Each refresh of the balance snapshots read and summed the postings twice and read every stored snapshot to find the versions that late postings change.
Evidence: The plan of one refresh had two scans of all 2.6 million postings, each with its own removal of copies, and a shuffle of the whole store.
Fix: A refresh stores its sums per account and month and all later steps read those; of the stored snapshots it reads the months from the earliest late posting on.
Effect: at 1 GB of input CPU 924 -> 866 s, shuffle 3.59 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 3.37 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 3808 -> 2922 s, shuffle 22.76 -> 17.99 GB, spill 0.00 -> 0.00 GB, read 34.62 -> 20.06 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1025 -> 785 s, shuffle 3.43 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 3.31 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import BALANCE, zero
 from ledgerlens.operators.ledger import ACCOUNT_KEY, month_ends, unique_postings
+from ledgerlens.session import new_run_dir
+from ledgerlens.sources.sinks import write_parquet
 
 SNAPSHOTS = "account_id long, refreshed_on date, balance decimal(38,4), month_end date"
 
@@ -36,9 +38,11 @@ def snapshot_versions(accounts: DataFrame, due: DataFrame, stored: DataFrame | N
 
     ``due`` are the postings that fall due on one of them, with ``due``, their
     day.  Postings are summed once per account, month and refresh; everything
-    after works on these sums."""
+    after works on these sums, which are stored since several steps read them."""
     cells = due.groupBy(*ACCOUNT_KEY, F.last_day("posting_date").alias("month"), "due").agg(F.sum("amount").alias("amount"))
     cells = cells.where("amount <> 0").join(accounts.select("account_id", *ACCOUNT_KEY), ACCOUNT_KEY).drop(*ACCOUNT_KEY)
+    spark = accounts.sparkSession
+    cells = spark.read.schema(cells.schema).parquet(write_parquet(cells, new_run_dir(spark, "snapshot_sums")))
 
     # First versions: all that was due by the month's end.
     firsts = [d for d in refreshes if d <= last_month_end]
@@ -66,7 +70,9 @@ def snapshot_versions(accounts: DataFrame, due: DataFrame, stored: DataFrame | N
         .where("balance <> 0")
     )
     parts = new.withColumn("known", F.lit(False)).unionByName(changes.withColumn("known", F.lit(False)))
-    if stored is not None:
+    earliest = late.agg(F.min("month")).first()[0] if stored is not None else None
+    if earliest is not None:  # no month before it changes
+        stored = stored.where(F.col("month_end") >= F.lit(earliest))
         changed = changes.select("account_id", "month_end").distinct()
         latest = stored.join(changed, ["account_id", "month_end"], "left_semi").groupBy("account_id", "month_end").agg(F.max("refreshed_on").alias("refreshed_on"), F.max_by("balance", "refreshed_on").alias("balance"))
         parts = parts.unionByName(latest.withColumn("known", F.lit(True)))

@@ -50,6 +50,39 @@ def test_repeated_refresh_adds_no_snapshot(spark, scratch_dir):
     assert rows_of(snapshots.read_snapshots(spark, store)) == rows_of(later)
 
 
+def test_snapshots_in_steps_with_odd_postings(spark, scratch_dir):
+    """Made-up postings with nulls, copies and a correction that reaches back over earlier refreshes."""
+    accounts = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "a", None)], "account_id long, account_no string, chapter int")
+    rows = [
+        (1, "a", 1, D(2019, 1, 5), dt.datetime(2019, 1, 5), 10),
+        (1, "a", 1, D(2019, 1, 5), dt.datetime(2019, 1, 5), 10),
+        (2, "a", 1, D(2019, 2, 5), dt.datetime(2019, 5, 1), 5),
+        (3, "a", 1, D(2019, 1, 9), dt.datetime(2019, 6, 2), -10),
+        (4, "a", 1, None, dt.datetime(2019, 3, 3), 1),
+        (5, "b", 1, D(2019, 3, 3), None, 7),
+        (6, "b", 1, D(2019, 3, 4), dt.datetime(2019, 4, 4), None),
+        (7, "a", None, D(2019, 1, 4), dt.datetime(2019, 1, 4), 100),
+        (8, None, 1, None, None, 100),
+    ]
+    postings = spark.createDataFrame(rows, "posting_id long, account_no string, chapter int, posting_date date, recorded_at timestamp_ntz, amount int")
+    postings = postings.withColumn("amount", F.col("amount").cast("decimal(19,4)"))
+    for name, days in (("once", [D(2019, 7, 31)]), ("steps", ledger.month_ends(D(2019, 1, 1), D(2019, 7, 1)))):
+        for i, upto in enumerate(days):
+            snapshots.refresh_snapshots(spark, f"{scratch_dir}/{name}", accounts, postings, D(2019, 1, 31), D(2019, 4, 30), upto, started=i > 0)
+    steps = snapshots.read_snapshots(spark, f"{scratch_dir}/steps")
+    assert rows_of(steps) == rows_of(snapshots.read_snapshots(spark, f"{scratch_dir}/once"))
+    first = steps.where("account_id = 1 and month_end = '2019-02-28'").orderBy("refreshed_on").collect()
+    assert [(r.refreshed_on.month, int(r.balance)) for r in first] == [(2, 10), (3, 11), (5, 16), (6, 6)]
+
+
+def test_snapshot_versions_come_from_stored_sums(spark):
+    """Postings are read once a refresh, however many steps use their sums."""
+    accounts, postings = read_tables(spark, ODD, "accounts", "postings")
+    due = postings.withColumn("due", snapshots.due_on())
+    versions = snapshots.snapshot_versions(accounts, due, None, MONTHS[:3], MONTHS[-1])
+    assert not [f for f in versions.inputFiles() if "postings" in f]
+
+
 def test_refreshed_mart_equals_a_new_one(spark, scratch_dir):
     names = ("payments", "payment_texts", "operations", "operation_statuses", "object_categories", "notes", "note_commands")
     payments, texts, operations, statuses, categories, base, commands = read_tables(spark, ODD, *names)
