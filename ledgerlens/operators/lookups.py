@@ -116,23 +116,23 @@ def ancestor_blocks(day: Column) -> Column:
     )
 
 
-def block_leaders(categories: DataFrame, objects: DataFrame | None = None) -> DataFrame:
+def block_leaders(categories: DataFrame, objects: DataFrame | None = None, key: list[str] = OBJECT_KEY) -> DataFrame:
     """Per object and block: among the history rows that have this block as
     one of their canonical blocks, the latest recording ``moment``, how many
     rows share it (``n``) and the largest ``attr_id`` among them.  A row
     covering a day is counted in exactly one ancestor block of that day, so
     combining the leaders of a day's ancestors sees every covering row once.
-    ``objects`` (object_type, object_key, group_id) optionally limits the
-    history to those objects first.
+    ``objects`` optionally limits the history to those objects first.  ``key``
+    are the columns that tell the objects apart.
 
     Each candidate row is cut into its canonical blocks, so the work is
     linear in the history; both aggregates are partial, so an object with a
     huge history is combined map-side before any shuffle."""
     candidates = category_candidates(categories)
     if objects is not None:
-        candidates = candidates.join(objects, OBJECT_KEY, "left_semi")
+        candidates = candidates.join(objects, key, "left_semi")
     days = candidates.select(
-        *OBJECT_KEY,
+        *key,
         "moment",
         "attr_id",
         day_number(F.col("valid_from")).alias("__first"),
@@ -140,17 +140,19 @@ def block_leaders(categories: DataFrame, objects: DataFrame | None = None) -> Da
         F.when(F.col("valid_to") == MAX_DATE, F.lit(LAST_DAY)).otherwise(day_number(F.col("valid_to"))).alias("__last"),
     )
     rows = covering_blocks(days, "__first", "__last")
-    per_moment = rows.groupBy(*OBJECT_KEY, *NODE_KEY, "moment").agg(
+    per_moment = rows.groupBy(*key, *NODE_KEY, "moment").agg(
         F.count(F.lit(1)).alias("n"), F.max("attr_id").alias("attr_id")
     )
-    return per_moment.groupBy(*OBJECT_KEY, *NODE_KEY).agg(
+    return per_moment.groupBy(*key, *NODE_KEY).agg(
         F.max("moment").alias("moment"),
         F.max_by("n", "moment").alias("n"),
         F.max_by("attr_id", "moment").alias("attr_id"),
     )
 
 
-def resolve_categories(probes: DataFrame, categories: DataFrame, only_probed: bool = False) -> DataFrame:
+def resolve_categories(
+    probes: DataFrame, categories: DataFrame, only_probed: bool = False, fixed: dict[str, int] | None = None
+) -> DataFrame:
     """Category of each distinct probe (object_type, object_key, group_id, as_of).
 
     Returns the probes with ``winners`` (rows at the latest recording moment;
@@ -175,25 +177,34 @@ def resolve_categories(probes: DataFrame, categories: DataFrame, only_probed: bo
     blocks (adaptive execution broadcasts a small probe key set).  Leave it
     off when the probes cover most objects: the semi join would then be one
     more shuffle of the history that removes little.
+
+    ``fixed`` are the object type or group that all probes share.  They filter
+    the history and are no keys then, so that its blocks are already
+    partitioned as the join with the probes needs them.
     """
+    fixed = fixed or {}
+    for column, value in fixed.items():
+        categories = categories.where(F.col(column) == value)
+    object_key = [c for c in OBJECT_KEY if c not in fixed]
+    probe_key = [*object_key, "as_of"]
     p = (
-        probes.select(*PROBE_KEY)
+        probes.select(*probe_key)
         .where(F.col("object_key").isNotNull() & F.col("as_of").isNotNull())
         .distinct()
     )
-    lifted = p.select(*PROBE_KEY, F.inline(ancestor_blocks(day_number(F.col("as_of")))))
-    objects = p.select(*OBJECT_KEY).distinct() if only_probed else None
-    matched = lifted.join(block_leaders(categories, objects), [*OBJECT_KEY, *NODE_KEY])
-    per_moment = matched.groupBy(*PROBE_KEY, "moment").agg(
+    lifted = p.select(*probe_key, F.inline(ancestor_blocks(day_number(F.col("as_of")))))
+    objects = p.select(*object_key).distinct() if only_probed else None
+    matched = lifted.join(block_leaders(categories, objects, object_key), [*object_key, *NODE_KEY])
+    per_moment = matched.groupBy(*probe_key, "moment").agg(
         F.sum("n").alias("n"), F.max("attr_id").alias("attr_id")
     )
     # one row per (probe, moment) here, so the two max_by pick the same row;
     # primitive values keep the aggregate hash-based.
-    best = per_moment.groupBy(*PROBE_KEY).agg(
+    best = per_moment.groupBy(*probe_key).agg(
         F.max_by("n", "moment").alias("n"), F.max_by("attr_id", "moment").alias("attr_id")
     )
     return best.select(
-        *PROBE_KEY,
+        *[F.lit(fixed[c]).alias(c) if c in fixed else c for c in PROBE_KEY],
         F.col("n").cast("long").alias("winners"),
         F.when(F.col("n") == 1, F.col("attr_id")).otherwise(F.lit(0)).cast("int").alias("category"),
     )
@@ -238,7 +249,8 @@ def category_as_of(
     )
     links = ["__type", "__key", "__group", "__as_of"]
     probes = keyed.select(*[F.col(a).alias(b) for a, b in zip(links, PROBE_KEY)])
-    resolved = resolve_categories(probes, categories, only_probed).select(
+    fixed = {c: v for c, v in (("object_type", object_type), ("group_id", group_id)) if isinstance(v, int)}
+    resolved = resolve_categories(probes, categories, only_probed, fixed).select(
         *[F.col(b).alias(a) for a, b in zip(links, PROBE_KEY)], "winners", F.col("category").alias("__cat")
     )
     joined = keyed.join(resolved, links, "left")

@@ -547,6 +547,18 @@ def test_category_type_and_group_as_columns(spark):
     assert sorted((r.g, r.category) for r in out.collect()) == [(1, 5), (2, 9), (3, 0)]
 
 
+def test_category_type_and_group_as_numbers_or_columns_agree(spark):
+    """Rows of another type or group, or with nulls there or in the key, never count."""
+    others = [{"object_type": 4}, {"object_type": None}, {"group_id": 2}, {"group_id": None}, {"object_key": None}]
+    cats = frame(spark, schemas.OBJECT_CATEGORIES, [_cat(5), *[{**_cat(9, sys_date=D(2021, 1, 1)), **other} for other in others]])
+    df = spark.createDataFrame([(7, PROBE_DATE), (7, PROBE_DATE), (8, PROBE_DATE), (None, PROBE_DATE), (7, None)], "party long, d date")
+    for kind in ({}, {"object_type": F.lit(3)}, {"group_id": F.lit(1)}, {"object_type": F.lit(3), "group_id": F.lit(1)}, {"only_probed": True}):
+        got = lookups.category_as_of(df, cats, "party", "d", with_winners=True, **kind).collect()
+        assert sorted((r.party or 0, r.d is None, r.category, r.winners) for r in got) == [
+            (0, False, 0, None), (7, False, 5, 1), (7, False, 5, 1), (7, True, 0, None), (8, False, 0, None)
+        ]
+
+
 def test_zero_and_small_amounts_print_without_exponent(spark):
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:

@@ -82,6 +82,17 @@ def test_category_lookup_joins_on_keys_only(spark, job):
     assert not [c for c in conditions if "valid_from" in c or "valid_to" in c]
 
 
+def test_category_blocks_meet_the_probes_where_they_were_summed(spark):
+    """Rows in tree blocks are shuffled three times: the history for its two sums, and the probes."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        text = plan_text(lookup_jobs.category_as_of(spark, table_folder("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len([line for line in text.splitlines() if "hashpartitioning(" in line and "node#" in line]) == 3
+
+
 def test_partitioned_writes_rebalance_only_under_adaptive_execution(spark, scratch_dir):
     from ledgerlens.sources.sinks import write_parquet
 
